@@ -38,7 +38,7 @@ def parse_long(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Trimmed ``YYYY-MM-DD`` naming a real day; else null."""
     text = F.trim(_as_col(c))
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_typed(c: Column | str, data_type: DataType) -> Column:
