@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import quality, reports, risk
+from claimscope.operators import identity, quality, reports, risk
 from claimscope.queries import insurance
 from claimscope.sources.tables import load_clean, load_insurance_tables
 
@@ -75,3 +75,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.payment_status_profile(load_clean(spark, data_dir, "payments"))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(load_clean(spark, data_dir, "customers"))
