@@ -39,8 +39,8 @@ def high_risk_policies(report: DataFrame) -> DataFrame:
 def early_intervention_claims(claims: DataFrame, report: DataFrame) -> DataFrame:
     """Distinct claim rows on high-risk policies: claimid, policyid, type,
     datetime as raw text."""
-    return (claims.distinct()
-            .join(high_risk_policies(report), "policyid", "left_semi")
+    return (claims.join(high_risk_policies(report), "policyid", "left_semi")
+            .distinct()
             .select("claimid", "policyid", "type", "datetime"))
 
 

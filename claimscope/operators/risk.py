@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from claimscope.functions.parse import parse_int, parse_long, start_year
 from claimscope.functions.payoff import (DEFAULT_RATE, payoff_amounts,
                                          payoff_current_and_matured)
-from claimscope.operators.transactions import UNFAIR
+from claimscope.operators.transactions import (DEFAULT_THRESHOLD, UNFAIR, customer_keys,
+                                               rows_per_policy, unfair_payments)
 
 DEFAULT_AS_OF_YEAR = 2024
 DEFAULT_RISK_RATE = 0.10
@@ -113,6 +114,47 @@ def payoff_with_transactions(policies: DataFrame, summary: DataFrame,
                          "current", "matured", "start_year")
 
 
+def flag_known_customers(customers: DataFrame, policies: DataFrame) -> DataFrame:
+    """Distinct policy rows with ``known``: whether the customer exists.
+
+    The left join to the distinct customer ids shuffles the policy rows by
+    customerid, and the distinct over the six fields reuses that partitioning
+    instead of shuffling again.
+    """
+    keys = customer_keys(customers).withColumn("known", F.lit(True))
+    return (policies.join(keys, "customerid", "left")
+            .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+            .distinct())
+
+
+def payoff_with_activity(customers: DataFrame, policies: DataFrame, claims: DataFrame,
+                         complaints: DataFrame, payments: DataFrame,
+                         as_of_year: int = DEFAULT_AS_OF_YEAR, rate: float = DEFAULT_RATE,
+                         threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Same rows as :func:`payoff_with_transactions` over the summary of the
+    five tables, computed in one pass.
+
+    A policy row's summary fields depend only on its policyid and on whether
+    its customer exists, so the rows are joined directly to the per-policy
+    claim, complaint and unfair aggregates: policy rows are shuffled once by
+    customerid and once by policyid, and no summary table is built.
+    """
+    rows = with_payoff_values(with_terms(flag_known_customers(customers, policies)),
+                              as_of_year, rate)
+    joined = (rows
+              .join(rows_per_policy(claims, "_claims"), "policyid", "left")
+              .join(rows_per_policy(complaints, "_complaints"), "policyid", "left")
+              .join(unfair_payments(payments, threshold).withColumnRenamed(
+                    "payment_state", "_state"), "policyid", "left"))
+    known = F.col("known")
+    return joined.select(
+        "policyid", F.when(known, F.col("customerid")).alias("customerid"),
+        F.when(known, F.coalesce(F.col("_claims"), F.lit(1).cast("bigint"))).alias("claim_count"),
+        F.when(known, F.col("_complaints")).alias("complaint_count"),
+        F.when(known, F.col("_state")).alias("payment_state"),
+        "current", "matured", "start_year")
+
+
 def risk_rate(payment_state: Column, default_rate: float = DEFAULT_RISK_RATE,
               unfair_rate: float = UNFAIR_RISK_RATE) -> Column:
     return F.when(payment_state == F.lit(UNFAIR), F.lit(float(unfair_rate))) \
@@ -148,3 +190,23 @@ def claim_risk_report(policies: DataFrame, summary: DataFrame,
     if keep_start_year:
         cols.append("start_year")
     return scored.select(*cols)
+
+
+def claim_risk_report_from_tables(customers: DataFrame, policies: DataFrame, claims: DataFrame,
+                                  complaints: DataFrame, payments: DataFrame,
+                                  as_of_year: int = DEFAULT_AS_OF_YEAR,
+                                  rate: float = DEFAULT_RATE,
+                                  default_rate: float = DEFAULT_RISK_RATE,
+                                  unfair_rate: float = UNFAIR_RISK_RATE,
+                                  threshold: int = DEFAULT_THRESHOLD,
+                                  keep_start_year: bool = False) -> DataFrame:
+    """The claim risk report straight from the five cleaned tables (see
+    :func:`payoff_with_activity`); equal to :func:`claim_risk_report` over
+    their transaction summary."""
+    scored = risk_class(payoff_with_activity(customers, policies, claims, complaints, payments,
+                                             as_of_year, rate, threshold),
+                        default_rate, unfair_rate)
+    cols = ["policyid", "customerid", "claim_count", "complaint_count", "payment_state", "risk"]
+    if keep_start_year:
+        cols.append("start_year")
+    return scored.select(*cols)

@@ -107,25 +107,29 @@ def payoff_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.payoff_values(policy_terms(spark, data_dir), AS_OF_YEAR)
 
 
+def _payoff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_insurance_tables(spark, data_dir)
+    return risk.payoff_with_activity(t["customers"], t["policies"], t["claims"],
+                                     t["complaints"], t["payments"], AS_OF_YEAR)
+
+
 def payoff_with_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.payoff_with_transactions(load_clean(spark, data_dir, "policies"),
-                                         _summary(spark, data_dir), AS_OF_YEAR).drop("start_year")
+    return _payoff_rows(spark, data_dir).drop("start_year")
 
 
 def risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = risk.payoff_with_transactions(load_clean(spark, data_dir, "policies"),
-                                         _summary(spark, data_dir), AS_OF_YEAR)
-    return risk.risk_class(rows).select("policyid", "payment_state", "current", "matured",
-                                        "rate", "risk")
+    return risk.risk_class(_payoff_rows(spark, data_dir)).select(
+        "policyid", "payment_state", "current", "matured", "rate", "risk")
 
 
 def claim_risk_report(spark: SparkSession, data_dir: str, keep_start_year: bool = False
                       ) -> DataFrame:
     """Flagship: one row per distinct policy row with its customer, claim and
     complaint counts, payment state and claim risk."""
-    return risk.claim_risk_report(load_clean(spark, data_dir, "policies"),
-                                  _summary(spark, data_dir), AS_OF_YEAR,
-                                  keep_start_year=keep_start_year)
+    t = load_insurance_tables(spark, data_dir)
+    return risk.claim_risk_report_from_tables(t["customers"], t["policies"], t["claims"],
+                                              t["complaints"], t["payments"], AS_OF_YEAR,
+                                              keep_start_year=keep_start_year)
 
 
 def pack_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,3 +151,8 @@ def test_pack_round_trip(fixture_tables):
     assert "PLY-1;1;1;None;None" in packed and "PLY-2;1;2;3;unfair" in packed
     back = unpack_transactions(pack_transactions(summary))
     assert {tuple(r) for r in back.collect()} == {tuple(r) for r in summary.collect()}
+
+
+def test_one_pass_report_equals_summary_report(fixture_tables):
+    one_pass = risk.claim_risk_report_from_tables(*fixture_tables, as_of_year=2019)
+    assert {tuple(r) for r in one_pass.collect()} == EXPECTED_REPORT
