@@ -117,13 +117,15 @@ def payoff_with_transactions(policies: DataFrame, summary: DataFrame,
 def flag_known_customers(customers: DataFrame, policies: DataFrame) -> DataFrame:
     """Distinct policy rows with ``known``: whether the customer exists.
 
-    The left join to the distinct customer ids shuffles the policy rows by
-    customerid, and the distinct over the six fields reuses that partitioning
-    instead of shuffling again.
+    The rows meet the distinct customer ids on customerid (a join adaptive
+    execution may split when one customer holds many policies), then move to
+    policyid partitioning -- which the per-policy joins downstream need
+    anyway -- and are de-duplicated there without another shuffle.
     """
     keys = customer_keys(customers).withColumn("known", F.lit(True))
     return (policies.join(keys, "customerid", "left")
             .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+            .repartition("policyid")
             .distinct())
 
 

@@ -35,9 +35,15 @@ def customer_keys(customers: DataFrame) -> DataFrame:
 
 
 def customer_policies(customers: DataFrame, policies: DataFrame) -> DataFrame:
-    """Distinct (policyid, customerid) of policy rows whose customer exists."""
+    """Distinct (policyid, customerid) of policy rows whose customer exists.
+
+    The result is hash-partitioned by policyid, the key of every later join;
+    de-duplicating after that shuffle keeps the customer join free for
+    adaptive skew splitting.
+    """
     return (policies.select("policyid", "customerid")
             .join(customer_keys(customers), "customerid", "left_semi")
+            .repartition("policyid")
             .distinct()
             .select("policyid", "customerid"))
 
