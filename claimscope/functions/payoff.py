@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Yearly growth of the insured value.
 DEFAULT_RATE = 0.25
 
 

@@ -15,7 +15,7 @@ def _empty(c: Column) -> Column:
     return F.coalesce(c, F.lit("")) == F.lit("")
 
 
-def reference_check(rows: DataFrame, ref: str, keys: DataFrame, key: str,
+def link_check(rows: DataFrame, ref: str, keys: DataFrame, key: str,
                     table_name: str) -> DataFrame:
     """One row: table_name, rows, missing_ref (null or empty reference) and
     orphans (non-empty reference matching no key)."""
@@ -32,10 +32,10 @@ def reference_check(rows: DataFrame, ref: str, keys: DataFrame, key: str,
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Unknown-reference counts for policies (to customers) and for claims,
     complaints and payments (to policies)."""
-    checks = [reference_check(tables["policies"], "customerid", tables["customers"],
+    checks = [link_check(tables["policies"], "customerid", tables["customers"],
                               "customerid", "policies")]
     for name in ("claims", "complaints", "payments"):
-        checks.append(reference_check(tables[name], "policyid", tables["policies"],
+        checks.append(link_check(tables[name], "policyid", tables["policies"],
                                       "policyid", name))
     return reduce(DataFrame.unionByName, checks)
 

@@ -25,6 +25,8 @@ from claimscope.functions.payoff import (DEFAULT_RATE, payoff_amounts,
 from claimscope.operators.transactions import (DEFAULT_THRESHOLD, UNFAIR, customer_keys,
                                                rows_per_policy, unfair_payments)
 
+# Business defaults: the as-of year, and the share of the current payoff the
+# remaining growth must exceed for low risk (normal and unfair payers).
 DEFAULT_AS_OF_YEAR = 2024
 DEFAULT_RISK_RATE = 0.10
 UNFAIR_RISK_RATE = 2.0

@@ -365,7 +365,7 @@ def field_values(spark: SparkSession, spec: Spec, wanted_field: Callable[[FieldS
     return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def reference_coverage(spec: Spec, tables: dict[str, DataFrame]) -> DataFrame:
+def key_coverage(spec: Spec, tables: dict[str, DataFrame]) -> DataFrame:
     """Per foreign-key field: child rows, distinct parents referred to, and
     child rows whose value is no key of the parent (expected 0)."""
     parts = []

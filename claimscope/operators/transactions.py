@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.payments import is_invalid_payment
 
+# Unfair when floor(total payments / invalid payments) reaches this threshold.
 DEFAULT_THRESHOLD = 2
+# The payment state written for such a policy.
 UNFAIR = "unfair"
 
 

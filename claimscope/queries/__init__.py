@@ -13,10 +13,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The SQL statement of query ``name``, if it has one."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

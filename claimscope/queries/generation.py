@@ -84,7 +84,7 @@ def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def generated_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     specs, spec, lookups = _inputs(spark, data_dir)
     tables = synth.generate_dataset(spark, specs, SPEC_NAME, SEED, lookups, AS_OF_YEAR)
-    return synth.reference_coverage(spec, tables)
+    return synth.key_coverage(spec, tables)
 
 
 def synthetic_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def test_scaled_dataset_keys_resolve(spark, folder):
                                  read_table(spark, folder, "mail_domains"))
     tables = synth.generate_dataset(spark, specs, "insurance", 3, lookups, 2026, scale=3)
     spec = synth.load_spec(specs, "insurance")
-    coverage = {r.table_name: r for r in synth.reference_coverage(spec, tables).collect()}
+    coverage = {r.table_name: r for r in synth.key_coverage(spec, tables).collect()}
     assert coverage["payments"].child_rows == 9000
     assert all(r.unresolved == 0 for r in coverage.values())
     assert tables["customers"].select("customerid").distinct().count() == 3000
