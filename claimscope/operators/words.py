@@ -58,16 +58,19 @@ def approx_distinct_words(lines: DataFrame, column: str = "value",
         .alias("distinct_words_estimate"))
 
 
-def _compress(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries merge step: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+def _partition_summary(capacity: int):
+    """Per-partition Misra-Gries summary over Arrow batches of lines.
 
+    Self-contained (no module-level helpers), so the function ships to the
+    Python workers by value and needs nothing installed there but pandas.
+    """
+    def compress(counts: pd.Series) -> pd.Series:
+        # Merge step: subtract the (capacity+1)-th largest count, keep positives.
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        return counts[counts > cut] - cut
 
-def _partition_summary(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         total = 0
@@ -76,8 +79,8 @@ def _partition_summary(capacity: int):
             total += len(words)
             counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
             if len(counts) > 8 * capacity:
-                counts = _compress(counts, capacity)
-        counts = _compress(counts, capacity)
+                counts = compress(counts)
+        counts = compress(counts)
         out = pd.DataFrame({"word": counts.index.astype(object), "count": counts.values})
         marker = pd.DataFrame({"word": [None], "count": [total]})
         yield pd.concat([out, marker], ignore_index=True)

@@ -24,7 +24,11 @@ def sequencefile_sink(records: DataFrame, folder: str, mode: str = "errorifexist
     # The writer applies ``mode`` to the folder (replace, fail if present, ...).
     spark.createDataFrame([], "marker string").write.mode(mode).text(folder)
     pairs = records.select("key", "value").rdd.map(lambda r: (r[0], int(r[1])))
-    pairs.saveAsSequenceFile(f"{folder.rstrip('/')}/{PAIRS}")
+    # Declaring the Writable classes spares Spark a sampling job to infer them.
+    pairs.saveAsNewAPIHadoopFile(
+        f"{folder.rstrip('/')}/{PAIRS}",
+        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        keyClass="org.apache.hadoop.io.Text", valueClass="org.apache.hadoop.io.IntWritable")
     return sequencefile_glob(folder)
 
 
