@@ -169,12 +169,12 @@ def _range_bounds(value_range: str, as_of_year: int) -> tuple[int, int]:
     return int(lo), (as_of_year if hi.upper() == "NOW" else int(hi))
 
 
-def key_value(prefix: str | None, row: Column) -> Column:
+def gen_identity(prefix: str | None, row: Column) -> Column:
     """prefix (empty when null) followed by the row number."""
     return F.concat(F.lit(prefix or ""), row.cast("string"))
 
 
-def parent_row(seq: Column, fanout: int, parent_rows: int, rounding: str = "half_even") -> Column:
+def gen_foreign_key(seq: Column, fanout: int, parent_rows: int, rounding: str = "half_even") -> Column:
     """Parent row of a child row: seq / n rounded (half to even, or floor),
     clamped to [1, parent rows]."""
     if fanout == 1:
@@ -186,7 +186,7 @@ def parent_row(seq: Column, fanout: int, parent_rows: int, rounding: str = "half
     return F.least(F.greatest(raw.cast("bigint"), F.lit(1)), F.lit(int(parent_rows)))
 
 
-def number_value(f: FieldSpec, seed: int) -> Column:
+def gen_number(f: FieldSpec, seed: int) -> Column:
     if not f.value_range:
         return F.lit(None).cast("bigint")
     lo, hi = _range_bounds(f.value_range, 0)
@@ -195,24 +195,24 @@ def number_value(f: FieldSpec, seed: int) -> Column:
     return (F.lit(lo) + draw(seed, f.table, f.name, hi - lo)).cast("bigint")
 
 
-def choice_value(f: FieldSpec, seed: int) -> Column:
+def gen_choice(f: FieldSpec, seed: int) -> Column:
     options = f.options.split(",")
     return F.get(F.array(*[F.lit(o) for o in options]),
                  draw(seed, f.table, f.name, len(options)).cast("int"))
 
 
-def label_value(f: FieldSpec) -> Column:
+def gen_sequence_label(f: FieldSpec) -> Column:
     return F.concat(F.lit(f.prefix or ""), F.lit("-"), F.col("seq").cast("string"))
 
 
-def phone_value(f: FieldSpec, seed: int) -> Column:
+def gen_phone(f: FieldSpec, seed: int) -> Column:
     return F.format_string("%03d-%03d-%04d",
                            F.lit(100) + draw(seed, f.table, f.name, 900, 0),
                            F.lit(1) + draw(seed, f.table, f.name, 888, 1),
                            F.lit(1) + draw(seed, f.table, f.name, 9998, 2))
 
 
-def date_value(f: FieldSpec, seed: int, as_of_year: int) -> Column:
+def gen_date(f: FieldSpec, seed: int, as_of_year: int) -> Column:
     lo, hi = _range_bounds(f.value_range, as_of_year)
     year = F.lit(lo) + draw(seed, f.table, f.name, hi - lo + 1, 0)
     month = F.lit(1) + draw(seed, f.table, f.name, 12, 1)
@@ -239,7 +239,7 @@ def email_domains(mail_domains: DataFrame) -> DataFrame:
             .select(F.col("rank").alias("_rank"), F.col("domain").alias("_domain")))
 
 
-def _with_name(df: DataFrame, f: FieldSpec, seed: int, names: DataFrame, n_names: int
+def gen_name(df: DataFrame, f: FieldSpec, seed: int, names: DataFrame, n_names: int
                ) -> DataFrame:
     """Add ``__full_<field>``: entry seq three times while seq < L, else
     entries i, i-1, i-2 for a drawn i in [2, L-1], joined by the delimiter."""
@@ -260,6 +260,17 @@ def _with_name(df: DataFrame, f: FieldSpec, seed: int, names: DataFrame, n_names
         *[f"__part{k}_{f.name}" for k in range(3)])
 
 
+def gen_email(df: DataFrame, f: FieldSpec, seed: int, domains: DataFrame,
+              full_name: Column) -> DataFrame:
+    """Add ``__email_<field>``: the uncut full name without spaces, '@', and
+    the domain of a drawn rank among the first five (a five-row lookup)."""
+    rank = (F.lit(1) + draw(seed, f.table, f.name, EMAIL_DOMAIN_RANKS)).cast("bigint")
+    joined = (df.withColumn("_rank", rank)
+              .join(F.broadcast(domains), "_rank", "left").drop("_rank"))
+    email = F.concat(F.regexp_replace(full_name, " ", ""), F.lit("@"), F.col("_domain"))
+    return joined.withColumn(f"__email_{f.name}", email).drop("_domain")
+
+
 # ---------------------------------------------------------------- tables
 
 @dataclass
@@ -274,7 +285,7 @@ def make_lookups(person_names: DataFrame, mail_domains: DataFrame) -> Lookups:
     return Lookups(names, n, email_domains(mail_domains))
 
 
-def generate_table(spark: SparkSession, spec: Spec, table: str, seed: int, lookups: Lookups,
+def gen_table(spark: SparkSession, spec: Spec, table: str, seed: int, lookups: Lookups,
                    as_of_year: int, rounding: str = "half_even", scale: float = 1.0,
                    typed: bool = False, keep_helpers: bool = False,
                    num_partitions: int | None = None) -> DataFrame:
@@ -292,36 +303,32 @@ def generate_table(spark: SparkSession, spec: Spec, table: str, seed: int, looku
     for f in t.fields:
         kind = f.kind
         if kind == "key":
-            col = key_value(f.prefix, F.col("seq"))
+            col = gen_identity(f.prefix, F.col("seq"))
         elif kind == "foreign_key":
             parent = spec.table(f.parent)
-            prow = parent_row(F.col("seq"), f.fanout, table_rows(parent, scale), rounding)
+            prow = gen_foreign_key(F.col("seq"), f.fanout, table_rows(parent, scale), rounding)
             df = df.withColumn(f"__parent_{f.name}", prow)
             key = parent.stored_key()
-            col = key_value(key.prefix if key else None, F.col(f"__parent_{f.name}"))
+            col = gen_identity(key.prefix if key else None, F.col(f"__parent_{f.name}"))
         elif kind == "number":
-            col = number_value(f, seed)
+            col = gen_number(f, seed)
         elif kind == "choice":
-            col = choice_value(f, seed)
+            col = gen_choice(f, seed)
         elif kind == "label":
-            col = label_value(f)
+            col = gen_sequence_label(f)
         elif kind == "name":
-            df = _with_name(df, f, seed, lookups.names, lookups.n_names)
+            df = gen_name(df, f, seed, lookups.names, lookups.n_names)
             length = f.length if f.length is not None else DEFAULT_NAME_LENGTH
             col = F.substring(F.col(f"__full_{f.name}"), 1, int(length))
             last_name = f.name
         elif kind == "phone":
-            col = phone_value(f, seed)
+            col = gen_phone(f, seed)
         elif kind == "date":
-            col = date_value(f, seed, as_of_year)
+            col = gen_date(f, seed, as_of_year)
         elif kind == "email":
-            rank = (F.lit(1) + draw(seed, f.table, f.name, EMAIL_DOMAIN_RANKS)).cast("bigint")
-            df = (df.withColumn("_rank", rank)
-                  .join(F.broadcast(lookups.domains), "_rank", "left")
-                  .withColumnRenamed("_domain", f"__domain_{f.name}").drop("_rank"))
-            who = F.col(f"__full_{last_name}") if last_name else F.lit("")
-            col = F.concat(F.regexp_replace(who, " ", ""), F.lit("@"),
-                           F.col(f"__domain_{f.name}"))
+            df = gen_email(df, f, seed, lookups.domains,
+                           F.col(f"__full_{last_name}") if last_name else F.lit(""))
+            col = F.col(f"__email_{f.name}")
         else:
             raise ValueError(f"unknown field type {f.type!r} in {table}.{f.name}")
         values.append((col if typed else col.cast("string")).alias(f.name))
@@ -334,13 +341,13 @@ def table_rows(t: TableSpec, scale: float = 1.0) -> int:
     return int(round(t.records * scale)) * t.fanout
 
 
-def generate_dataset(spark: SparkSession, field_specs: DataFrame, spec_name: str, seed: int,
+def gen_dataset(spark: SparkSession, field_specs: DataFrame, spec_name: str, seed: int,
                      lookups: Lookups, as_of_year: int, scale: float = 1.0,
                      rounding: str = "half_even") -> dict[str, DataFrame]:
     """Validate the spec, then build every table in table order."""
     validate_spec(field_specs, spec_name)
     spec = load_spec(field_specs, spec_name)
-    return {t.name: generate_table(spark, spec, t.name, seed, lookups, as_of_year, rounding,
+    return {t.name: gen_table(spark, spec, t.name, seed, lookups, as_of_year, rounding,
                                    scale) for t in spec.tables}
 
 
@@ -354,7 +361,7 @@ def field_values(spark: SparkSession, spec: Spec, wanted_field: Callable[[FieldS
         wanted = [f for f in t.fields if wanted_field(f)]
         if not wanted:
             continue
-        df = generate_table(spark, spec, t.name, seed, lookups, as_of_year, rounding,
+        df = gen_table(spark, spec, t.name, seed, lookups, as_of_year, rounding,
                             typed=True, keep_helpers=True)
         for f in wanted:
             cols = [F.lit(t.name).alias("table_name"), F.lit(f.name).alias("field_name"),

@@ -22,7 +22,7 @@ def synthetic_dataset_job(spark: SparkSession, data_dir: str, out_dir: str, spec
     specs = read_table(spark, data_dir, "field_specs")
     lookups = synth.make_lookups(read_table(spark, data_dir, "person_names"),
                                  read_table(spark, data_dir, "mail_domains"))
-    tables = synth.generate_dataset(spark, specs, spec_name, seed, lookups, as_of_year, scale)
+    tables = synth.gen_dataset(spark, specs, spec_name, seed, lookups, as_of_year, scale)
     out = out_dir.rstrip("/")
     summary = []
     for name, df in tables.items():

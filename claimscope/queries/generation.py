@@ -74,7 +74,7 @@ def gen_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gen_table(spark: SparkSession, data_dir: str, table: str = "policies") -> DataFrame:
     _, spec, lookups = _inputs(spark, data_dir)
-    return synth.generate_table(spark, spec, table, SEED, lookups, AS_OF_YEAR)
+    return synth.gen_table(spark, spec, table, SEED, lookups, AS_OF_YEAR)
 
 
 def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generated_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     specs, spec, lookups = _inputs(spark, data_dir)
-    tables = synth.generate_dataset(spark, specs, SPEC_NAME, SEED, lookups, AS_OF_YEAR)
+    tables = synth.gen_dataset(spark, specs, SPEC_NAME, SEED, lookups, AS_OF_YEAR)
     return synth.key_coverage(spec, tables)
 
 

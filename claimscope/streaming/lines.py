@@ -116,6 +116,33 @@ def event_time_word_windows(lines: DataFrame, window: str = "1 minute",
                     "word", "count"))
 
 
+def stream_word_count(lines: DataFrame, sink_dir: str, checkpoint_dir: str,
+                      available_now: bool = False, processing_time: str = BATCH):
+    """Start the per-batch token count of a live feed: counts restart in every
+    2-second arrival batch and are written per micro-batch, idempotently, to
+    ``sink_dir`` (read them with :func:`read_batch_word_counts`)."""
+    from claimscope.streaming.runner import start_epoch_sink
+    return start_epoch_sink(batch_word_counts(lines), sink_dir, checkpoint_dir,
+                            available_now=available_now, processing_time=processing_time)
+
+
+def read_batch_word_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Current (batch_start, word, count) rows written by :func:`stream_word_count`."""
+    from claimscope.streaming.runner import latest_per_key, read_epochs
+    schema = StructType([StructField("batch_start", TimestampType()),
+                         StructField("word", StringType()), StructField("count", LongType())])
+    return latest_per_key(read_epochs(spark, sink_dir, schema), ["batch_start", "word"])
+
+
+def stream_preview(counts: DataFrame, n: int = 10, show: bool = False) -> DataFrame:
+    """The ``n`` most frequent tokens per batch (see :func:`top_per_batch`);
+    with ``show`` the preview is also printed, batch by batch."""
+    top = top_per_batch(counts, n)
+    if show:
+        top.orderBy("batch_start", "rank").show(truncate=False)
+    return top
+
+
 def top_per_batch(counts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most frequent tokens of each batch, ties by ascending code
     point, ranked 1..n."""

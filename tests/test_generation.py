@@ -90,10 +90,10 @@ def test_same_seed_same_table_at_any_parallelism(spark, folder):
     lookups = synth.make_lookups(read_table(spark, folder, "person_names"),
                                  read_table(spark, folder, "mail_domains"))
     spec = synth.load_spec(specs, "insurance")
-    one = synth.generate_table(spark, spec, "customers", 5, lookups, 2026, num_partitions=1)
-    many = synth.generate_table(spark, spec, "customers", 5, lookups, 2026, num_partitions=9)
+    one = synth.gen_table(spark, spec, "customers", 5, lookups, 2026, num_partitions=1)
+    many = synth.gen_table(spark, spec, "customers", 5, lookups, 2026, num_partitions=9)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
-    other = synth.generate_table(spark, spec, "customers", 6, lookups, 2026)
+    other = synth.gen_table(spark, spec, "customers", 6, lookups, 2026)
     assert sorted(map(tuple, other.collect())) != sorted(map(tuple, one.collect()))
 
 
@@ -101,7 +101,7 @@ def test_scaled_dataset_keys_resolve(spark, folder):
     specs = read_table(spark, folder, "field_specs")
     lookups = synth.make_lookups(read_table(spark, folder, "person_names"),
                                  read_table(spark, folder, "mail_domains"))
-    tables = synth.generate_dataset(spark, specs, "insurance", 3, lookups, 2026, scale=3)
+    tables = synth.gen_dataset(spark, specs, "insurance", 3, lookups, 2026, scale=3)
     spec = synth.load_spec(specs, "insurance")
     coverage = {r.table_name: r for r in synth.key_coverage(spec, tables).collect()}
     assert coverage["payments"].child_rows == 9000
