@@ -135,3 +135,87 @@ def payment_default_model(policies: DataFrame, payments: DataFrame, claims: Data
                         .alias("default_probability"),
                         F.col("prediction").cast("int").alias("predicted"))
     return out, auc
+
+
+SCORE_STEPS = 1000
+CLAIM_FEATURES = ["days_from_start", "days_to_report", "no_police_report", "policy_claims",
+                  "policy_complaints", "policy_rejected", "invalid_share", "log_amount"]
+
+
+def claim_features(claims: DataFrame, policies: DataFrame, complaints: DataFrame,
+                   payments: DataFrame) -> DataFrame:
+    """Per claim row: red-flag features from the claim, its policy and the
+    policy's complaint and payment history.
+
+    Per-policy history is aggregated (not windowed), so a policy with very
+    many claims costs one partial aggregate rather than one large sorted group.
+    """
+    from claimscope.operators.reports import file_date
+    terms = (policies.select("policyid", parse_date("date").alias("start"),
+                             parse_long("avgclaimamount").alias("amount"))
+             .groupBy("policyid").agg(F.min("start").alias("start"), F.max("amount").alias("amount")))
+    per_policy_claims = claims.groupBy("policyid").agg(F.count(F.lit(1)).alias("policy_claims"))
+    per_policy_complaints = complaints.groupBy("policyid").agg(
+        F.count(F.lit(1)).alias("policy_complaints"),
+        F.count_if(F.lower(F.trim("status")) == "rejected").alias("policy_rejected"))
+    per_policy_payments = payments.groupBy("policyid").agg(
+        F.avg(is_invalid_payment("status").cast("double")).alias("invalid_share"))
+    base = claims.select("claimid", "policyid", parse_date("datetime").alias("claim_date"),
+                         file_date(F.col("source_file")).alias("reported"),
+                         F.lower(F.trim("policyFIR")).alias("fir"))
+    rows = (base.join(terms, "policyid", "left")
+            .join(per_policy_claims, "policyid", "left")
+            .join(per_policy_complaints, "policyid", "left")
+            .join(per_policy_payments, "policyid", "left"))
+    return rows.select(
+        "claimid", "policyid", "claim_date",
+        F.coalesce(F.datediff("claim_date", "start"), F.lit(0)).cast("double").alias("days_from_start"),
+        F.coalesce(F.datediff("reported", "claim_date"), F.lit(0)).cast("double").alias("days_to_report"),
+        F.coalesce((F.col("fir") == "no").cast("double"), F.lit(0.0)).alias("no_police_report"),
+        F.coalesce("policy_claims", F.lit(0)).cast("double").alias("policy_claims"),
+        F.coalesce("policy_complaints", F.lit(0)).cast("double").alias("policy_complaints"),
+        F.coalesce("policy_rejected", F.lit(0)).cast("double").alias("policy_rejected"),
+        F.coalesce("invalid_share", F.lit(0.0)).alias("invalid_share"),
+        F.coalesce(F.log1p(F.greatest(F.col("amount"), F.lit(0))), F.lit(0.0)).alias("log_amount"))
+
+
+def claim_anomaly_scores(features: DataFrame, cutoff: str, k: int = 8, seed: int = 7
+                         ) -> DataFrame:
+    """Fit on claims dated before ``cutoff`` and score the later ones.
+
+    Features are standardised; k-means learns the usual claim profiles; a
+    claim's score is the share of training claims lying closer to their
+    centre than it lies to its own (0 = typical, near 1 = unusual). The score
+    is a ranking for review, not a probability of fraud: the tables record
+    no fraud outcomes to calibrate against.
+    """
+    from pyspark.ml.feature import StandardScaler
+    cut = F.to_date(F.lit(cutoff))
+    history = features.where(F.col("claim_date") < cut)
+    incoming = features.where((F.col("claim_date") >= cut) | F.col("claim_date").isNull())
+    prep = Pipeline(stages=[
+        VectorAssembler(inputCols=CLAIM_FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+    ]).fit(history)
+    train = prep.transform(history)
+    model = KMeans(featuresCol="features", predictionCol="profile", k=k, seed=seed,
+                   maxIter=30).fit(train)
+    centers = [c.tolist() for c in model.clusterCenters()]
+
+    def distance(df: DataFrame) -> DataFrame:
+        vec = vector_to_array("features")
+        center = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
+        chosen = F.get(center, F.col("profile"))
+        sq = F.aggregate(F.zip_with(vec, chosen, lambda a, b: (a - b) * (a - b)),
+                         F.lit(0.0), lambda acc, x: acc + x)
+        return model.transform(df).withColumn("distance", F.sqrt(sq))
+
+    trained = distance(train)
+    cuts = trained.approxQuantile("distance", [i / SCORE_STEPS for i in range(1, SCORE_STEPS)],
+                                  0.5 / SCORE_STEPS)
+    edges = F.array(*[F.lit(float(c)) for c in cuts])
+    scored = distance(prep.transform(incoming))
+    below = F.size(F.filter(edges, lambda e: e < F.col("distance")))
+    return scored.select("claimid", "policyid", "claim_date", *CLAIM_FEATURES,
+                         (below.cast("double") / F.lit(float(SCORE_STEPS))).alias("fraud_score"),
+                         F.col("profile").cast("int").alias("profile"))

@@ -23,3 +23,13 @@ def payment_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
         load_clean(spark, data_dir, "claims"), load_clean(spark, data_dir, "complaints"),
         DEFAULT_CUTOFF)
     return predictions.withColumn("held_out_auc", F.lit(float(auc)))
+
+
+def claim_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming claims (dated from the cut-off on) scored against the profile
+    of earlier claims; higher scores are more unusual."""
+    features = models.claim_features(load_clean(spark, data_dir, "claims"),
+                                     load_clean(spark, data_dir, "policies"),
+                                     load_clean(spark, data_dir, "complaints"),
+                                     load_clean(spark, data_dir, "payments"))
+    return models.claim_anomaly_scores(features, DEFAULT_CUTOFF)

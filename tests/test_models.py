@@ -38,3 +38,41 @@ def test_payment_default_held_out(spark):
     assert stats.acc >= majority - 0.02
     assert 0.0 <= stats.lo <= stats.hi <= 1.0
     assert 0.0 <= out.first().held_out_auc <= 1.0
+
+
+def test_claim_scores_rank_planted_anomalies_first(spark):
+    # Made-up claims: ordinary ones, and three with classic red flags.
+    import datetime as dt
+    policies, claims, complaints, payments = [], [], [], []
+    start = dt.date(2020, 1, 1)
+    for i in range(260):
+        pid = f"POL-{i}"
+        began = start if i < 200 else dt.date(2023, 6, 1)
+        policies.append((pid, "1", "100", "300000", "5", began.isoformat()))
+        day = began + dt.timedelta(days=300 + (i * 37) % 400)
+        claims.append((f"CL-{i}", pid, "t", day.isoformat(), "THEFT", "Yes",
+                       f"claims_{(day + dt.timedelta(days=i % 3)).strftime('%Y%m%d')}.csv"))
+        payments.append((f"PM-{i}", pid, "t", "received", day.isoformat(), "payments_x.csv"))
+    policies.append(("POL-X", "1", "100", "300000", "5", "2024-06-01"))
+    odd = [("CL-A", "POL-X", "2024-05-28", "claims_20240529.csv"),
+           ("CL-B", "POL-1", "2024-02-01", "claims_20261001.csv")]
+    for cid, pid, day, src in odd:
+        claims.append((cid, pid, "t", day, "THEFT", "No", src))
+    for j in range(30):
+        claims.append((f"CL-C{j}", "POL-2", "t", "2024-03-01", "FIRE", "No", "claims_20240302.csv"))
+        complaints.append((f"CM-{j}", "POL-2", "t", "d", "rejected", "2024-03-01", "c.csv"))
+        payments.append((f"PX-{j}", "POL-2", "t", "notreceived", "2024-03-01", "p.csv"))
+
+    def frame(rows, table):
+        from claimscope.schemas import RAW_COLUMNS
+        return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS[table]))
+
+    features = models.claim_features(frame(claims, "claims"), frame(policies, "policies"),
+                                     frame(complaints, "complaints"), frame(payments, "payments"))
+    scores = {r.claimid: r.fraud_score
+              for r in models.claim_anomaly_scores(features, "2024-01-01").collect()}
+    assert "CL-0" not in scores
+    normal = sorted(v for k, v in scores.items() if k.startswith("CL-2") and k[3:].isdigit())
+    median = normal[len(normal) // 2]
+    for planted in ("CL-A", "CL-B", "CL-C0"):
+        assert scores[planted] >= 0.9 and scores[planted] > median
