@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -35,16 +37,16 @@ def build_session(app_name: str = "claimscope", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs and checkpoints of this session."""
+    """Shared folder for job outputs and checkpoints of this session.
+
+    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
+    under the warehouse directory, which also becomes the checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_claimscope_work"
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_claimscope_work"
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
 
 
