@@ -53,6 +53,7 @@ def quarantined_rows(classified: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_counts(classified: DataFrame, table: str) -> DataFrame:
+    """Per-table counts straight from the classified rows (one full pass)."""
     def n(cls: str) -> Column:
         return F.count_if(F.col("row_class") == cls)
 
@@ -62,19 +63,43 @@ def ingest_counts(classified: DataFrame, table: str) -> DataFrame:
         n(QUARANTINED).alias("quarantined"), n(KEPT).alias("kept"))
 
 
+def key_counts(raw: DataFrame, table: str) -> DataFrame:
+    """rows_read, header_rows and blank_rows from the first column alone."""
+    key = raw.select(raw.columns[0])
+    return key.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
+                   F.count_if(is_header_row(key)).alias("header_rows"),
+                   F.count_if(~is_header_row(key) & is_blank_key(key)).alias("blank_rows"))
+
+
 def raw_table_ingest(spark: SparkSession, data_dir: str, out_dir: str,
                      tables: tuple[str, ...] = tuple(RAW_COLUMNS),
                      mode: str = "overwrite") -> DataFrame:
     """Write ``<out_dir>/typed/<table>`` and ``<out_dir>/quarantine`` and
-    return the per-table counts (read back from ``<out_dir>/counts``)."""
+    return the per-table counts (also written to ``<out_dir>/counts``).
+
+    Each raw table is read in full twice (typed rows, quarantined rows); the
+    counts come from its first column and from the row counts of the written
+    outputs, which Parquet keeps in its metadata.
+    """
     out = out_dir.rstrip("/")
-    counts, quarantine = [], []
+    quarantine, keys, kept = [], [], []
     for table in tables:
-        classified = classify_rows(read_raw_table(spark, data_dir, table), table)
+        raw = read_raw_table(spark, data_dir, table)
+        classified = classify_rows(raw, table)
         typed_rows(classified, table).write.mode(mode).parquet(f"{out}/typed/{table}")
         quarantine.append(quarantined_rows(classified, table))
-        counts.append(ingest_counts(classified, table))
+        keys.append(key_counts(raw, table))
+        kept.append(spark.read.parquet(f"{out}/typed/{table}")
+                    .agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("kept")))
     reduce(DataFrame.unionByName, quarantine).write.mode(mode).partitionBy("table_name") \
         .parquet(f"{out}/quarantine")
-    reduce(DataFrame.unionByName, counts).coalesce(1).write.mode(mode).parquet(f"{out}/counts")
+    held = (spark.read.parquet(f"{out}/quarantine").groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("quarantined")))
+    counts = (reduce(DataFrame.unionByName, keys)
+              .join(held, "table_name", "left")
+              .join(reduce(DataFrame.unionByName, kept), "table_name", "left")
+              .select("table_name", "rows_read", "header_rows", "blank_rows",
+                      F.coalesce("quarantined", F.lit(0).cast("bigint")).alias("quarantined"),
+                      F.coalesce("kept", F.lit(0).cast("bigint")).alias("kept")))
+    counts.coalesce(1).write.mode(mode).parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
