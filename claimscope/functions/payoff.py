@@ -8,6 +8,12 @@ over 5 years ends at 762938, while the closed form would give 762939.
 
 The fold runs inside the JVM with Spark's higher-order ``aggregate``; a value
 that leaves the 64-bit range becomes null instead of failing the job.
+
+Only the first ``FOLD_LIMIT`` years are folded. That is exact, not a cap:
+every amount with magnitude 4 or more grows by at least 1 a year and leaves
+the 64-bit range within 192 years, and amounts from -3 to 3 never change. So
+after ``FOLD_LIMIT`` years the value is either fixed or out of range (null),
+and every later year has that same value.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from pyspark.sql import functions as F
 
 # Yearly growth of the insured value.
 DEFAULT_RATE = 0.25
+# Years folded explicitly; later years repeat the last folded value (see above).
+FOLD_LIMIT = 256
 
 
 def _step(value: Column, rate: float) -> Column:
@@ -25,16 +33,17 @@ def _step(value: Column, rate: float) -> Column:
 
 def _years(tenure: Column) -> Column:
     # array_repeat gives an empty array for tenure <= 0, unlike sequence(1, 0).
-    return F.array_repeat(F.lit(0), F.greatest(tenure, F.lit(0)))
+    return F.array_repeat(F.lit(0), F.least(F.greatest(tenure, F.lit(0)), F.lit(FOLD_LIMIT)))
 
 
 def payoff_amounts(amount: Column, tenure: Column, rate: float = DEFAULT_RATE) -> Column:
-    """Array ``[a(1), ..., a(tenure)]``; empty when tenure <= 0."""
+    """Array ``[a(1), ..., a(min(tenure, FOLD_LIMIT))]``; empty when tenure <= 0.
+    Years after ``FOLD_LIMIT`` all equal the array's last value."""
     seed = F.array(amount.cast("bigint"))
     schedule = F.aggregate(
         _years(tenure), seed,
         lambda acc, _: F.array_append(acc, _step(F.element_at(acc, -1), rate)))
-    return F.slice(schedule, 2, F.greatest(tenure, F.lit(0)))
+    return F.slice(schedule, 2, F.least(F.greatest(tenure, F.lit(0)), F.lit(FOLD_LIMIT)))
 
 
 def payoff_current_and_matured(amount: Column, tenure: Column, start_year: Column,
@@ -45,9 +54,9 @@ def payoff_current_and_matured(amount: Column, tenure: Column, start_year: Colum
     as-of year is outside the schedule), ``matured`` the last amount (0 for an
     empty schedule). Only the running value is kept, so no array is built.
     """
-    init = F.struct(F.lit(0).alias("k"), amount.cast("bigint").alias("value"),
+    offset = F.lit(int(as_of_year)).cast("bigint") - start_year.cast("bigint")
+    init = F.struct(F.lit(0).cast("bigint").alias("k"), amount.cast("bigint").alias("value"),
                     F.lit(0).cast("bigint").alias("current"))
-    offset = F.lit(int(as_of_year)) - start_year
 
     def merge(acc: Column, _: Column) -> Column:
         k = acc["k"] + 1
@@ -56,5 +65,8 @@ def payoff_current_and_matured(amount: Column, tenure: Column, start_year: Colum
                         F.when(k == offset, nxt).otherwise(acc["current"]).alias("current"))
 
     folded = F.aggregate(_years(tenure), init, merge)
-    matured = F.when(tenure > 0, folded["value"]).otherwise(F.lit(0).cast("bigint"))
-    return F.struct(folded["current"].alias("current"), matured.alias("matured"))
+    last = folded["value"]
+    beyond_fold = (offset > F.lit(FOLD_LIMIT)) & (offset <= tenure.cast("bigint"))
+    current = F.when(beyond_fold, last).otherwise(folded["current"])
+    matured = F.when(tenure > 0, last).otherwise(F.lit(0).cast("bigint"))
+    return F.struct(current.alias("current"), matured.alias("matured"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_int, parse_long, start_year
-from claimscope.functions.payoff import (DEFAULT_RATE, payoff_amounts,
+from claimscope.functions.payoff import (DEFAULT_RATE, FOLD_LIMIT, payoff_amounts,
                                          payoff_current_and_matured)
 from claimscope.operators.transactions import (DEFAULT_THRESHOLD, UNFAIR, customer_keys,
                                                rows_per_policy, unfair_payments)
@@ -62,17 +62,38 @@ def _terms_complete() -> Column:
         F.col("start_year").isNotNull()
 
 
+SCHEDULE_CHUNK = 4096
+
+
 def payoff_schedule(terms: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
     """One row per distinct (policyid, terms) and policy year:
-    year = start_year + k, payoff = a(k), for k = 1..tenure."""
+    year = start_year + k, payoff = a(k), for k = 1..tenure.
+
+    Years up to ``FOLD_LIMIT`` come from the fold; any later years (which all
+    repeat the last folded value) are generated in bounded chunks, so even an
+    absurd tenure never builds one huge array.
+    """
     distinct_terms = (terms.select("policyid", *TERM_COLUMNS)
                       .where(_terms_complete() & (F.col("tenure") > 0))
-                      .distinct())
-    amounts = payoff_amounts(F.col("amount"), F.col("tenure"), rate)
-    return (distinct_terms
-            .select("policyid", *TERM_COLUMNS, F.posexplode(amounts).alias("k0", "payoff"))
-            .select("policyid", *TERM_COLUMNS,
-                    (F.col("start_year") + F.col("k0") + 1).alias("year"), "payoff"))
+                      .distinct()
+                      .withColumn("_amounts", payoff_amounts(F.col("amount"), F.col("tenure"), rate)))
+    folded = distinct_terms.select("policyid", *TERM_COLUMNS,
+                                   F.posexplode("_amounts").alias("k0", "payoff")) \
+        .withColumn("k", F.col("k0").cast("bigint") + 1).drop("k0")
+    tail_len = F.col("tenure").cast("bigint") - F.lit(FOLD_LIMIT)
+    last_chunk = F.floor((tail_len - 1) / F.lit(SCHEDULE_CHUNK)).cast("bigint")
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk))
+    tail = (distinct_terms.where(tail_len > 0)
+            .select("policyid", *TERM_COLUMNS, F.element_at("_amounts", -1).alias("payoff"),
+                    tail_len.alias("_n"), chunk.alias("_c"))
+            .withColumn("_first", F.lit(FOLD_LIMIT + 1) + F.col("_c") * SCHEDULE_CHUNK)
+            .withColumn("_last", F.least(F.col("_first") + (SCHEDULE_CHUNK - 1),
+                                         F.lit(FOLD_LIMIT) + F.col("_n")))
+            .select("policyid", *TERM_COLUMNS, "payoff",
+                    F.explode(F.sequence("_first", "_last")).alias("k")))
+    rows = folded.unionByName(tail)
+    year = (F.col("start_year").cast("bigint") + F.col("k")).try_cast("int")
+    return rows.select("policyid", *TERM_COLUMNS, year.alias("year"), "payoff")
 
 
 def with_payoff_values(rows: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR,
@@ -168,7 +189,9 @@ def risk_rate(payment_state: Column, default_rate: float = DEFAULT_RISK_RATE,
 def risk_value(current: Column, matured: Column, rate: Column) -> Column:
     """1 (low) when ``matured - current > current * rate``, else -1 (high);
     null when either payoff is null."""
-    low = (matured - current).cast("double") > current.cast("double") * rate
+    # The difference is taken exactly in decimal, so extreme values cannot overflow.
+    gap = matured.cast("decimal(20,0)") - current.cast("decimal(20,0)")
+    low = gap.cast("double") > current.cast("double") * rate
     return F.when(current.isNull() | matured.isNull(), F.lit(None).cast("int")) \
         .when(low, F.lit(1)).otherwise(F.lit(-1))
 

@@ -156,3 +156,25 @@ def test_pack_round_trip(fixture_tables):
 def test_one_pass_report_equals_summary_report(fixture_tables):
     one_pass = risk.claim_risk_report_from_tables(*fixture_tables, as_of_year=2019)
     assert {tuple(r) for r in one_pass.collect()} == EXPECTED_REPORT
+
+
+def test_long_tenures_are_exact_and_bounded(spark):
+    # Tenures far past the folded years: values settle (|amount| <= 3) or overflow.
+    terms = spark.createDataFrame(
+        [("S", 3, 300, 2000), ("G", 250000, 300, 2000), ("H", 5, 10000, 2000),
+         ("Y", 100, 5, 2147483646)],
+        "policyid string, amount long, tenure int, start_year int")
+    rows = risk.payoff_schedule(terms)
+    counts = {r.policyid: r["count"] for r in rows.groupBy("policyid").count().collect()}
+    assert counts == {"S": 300, "G": 300, "H": 10000, "Y": 5}
+    last = {r.policyid: r.payoff for r in rows.where(
+        "policyid <> 'Y' AND year = start_year + tenure").collect()}
+    assert last["S"] == 3 and last["G"] is None and last["H"] is None
+    values = {r.policyid: (r.current, r.matured)
+              for r in risk.payoff_values(terms, as_of_year=2290).collect()}
+    assert values["S"] == (3, 3) and values["G"] == (None, None)
+    years = [r.year for r in rows.where("policyid = 'Y'").orderBy("payoff").collect()]
+    assert years[0] == 2147483647 and years[1:] == [None] * 4
+    empty = spark.createDataFrame([], "policyid string, payment_state string, current long, "
+                                      "matured long")
+    assert risk.risk_class(empty).count() == 0
