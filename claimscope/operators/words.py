@@ -75,7 +75,7 @@ def _partition_summary(capacity: int):
         counts = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
-            words = batch["value"].str.split(" ", regex=False).explode()
+            words = batch["value"].dropna().str.split(" ", regex=False).explode()
             total += len(words)
             counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
             if len(counts) > 8 * capacity:
