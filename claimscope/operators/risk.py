@@ -63,35 +63,38 @@ def _terms_complete() -> Column:
 
 
 SCHEDULE_CHUNK = 4096
+_SEGMENTS = "array<struct<first:bigint,last:bigint,payoff:bigint>>"
 
 
 def payoff_schedule(terms: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
     """One row per distinct (policyid, terms) and policy year:
     year = start_year + k, payoff = a(k), for k = 1..tenure.
 
-    Years up to ``FOLD_LIMIT`` come from the fold; any later years (which all
-    repeat the last folded value) are generated in bounded chunks, so even an
-    absurd tenure never builds one huge array.
+    Each term row becomes a list of year ranges: one per folded year, then,
+    for a tenure beyond ``FOLD_LIMIT``, ranges of at most ``SCHEDULE_CHUNK``
+    years that repeat the last folded value. Exploding the ranges gives the
+    rows in one pass, and no single array grows with the tenure.
     """
-    distinct_terms = (terms.select("policyid", *TERM_COLUMNS)
-                      .where(_terms_complete() & (F.col("tenure") > 0))
-                      .distinct()
-                      .withColumn("_amounts", payoff_amounts(F.col("amount"), F.col("tenure"), rate)))
-    folded = distinct_terms.select("policyid", *TERM_COLUMNS,
-                                   F.posexplode("_amounts").alias("k0", "payoff")) \
-        .withColumn("k", F.col("k0").cast("bigint") + 1).drop("k0")
-    tail_len = F.col("tenure").cast("bigint") - F.lit(FOLD_LIMIT)
-    last_chunk = F.floor((tail_len - 1) / F.lit(SCHEDULE_CHUNK)).cast("bigint")
-    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk))
-    tail = (distinct_terms.where(tail_len > 0)
-            .select("policyid", *TERM_COLUMNS, F.element_at("_amounts", -1).alias("payoff"),
-                    tail_len.alias("_n"), chunk.alias("_c"))
-            .withColumn("_first", F.lit(FOLD_LIMIT + 1) + F.col("_c") * SCHEDULE_CHUNK)
-            .withColumn("_last", F.least(F.col("_first") + (SCHEDULE_CHUNK - 1),
-                                         F.lit(FOLD_LIMIT) + F.col("_n")))
-            .select("policyid", *TERM_COLUMNS, "payoff",
-                    F.explode(F.sequence("_first", "_last")).alias("k")))
-    rows = folded.unionByName(tail)
+    tenure = F.col("tenure").cast("bigint")
+    amounts = payoff_amounts(F.col("amount"), F.col("tenure"), rate)
+    head = F.transform(amounts, lambda v, i: F.struct(
+        (i + 1).cast("bigint").alias("first"), (i + 1).cast("bigint").alias("last"),
+        v.alias("payoff")))
+    tail_years = tenure - F.lit(FOLD_LIMIT)
+    chunks = F.floor((tail_years - 1) / F.lit(SCHEDULE_CHUNK)).cast("bigint") + 1
+    tail = F.when(tail_years > 0, F.transform(
+        F.sequence(F.lit(0).cast("bigint"), chunks - 1),
+        lambda c: F.struct(
+            (F.lit(FOLD_LIMIT + 1) + c * SCHEDULE_CHUNK).alias("first"),
+            F.least(F.lit(FOLD_LIMIT) + (c + 1) * SCHEDULE_CHUNK, tenure).alias("last"),
+            F.element_at(amounts, -1).alias("payoff")))).otherwise(F.array().cast(_SEGMENTS))
+    segments = (terms.select("policyid", *TERM_COLUMNS)
+                .where(_terms_complete() & (F.col("tenure") > 0))
+                .distinct()
+                .select("policyid", *TERM_COLUMNS,
+                        F.explode(F.concat(head, tail)).alias("seg")))
+    rows = segments.select("policyid", *TERM_COLUMNS, F.col("seg.payoff").alias("payoff"),
+                           F.explode(F.sequence("seg.first", "seg.last")).alias("k"))
     year = (F.col("start_year").cast("bigint") + F.col("k")).try_cast("int")
     return rows.select("policyid", *TERM_COLUMNS, year.alias("year"), "payoff")
 
