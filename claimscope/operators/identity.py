@@ -49,6 +49,8 @@ def contact_edges(customers: DataFrame) -> DataFrame:
 
 
 def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One propagation round plus a pointer jump; ``moved`` marks customers
+    whose label went down this round."""
     contact_label = (edges.join(labels, "customerid")
                      .groupBy("contact").agg(F.min("label").alias("label")))
     pulled = (edges.join(contact_label, "contact")
@@ -58,7 +60,9 @@ def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
               .select(F.col("a.customerid").alias("customerid"),
                       F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                       .alias("label")))
-    return jumped
+    previous = labels.select("customerid", F.col("label").alias("_before"))
+    return (jumped.join(previous, "customerid")
+            .select("customerid", "label", (F.col("label") < F.col("_before")).alias("moved")))
 
 
 def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -68,12 +72,9 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     edges = edges.checkpoint()
     labels = edges.select("customerid").distinct().withColumn("label", F.col("customerid"))
     for _ in range(max_rounds):
-        new = _round(edges, labels).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "customerid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+        labels = _round(edges, labels).checkpoint()
+        if labels.where(F.col("moved")).limit(1).count() == 0:
+            return labels.select("customerid", "label")
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
