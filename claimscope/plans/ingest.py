@@ -3,9 +3,17 @@
 Each raw insurance table is classified row by row into ``header`` (first
 field equals its column name), ``blank`` (first field empty), ``quarantined``
 (a declared non-text field holds a value that does not parse) or ``kept``.
-Kept rows are written with their declared types; quarantined rows are written
-with the table name, the raw fields and the first failing column. A null or
-empty typed field is simply null and does not quarantine its row.
+A null or empty typed field is simply null and does not quarantine its row.
+
+One pass per table parses every typed field once and writes all rows to
+``<out>/tables/<table>``, partitioned by ``row_class``:
+
+* ``row_class=kept`` is the typed table (declared types),
+* ``row_class=quarantined`` rows also carry ``raw_fields`` (column -> raw
+  text) and ``failing_column`` (the first field that did not parse),
+* header and blank rows are kept for audit.
+
+Counts per class come from that output; the raw table is read once.
 """
 
 from __future__ import annotations
@@ -15,91 +23,86 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.functions.parse import is_unparsable, parse_typed
+from claimscope.functions.parse import parse_typed
 from claimscope.schemas import RAW_COLUMNS, TYPED_FIELDS
+from claimscope.session import run_together
 from claimscope.sources.tables import is_blank_key, is_header_row, read_raw_table
 
 HEADER, BLANK, QUARANTINED, KEPT = "header", "blank", "quarantined", "kept"
+ROW_CLASSES = (HEADER, BLANK, QUARANTINED, KEPT)
 
 
-def failing_column(table: str) -> Column:
-    """Name of the first declared typed field that fails to parse, or null."""
-    checks = [F.when(is_unparsable(c, t), F.lit(c)) for c, t in TYPED_FIELDS[table].items()]
-    return F.coalesce(*checks) if checks else F.lit(None).cast("string")
+def _failed(raw: Column, typed: Column) -> Column:
+    return (F.coalesce(raw, F.lit("")) != F.lit("")) & typed.isNull()
 
 
 def classify_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Add ``row_class`` and ``failing_column`` to a raw table."""
-    failing = failing_column(table)
-    row_class = (F.when(is_header_row(raw), F.lit(HEADER))
-                 .when(is_blank_key(raw), F.lit(BLANK))
+    """Declared typed columns (each field parsed once), ``row_class``,
+    ``failing_column`` and, for quarantined rows, ``raw_fields``."""
+    typed = TYPED_FIELDS[table]
+    cols = RAW_COLUMNS[table]
+    parsed = raw.select(*[F.col(c).alias(f"_raw_{c}") for c in cols],
+                        *[parse_typed(c, t).alias(f"_typed_{c}") for c, t in typed.items()])
+    failing = F.coalesce(*[F.when(_failed(F.col(f"_raw_{c}"), F.col(f"_typed_{c}")), F.lit(c))
+                           for c in typed], F.lit(None).cast("string"))
+    first = F.col(f"_raw_{cols[0]}")
+    row_class = (F.when(first.eqNullSafe(F.lit(cols[0])), F.lit(HEADER))
+                 .when(F.coalesce(first, F.lit("")) == F.lit(""), F.lit(BLANK))
                  .when(failing.isNotNull(), F.lit(QUARANTINED))
                  .otherwise(F.lit(KEPT)))
-    return raw.withColumn("row_class", row_class).withColumn(
-        "failing_column", F.when(F.col("row_class") == QUARANTINED, failing))
+    raw_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.col(f"_raw_{c}"))])
+    quarantined = row_class == F.lit(QUARANTINED)
+    out = [F.col(f"_typed_{c}" if c in typed else f"_raw_{c}").alias(c) for c in cols]
+    return parsed.select(*out, F.when(quarantined, failing).alias("failing_column"),
+                         F.when(quarantined, raw_map).alias("raw_fields"),
+                         row_class.alias("row_class"))
 
 
-def typed_rows(classified: DataFrame, table: str) -> DataFrame:
-    typed = TYPED_FIELDS[table]
-    cols = [parse_typed(c, typed[c]).alias(c) if c in typed else F.col(c)
-            for c in RAW_COLUMNS[table]]
-    return classified.where(F.col("row_class") == KEPT).select(*cols)
+def write_classified(classified: DataFrame, path: str, mode: str = "overwrite") -> None:
+    classified.write.mode(mode).partitionBy("row_class").parquet(path)
 
 
-def quarantined_rows(classified: DataFrame, table: str) -> DataFrame:
-    raw = F.create_map(*[x for c in RAW_COLUMNS[table] for x in (F.lit(c), F.col(c))])
-    return (classified.where(F.col("row_class") == QUARANTINED)
-            .select(F.lit(table).alias("table_name"), "failing_column", raw.alias("raw_fields")))
+def read_typed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """The kept rows of an ingested table, with their declared types."""
+    rows = spark.read.parquet(f"{out_dir.rstrip('/')}/tables/{table}")
+    return rows.where(F.col("row_class") == KEPT).select(*RAW_COLUMNS[table])
 
 
-def ingest_counts(classified: DataFrame, table: str) -> DataFrame:
-    """Per-table counts straight from the classified rows (one full pass)."""
-    def n(cls: str) -> Column:
-        return F.count_if(F.col("row_class") == cls)
+def read_quarantine(spark: SparkSession, out_dir: str,
+                    tables: tuple[str, ...] = tuple(RAW_COLUMNS)) -> DataFrame:
+    """Quarantined rows of all ingested tables: table_name, failing_column,
+    raw_fields."""
+    parts = [spark.read.parquet(f"{out_dir.rstrip('/')}/tables/{t}")
+             .where(F.col("row_class") == QUARANTINED)
+             .select(F.lit(t).alias("table_name"), "failing_column", "raw_fields")
+             for t in tables]
+    return reduce(DataFrame.unionByName, parts)
 
-    return classified.agg(
-        F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
-        n(HEADER).alias("header_rows"), n(BLANK).alias("blank_rows"),
-        n(QUARANTINED).alias("quarantined"), n(KEPT).alias("kept"))
 
+def ingest_counts(spark: SparkSession, out_dir: str,
+                  tables: tuple[str, ...] = tuple(RAW_COLUMNS)) -> DataFrame:
+    """rows_read, header_rows, blank_rows, quarantined and kept per table,
+    counted from the partitions of the written output."""
+    def n(cls: str) -> Column:
+        return F.count_if(F.col("row_class") == cls)
 
-def key_counts(raw: DataFrame, table: str) -> DataFrame:
-    """rows_read, header_rows and blank_rows from the first column alone."""
-    key = raw.select(raw.columns[0])
-    return key.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
-                   F.count_if(is_header_row(key)).alias("header_rows"),
-                   F.count_if(~is_header_row(key) & is_blank_key(key)).alias("blank_rows"))
+    parts = [spark.read.parquet(f"{out_dir.rstrip('/')}/tables/{t}").select("row_class")
+             .agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
+                  n(HEADER).alias("header_rows"), n(BLANK).alias("blank_rows"),
+                  n(QUARANTINED).alias("quarantined"), n(KEPT).alias("kept"))
+             for t in tables]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def raw_table_ingest(spark: SparkSession, data_dir: str, out_dir: str,
                      tables: tuple[str, ...] = tuple(RAW_COLUMNS),
                      mode: str = "overwrite") -> DataFrame:
-    """Write ``<out_dir>/typed/<table>`` and ``<out_dir>/quarantine`` and
-    return the per-table counts (also written to ``<out_dir>/counts``).
-
-    Each raw table is read in full twice (typed rows, quarantined rows); the
-    counts come from its first column and from the row counts of the written
-    outputs, which Parquet keeps in its metadata.
-    """
+    """Classify and write every table (one pass each, run together); return
+    the per-table counts, also written to ``<out_dir>/counts``."""
     out = out_dir.rstrip("/")
-    quarantine, keys, kept = [], [], []
-    for table in tables:
-        raw = read_raw_table(spark, data_dir, table)
-        classified = classify_rows(raw, table)
-        typed_rows(classified, table).write.mode(mode).parquet(f"{out}/typed/{table}")
-        quarantine.append(quarantined_rows(classified, table))
-        keys.append(key_counts(raw, table))
-        kept.append(spark.read.parquet(f"{out}/typed/{table}")
-                    .agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("kept")))
-    reduce(DataFrame.unionByName, quarantine).write.mode(mode).partitionBy("table_name") \
-        .parquet(f"{out}/quarantine")
-    held = (spark.read.parquet(f"{out}/quarantine").groupBy("table_name")
-            .agg(F.count(F.lit(1)).alias("quarantined")))
-    counts = (reduce(DataFrame.unionByName, keys)
-              .join(held, "table_name", "left")
-              .join(reduce(DataFrame.unionByName, kept), "table_name", "left")
-              .select("table_name", "rows_read", "header_rows", "blank_rows",
-                      F.coalesce("quarantined", F.lit(0).cast("bigint")).alias("quarantined"),
-                      F.coalesce("kept", F.lit(0).cast("bigint")).alias("kept")))
-    counts.coalesce(1).write.mode(mode).parquet(f"{out}/counts")
+    run_together([
+        lambda t=t: write_classified(classify_rows(read_raw_table(spark, data_dir, t), t),
+                                     f"{out}/tables/{t}", mode)
+        for t in tables])
+    ingest_counts(spark, out, tables).coalesce(1).write.mode(mode).parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")

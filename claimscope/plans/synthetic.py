@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.operators import synth
+from claimscope.session import run_together
 from claimscope.sources.csv import csv_sink
 from claimscope.sources.tables import read_table
 
@@ -24,8 +25,8 @@ def synthetic_dataset_job(spark: SparkSession, data_dir: str, out_dir: str, spec
                                  read_table(spark, data_dir, "mail_domains"))
     tables = synth.gen_dataset(spark, specs, spec_name, seed, lookups, as_of_year, scale)
     out = out_dir.rstrip("/")
-    summary = []
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> tuple[str, int, list[str]]:
         path = f"{out}/{name}"
         if fmt == "csv":
             csv_sink(df, path, mode=mode)
@@ -33,6 +34,8 @@ def synthetic_dataset_job(spark: SparkSession, data_dir: str, out_dir: str, spec
         else:
             df.write.mode(mode).parquet(path)
             count = spark.read.parquet(path).count()
-        summary.append((name, count, list(df.columns)))
+        return name, count, list(df.columns)
+
+    summary = run_together([lambda n=name, d=df: write(n, d) for name, df in tables.items()])
     return spark.createDataFrame(summary, "table_name string, row_count bigint, "
                                           "column_names array<string>")

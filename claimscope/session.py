@@ -9,6 +9,8 @@ fall back to a folder under the session's warehouse directory.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of ``name``."""
     return f"{work_root(spark)}/claimscope/{name}/run-{uuid.uuid4().hex}"
+
+
+def run_together(actions: list[Callable[[], object]], max_parallel: int = 8) -> list[object]:
+    """Run independent Spark actions (such as writes of separate tables) at
+    the same time; Spark's scheduler shares the cluster between their jobs.
+    Results come back in the order given; the first failure is raised."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
