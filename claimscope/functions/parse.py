@@ -47,10 +47,12 @@ def parse_typed(c: Column | str, data_type: DataType) -> Column:
     return parse_integer(c, data_type)
 
 
-def is_unparsable(c: Column | str, data_type: DataType) -> Column:
-    """True when the field holds a non-empty value that does not parse."""
+def is_unparsable(c: Column | str, data_type: DataType, parsed: Column | None = None) -> Column:
+    """True when the field holds a non-empty value that does not parse.
+    ``parsed`` may pass the already parsed value to avoid parsing twice."""
     raw = _as_col(c)
-    return (F.coalesce(raw, F.lit("")) != F.lit("")) & parse_typed(raw, data_type).isNull()
+    value = parse_typed(raw, data_type) if parsed is None else parsed
+    return (F.coalesce(raw, F.lit("")) != F.lit("")) & value.isNull()
 
 
 def text_before_first_hyphen(c: Column | str) -> Column:

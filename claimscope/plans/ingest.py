@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.functions.parse import parse_typed
+from claimscope.functions.parse import is_unparsable, parse_typed
 from claimscope.schemas import RAW_COLUMNS, TYPED_FIELDS
 from claimscope.session import run_together
 from claimscope.sources.tables import is_blank_key, is_header_row, read_raw_table
@@ -32,10 +32,6 @@ HEADER, BLANK, QUARANTINED, KEPT = "header", "blank", "quarantined", "kept"
 ROW_CLASSES = (HEADER, BLANK, QUARANTINED, KEPT)
 
 
-def _failed(raw: Column, typed: Column) -> Column:
-    return (F.coalesce(raw, F.lit("")) != F.lit("")) & typed.isNull()
-
-
 def classify_rows(raw: DataFrame, table: str) -> DataFrame:
     """Declared typed columns (each field parsed once), ``row_class``,
     ``failing_column`` and, for quarantined rows, ``raw_fields``."""
@@ -43,8 +39,8 @@ def classify_rows(raw: DataFrame, table: str) -> DataFrame:
     cols = RAW_COLUMNS[table]
     parsed = raw.select(*[F.col(c).alias(f"_raw_{c}") for c in cols],
                         *[parse_typed(c, t).alias(f"_typed_{c}") for c, t in typed.items()])
-    failing = F.coalesce(*[F.when(_failed(F.col(f"_raw_{c}"), F.col(f"_typed_{c}")), F.lit(c))
-                           for c in typed], F.lit(None).cast("string"))
+    failing = F.coalesce(*[F.when(is_unparsable(f"_raw_{c}", t, F.col(f"_typed_{c}")), F.lit(c))
+                           for c, t in typed.items()], F.lit(None).cast("string"))
     first = F.col(f"_raw_{cols[0]}")
     row_class = (F.when(first.eqNullSafe(F.lit(cols[0])), F.lit(HEADER))
                  .when(F.coalesce(first, F.lit("")) == F.lit(""), F.lit(BLANK))
