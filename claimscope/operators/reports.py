@@ -38,9 +38,14 @@ def high_risk_policies(report: DataFrame) -> DataFrame:
 
 def early_intervention_claims(claims: DataFrame, report: DataFrame) -> DataFrame:
     """Distinct claim rows on high-risk policies: claimid, policyid, type,
-    datetime as raw text."""
-    return (claims.join(high_risk_policies(report), "policyid", "left_semi")
-            .distinct()
+    datetime as raw text.
+
+    Claims are de-duplicated before the join: hashing whole rows spreads a
+    policy with very many claims over many tasks, and the semi join that
+    follows has no partitioning to preserve, so adaptive execution may split it.
+    """
+    return (claims.distinct()
+            .join(high_risk_policies(report), "policyid", "left_semi")
             .select("claimid", "policyid", "type", "datetime"))
 
 
