@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.operators.skew import skew_join
 from claimscope.session import work_root
 
 MAX_ROUNDS = 200
@@ -53,7 +54,7 @@ def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
     whose label went down this round."""
     contact_label = (edges.join(labels, "customerid")
                      .groupBy("contact").agg(F.min("label").alias("label")))
-    pulled = (edges.join(contact_label, "contact")
+    pulled = (skew_join(edges, contact_label, "contact", "inner")
               .groupBy("customerid").agg(F.min("label").alias("label")))
     jumped = (pulled.alias("a")
               .join(pulled.alias("b"), F.col("a.label") == F.col("b.customerid"), "left")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.payments import is_invalid_payment
+from claimscope.operators.skew import skew_join
 
 
 def _empty(c: Column) -> Column:
@@ -19,9 +20,8 @@ def link_check(rows: DataFrame, ref: str, keys: DataFrame, key: str,
                     table_name: str) -> DataFrame:
     """One row: table_name, rows, missing_ref (null or empty reference) and
     orphans (non-empty reference matching no key)."""
-    known = keys.select(F.col(key).alias("_k")).distinct().withColumn("_known", F.lit(True))
-    joined = rows.select(F.col(ref).alias("_ref")).join(
-        known, F.col("_ref") == F.col("_k"), "left")
+    known = keys.select(F.col(key).alias("_ref")).distinct().withColumn("_known", F.lit(True))
+    joined = skew_join(rows.select(F.col(ref).alias("_ref")), known, "_ref", "left")
     return joined.agg(
         F.lit(table_name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),

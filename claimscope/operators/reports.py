@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_date
 from claimscope.functions.payments import is_invalid_payment
+from claimscope.operators.skew import skew_join
 from claimscope.operators.transactions import UNFAIR
 
 HIGH_RISK = -1
@@ -40,12 +41,11 @@ def early_intervention_claims(claims: DataFrame, report: DataFrame) -> DataFrame
     """Distinct claim rows on high-risk policies: claimid, policyid, type,
     datetime as raw text.
 
-    Claims are de-duplicated before the join: hashing whole rows spreads a
-    policy with very many claims over many tasks, and the semi join that
-    follows has no partitioning to preserve, so adaptive execution may split it.
+    The semi join salts policies with very many claims (see ``skew_join``);
+    de-duplicating afterwards hashes whole rows, which spreads them again.
     """
-    return (claims.distinct()
-            .join(high_risk_policies(report), "policyid", "left_semi")
+    return (skew_join(claims, high_risk_policies(report), "policyid", "left_semi")
+            .distinct()
             .select("claimid", "policyid", "type", "datetime"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from claimscope.functions.parse import parse_int, parse_long, start_year
 from claimscope.functions.payoff import (DEFAULT_RATE, FOLD_LIMIT, payoff_amounts,
                                          payoff_current_and_matured)
+from claimscope.operators.skew import skew_join
 from claimscope.operators.transactions import (DEFAULT_THRESHOLD, UNFAIR, customer_keys,
                                                rows_per_policy, unfair_payments)
 
@@ -149,7 +150,7 @@ def flag_known_customers(customers: DataFrame, policies: DataFrame) -> DataFrame
     anyway -- and are de-duplicated there without another shuffle.
     """
     keys = customer_keys(customers).withColumn("known", F.lit(True))
-    return (policies.join(keys, "customerid", "left")
+    return (skew_join(policies, keys, "customerid", "left")
             .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
             .repartition("policyid")
             .distinct())

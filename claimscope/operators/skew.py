@@ -63,12 +63,16 @@ def hot_keys(df: DataFrame, key: str, min_share: float = MIN_SHARE,
 
 
 def skew_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
-              min_share: float = MIN_SHARE, min_rows: int = MIN_ROWS,
-              max_repeated_rows: int = MAX_REPEATED_ROWS) -> DataFrame:
+              min_share: float | None = None, min_rows: int | None = None,
+              max_repeated_rows: int | None = None) -> DataFrame:
     """``big.join(other, key, how)`` with ``big``'s hot keys spread over
-    several tasks. ``how`` is inner, left, left_semi or left_anti."""
+    several tasks. ``how`` is inner, left, left_semi or left_anti. Unset
+    thresholds take the module defaults at call time."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    min_share = MIN_SHARE if min_share is None else min_share
+    min_rows = MIN_ROWS if min_rows is None else min_rows
+    max_repeated_rows = MAX_REPEATED_ROWS if max_repeated_rows is None else max_repeated_rows
     hot = hot_keys(big, key, min_share, min_rows=min_rows)
     if hot is None:
         return big.join(other, key, how)

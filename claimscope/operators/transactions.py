@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.payments import is_invalid_payment
+from claimscope.operators.skew import skew_join
 
 # Unfair when floor(total payments / invalid payments) reaches this threshold.
 DEFAULT_THRESHOLD = 2
@@ -43,8 +44,8 @@ def customer_policies(customers: DataFrame, policies: DataFrame) -> DataFrame:
     de-duplicating after that shuffle keeps the customer join free for
     adaptive skew splitting.
     """
-    return (policies.select("policyid", "customerid")
-            .join(customer_keys(customers), "customerid", "left_semi")
+    return (skew_join(policies.select("policyid", "customerid"), customer_keys(customers),
+                      "customerid", "left_semi")
             .repartition("policyid")
             .distinct()
             .select("policyid", "customerid"))
@@ -66,7 +67,7 @@ def rows_per_policy(activity: DataFrame, name: str) -> DataFrame:
 def policy_complaints(pairs: DataFrame, complaints: DataFrame) -> DataFrame:
     """One row per complaint on a paired policy, with the pair's customer and
     the raw complaint status."""
-    return (pairs.join(complaints.select("policyid", "status"), "policyid", "inner")
+    return (skew_join(complaints.select("policyid", "status"), pairs, "policyid", "inner")
             .select("policyid", "customerid", "status"))
 
 
@@ -74,12 +75,12 @@ def policy_claims(pairs: DataFrame, claims: DataFrame) -> DataFrame:
     """Each claim on a paired policy, plus one row with null claimid for each
     pair without claims.
 
-    Written as an inner join plus an anti join rather than a left join: a
-    policy with very many claims then sits on the splittable side of an inner
-    join, which adaptive execution can break up.
+    Written as an inner join plus an anti join rather than a left join, so
+    that a policy with very many claims can be salted on the claims side of
+    the inner join (see ``skew_join``).
     """
     claim_rows = claims.select("policyid", "claimid")
-    matched = pairs.join(claim_rows, "policyid", "inner")
+    matched = skew_join(claim_rows, pairs, "policyid", "inner")
     claimed = claim_rows.select("policyid").distinct()
     unmatched = (pairs.join(claimed, "policyid", "left_anti")
                  .withColumn("claimid", F.lit(None).cast("string")))

@@ -62,3 +62,21 @@ def test_hot_key_spreads_over_tasks(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert plain_parts == 1 and hot_parts > 1
+
+
+def test_queries_with_salting_forced_match_sql(spark, monkeypatch):
+    from claimscope.operators import skew
+    from claimscope.queries import insurance, reports, statement_sql
+    from tests.helpers import assert_same_rows, duck_rows, scale_dir
+
+    monkeypatch.setattr(skew, "MIN_ROWS", 0)
+    monkeypatch.setattr(skew, "MIN_SHARE", 0.005)
+    folder = scale_dir("sf0.01")
+    for name, fn in [("claim_risk_report", insurance.claim_risk_report),
+                     ("transaction_summary", insurance.transaction_summary),
+                     ("policy_claims", insurance.policy_claims),
+                     ("policy_complaints", insurance.policy_complaints),
+                     ("early_intervention_claims", reports.early_intervention_claims),
+                     ("orphan_references", reports.orphan_references)]:
+        cols, expected = duck_rows(statement_sql(name), folder)
+        assert_same_rows(fn(spark, folder), expected, cols)
