@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.operators.skew import skew_join
+from claimscope.operators import skew
+from claimscope.operators.skew import hot_keys, salted_join
 from claimscope.session import work_root
 
 MAX_ROUNDS = 200
@@ -49,12 +50,12 @@ def contact_edges(customers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _round(edges: DataFrame, labels: DataFrame, hot_contacts: DataFrame | None) -> DataFrame:
     """One propagation round plus a pointer jump; ``moved`` marks customers
     whose label went down this round."""
     contact_label = (edges.join(labels, "customerid")
                      .groupBy("contact").agg(F.min("label").alias("label")))
-    pulled = (skew_join(edges, contact_label, "contact", "inner")
+    pulled = (salted_join(edges, contact_label, "contact", "inner", hot_contacts)
               .groupBy("customerid").agg(F.min("label").alias("label")))
     jumped = (pulled.alias("a")
               .join(pulled.alias("b"), F.col("a.label") == F.col("b.customerid"), "left")
@@ -72,8 +73,9 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     work_root(spark)
     edges = edges.checkpoint()
     labels = edges.select("customerid").distinct().withColumn("label", F.col("customerid"))
+    hot_contacts = hot_keys(edges, "contact", min_rows=skew.MIN_ROWS)
     for _ in range(max_rounds):
-        labels = _round(edges, labels).checkpoint()
+        labels = _round(edges, labels, hot_contacts).checkpoint()
         if labels.where(F.col("moved")).limit(1).count() == 0:
             return labels.select("customerid", "label")
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")

@@ -74,6 +74,14 @@ def skew_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
     min_rows = MIN_ROWS if min_rows is None else min_rows
     max_repeated_rows = MAX_REPEATED_ROWS if max_repeated_rows is None else max_repeated_rows
     hot = hot_keys(big, key, min_share, min_rows=min_rows)
+    return salted_join(big, other, key, how, hot, max_repeated_rows)
+
+
+def salted_join(big: DataFrame, other: DataFrame, key: str, how: str,
+                hot: DataFrame | None, max_repeated_rows: int | None = None) -> DataFrame:
+    """The join of :func:`skew_join` for a hot-key list found beforehand
+    (``hot_keys``); useful when the same large side is joined repeatedly."""
+    max_repeated_rows = MAX_REPEATED_ROWS if max_repeated_rows is None else max_repeated_rows
     if hot is None:
         return big.join(other, key, how)
     hot_small = F.broadcast(hot)

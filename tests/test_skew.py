@@ -77,6 +77,7 @@ def test_queries_with_salting_forced_match_sql(spark, monkeypatch):
                      ("policy_claims", insurance.policy_claims),
                      ("policy_complaints", insurance.policy_complaints),
                      ("early_intervention_claims", reports.early_intervention_claims),
-                     ("orphan_references", reports.orphan_references)]:
+                     ("orphan_references", reports.orphan_references),
+                     ("customer_identity_clusters", reports.customer_identity_clusters)]:
         cols, expected = duck_rows(statement_sql(name), folder)
         assert_same_rows(fn(spark, folder), expected, cols)
