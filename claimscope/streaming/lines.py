@@ -65,9 +65,9 @@ def batch_start(received_at: Column | str = "received_at") -> Column:
 def batch_word_counts(lines: DataFrame) -> DataFrame:
     """Running per-batch token counts: (batch_start, word, count)."""
     tokens = (lines.withWatermark("received_at", ARRIVAL_SLACK)
-              .select(F.window("received_at", BATCH).alias("w"),
-                      F.explode(split_tokens("value")).alias("word")))
-    return (tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
+              .select("received_at", F.explode(split_tokens("value")).alias("word")))
+    return (tokens.groupBy(F.window("received_at", BATCH).alias("w"), "word")
+            .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("batch_start"), "word", "count"))
 
 
@@ -109,9 +109,9 @@ def event_time_word_windows(lines: DataFrame, window: str = "1 minute",
     watermark has passed their window are dropped."""
     tokens = (lines.where(F.col("sent_at").isNotNull())
               .withWatermark("sent_at", watermark)
-              .select(F.window("sent_at", window).alias("w"),
-                      F.explode(split_tokens("value")).alias("word")))
-    return (tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("count"))
+              .select("sent_at", F.explode(split_tokens("value")).alias("word")))
+    return (tokens.groupBy(F.window("sent_at", window).alias("w"), "word")
+            .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "word", "count"))
 

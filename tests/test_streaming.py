@@ -141,3 +141,23 @@ def test_payment_state_stream_matches_batch(spark):
     unfair = {r.policyid for r in tx.unfair_payments(batch).collect()}
     assert {r.policyid: (r.total, r.invalid) for r in got.collect()} == tallies
     assert {r.policyid for r in got.collect() if r.payment_state == "unfair"} == unfair
+
+
+def test_event_time_windows_drop_lines_behind_the_watermark(spark):
+    # Made-up feed in three files. Spark drops a row once its window ends
+    # before the watermark of the previous micro-batch: the line sent at 09:01
+    # arrives in the third batch, when that watermark is 09:10, and is dropped.
+    first = feed_rows([(1, "t1", 0, 1, "a b"), (2, "t1", 600, 601, "a"),
+                       (3, "t1", 1200, 1201, "c")])
+    second = feed_rows([(4, "t2", 1210, 1211, "a c")])
+    third = feed_rows([(5, "t2", 60, 1215, "late"), (6, "t2", 1220, 1221, "c")])
+    folder = tempfile.mkdtemp(prefix="claimscope-feed-")
+    write_files(folder, [first, second, third])
+    stream = stream_text.event_time_word_windows(
+        stream_text.stream_lines(spark, "parquet", folder, max_files_per_trigger=1))
+    got = latest_per_key(run(spark, stream, tempfile.mkdtemp(prefix="claimscope-run-")),
+                         ["window_start", "window_end", "word"])
+    counts = {(r.window_start.hour, r.window_start.minute, r.word): r["count"]
+              for r in got.collect()}
+    assert counts == {(9, 0, "a"): 1, (9, 0, "b"): 1, (9, 10, "a"): 1, (9, 20, "c"): 3,
+                      (9, 20, "a"): 1}
