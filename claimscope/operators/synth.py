@@ -150,9 +150,10 @@ def load_spec(field_specs: DataFrame, spec_name: str) -> Spec:
 
 def validate_spec(field_specs: DataFrame, spec_name: str) -> None:
     """Raise ValueError listing the spec's problems, before any table is made."""
-    problems = spec_problems(field_specs.where(F.col("spec_name") == spec_name)).collect()
+    problems = (spec_problems(field_specs.where(F.col("spec_name") == spec_name))
+                .orderBy("table_name", "field_name", "problem").limit(20).collect())
     if problems:
-        listed = "; ".join(f"{p.table_name}.{p.field_name}: {p.problem}" for p in problems[:20])
+        listed = "; ".join(f"{p.table_name}.{p.field_name}: {p.problem}" for p in problems)
         raise ValueError(f"spec {spec_name!r} is invalid: {listed}")
 
 
