@@ -85,3 +85,25 @@ def test_sequencefile_round_trip_and_overwrite(spark):
         ("PLY-1;1;1;None;None", 1), ("PLY-2;1;2;3;unfair", 1)}
     sequencefile_sink(records.limit(1), folder, mode="overwrite")
     assert sequencefile_scan(spark, glob).count() == 1
+
+
+def test_header_and_blank_rules(spark):
+    from claimscope.sources.tables import clean_rows, drop_header_rows
+    cols = "paymentid string, policyid string, status string"
+    rows = [("paymentid", "policyid", "status"), ("", None, None), ("", "POL-1", ""),
+            (None, None, None), ("P1", "POL-1", "received"), ("P1", "POL-1", "received"),
+            ("paymentid", "x", "y")]
+    df = spark.createDataFrame(rows, cols)
+    # A row with an empty key but other values is not blank for drop_header_rows,
+    # but every job drops rows whose key is empty.
+    assert sorted(map(tuple, drop_header_rows(df).collect()), key=str) == sorted(
+        [("", "POL-1", ""), ("P1", "POL-1", "received"), ("P1", "POL-1", "received")], key=str)
+    kept = sorted(map(tuple, clean_rows(df).collect()), key=str)
+    assert kept == [("P1", "POL-1", "received"), ("P1", "POL-1", "received")]
+
+
+def test_socket_feed_is_configured_not_started(spark):
+    from claimscope.streaming.lines import stream_lines
+    lines = stream_lines(spark, "socket", host="feed.example", port=9999)
+    assert lines.isStreaming
+    assert lines.columns == ["event_id", "client", "sent_at", "received_at", "value"]
