@@ -40,9 +40,9 @@ def customer_keys(customers: DataFrame) -> DataFrame:
 def customer_policies(customers: DataFrame, policies: DataFrame) -> DataFrame:
     """Distinct (policyid, customerid) of policy rows whose customer exists.
 
-    The result is hash-partitioned by policyid, the key of every later join;
-    de-duplicating after that shuffle keeps the customer join free for
-    adaptive skew splitting.
+    The customer join salts customers holding many policies (``skew_join``);
+    the result is then hash-partitioned by policyid, the key of every later
+    join, and de-duplicated there without another shuffle.
     """
     return (skew_join(policies.select("policyid", "customerid"), customer_keys(customers),
                       "customerid", "left_semi")
@@ -53,8 +53,8 @@ def customer_policies(customers: DataFrame, policies: DataFrame) -> DataFrame:
 
 def policies_without_customer(customers: DataFrame, policies: DataFrame) -> DataFrame:
     """Distinct (policyid, customerid) of policy rows whose customer is unknown."""
-    return (policies.select("policyid", "customerid")
-            .join(customer_keys(customers), "customerid", "left_anti")
+    return (skew_join(policies.select("policyid", "customerid"), customer_keys(customers),
+                      "customerid", "left_anti")
             .distinct()
             .select("policyid", "customerid"))
 
