@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from claimscope.functions.parse import is_unparsable, parse_typed
 from claimscope.schemas import RAW_COLUMNS, TYPED_FIELDS
 from claimscope.session import run_together
-from claimscope.sources.tables import is_blank_key, is_header_row, read_raw_table
+from claimscope.sources.tables import read_raw_table
 
 HEADER, BLANK, QUARANTINED, KEPT = "header", "blank", "quarantined", "kept"
 ROW_CLASSES = (HEADER, BLANK, QUARANTINED, KEPT)

@@ -9,7 +9,6 @@ value)`` of the ``insurance`` spec's fields of one kind, seeded with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimscope.operators import synth
 from claimscope.plans.synthetic import synthetic_dataset_job as dataset_job
