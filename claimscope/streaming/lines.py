@@ -134,6 +134,33 @@ def read_batch_word_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     return latest_per_key(read_epochs(spark, sink_dir, schema), ["batch_start", "word"])
 
 
+def start_batch_preview(lines: DataFrame, sink_dir: str, checkpoint_dir: str, n: int = 10,
+                        show: bool = True, available_now: bool = False,
+                        processing_time: str = BATCH):
+    """Live preview: once a 2-second batch is complete (the arrival watermark
+    has passed it), print its ``n`` most frequent tokens and store them under
+    ``sink_dir`` (one folder per micro-batch, overwritten on replay).
+
+    Append mode hands each batch's counts over exactly once and complete, so
+    the top ``n`` is exact; the price is the ``ARRIVAL_SLACK`` delay.
+    """
+    from claimscope.streaming.runner import epoch_writer
+
+    write = epoch_writer(sink_dir)
+
+    def preview(batch: DataFrame, batch_id: int) -> None:
+        top = top_per_batch(batch, n)
+        write(top, batch_id)
+        if show:
+            top.orderBy("batch_start", "rank").show(truncate=False)
+
+    writer = (batch_word_counts(lines).writeStream.outputMode("append")
+              .foreachBatch(preview).option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def stream_preview(counts: DataFrame, n: int = 10, show: bool = False) -> DataFrame:
     """The ``n`` most frequent tokens per batch (see :func:`top_per_batch`);
     with ``show`` the preview is also printed, batch by batch."""

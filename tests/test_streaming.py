@@ -161,3 +161,27 @@ def test_event_time_windows_drop_lines_behind_the_watermark(spark):
               for r in got.collect()}
     assert counts == {(9, 0, "a"): 1, (9, 0, "b"): 1, (9, 10, "a"): 1, (9, 20, "c"): 3,
                       (9, 20, "a"): 1}
+
+
+def test_live_preview_prints_complete_batches_once(spark):
+    from claimscope.streaming.runner import read_epochs as read_sink
+    # Made-up feed: two batches arrive, then a line 30 s later closes them.
+    rows = feed_rows([(1, "t1", 0, 0.1, "b a b c d e f g h i j k"), (2, "t1", 0, 1.0, "b"),
+                      (3, "t1", 2, 2.5, "z z y")])
+    closing = feed_rows([(4, "t1", 30, 30.0, "q")])
+    folder = tempfile.mkdtemp(prefix="claimscope-feed-")
+    write_files(folder, [rows, closing])
+    root = tempfile.mkdtemp(prefix="claimscope-run-")
+    query = stream_text.start_batch_preview(
+        stream_text.stream_lines(spark, "parquet", folder, max_files_per_trigger=1),
+        f"{root}/out", f"{root}/checkpoint", n=3, show=False, available_now=True)
+    run_to_end(query)
+    from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
+                                   TimestampType)
+    schema = StructType([StructField("batch_start", TimestampType()),
+                         StructField("rank", IntegerType()), StructField("word", StringType()),
+                         StructField("count", LongType())])
+    got = read_sink(spark, f"{root}/out", schema)
+    rows_out = sorted((r.batch_start.second, r.rank, r.word, r["count"]) for r in got.collect())
+    assert rows_out == [(0, 1, "b", 3), (0, 2, "a", 1), (0, 3, "c", 1),
+                        (2, 1, "z", 2), (2, 2, "y", 1)]
