@@ -3,6 +3,8 @@ large inputs (broadcast joins disabled, so sort-merge joins are chosen)."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -23,7 +25,10 @@ def large_input_planning(spark):
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def shuffles(plan: str) -> int:
