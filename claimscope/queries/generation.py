@@ -36,56 +36,69 @@ def _fields(spark, data_dir, wanted, extra=()) -> DataFrame:
 
 
 def gen_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated dense keys of the spec's identity fields."""
     return _fields(spark, data_dir, lambda f: f.kind == "key" and f.seq == 1)
 
 
 def gen_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated child-to-parent keys with the parent row used."""
     return _fields(spark, data_dir, lambda f: f.kind == "foreign_key", ("parent",))
 
 
 def gen_sequence_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated prefix-hyphen-row-number labels."""
     return _fields(spark, data_dir, lambda f: f.kind == "label")
 
 
 def gen_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated integers in each number field's half-open range."""
     return _fields(spark, data_dir, lambda f: f.kind == "number")
 
 
 def gen_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated picks from each option list, repeats weighing more."""
     return _fields(spark, data_dir, lambda f: f.kind == "choice")
 
 
 def gen_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated three-part names, cut and uncut."""
     return _fields(spark, data_dir, lambda f: f.kind == "name", ("full",))
 
 
 def gen_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated emails from the row's name and the first five domains."""
     return _fields(spark, data_dir, lambda f: f.kind == "email")
 
 
 def gen_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated AAA-BBB-CCCC phone numbers."""
     return _fields(spark, data_dir, lambda f: f.kind == "phone")
 
 
 def gen_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generated valid dates within each date field's year range."""
     return _fields(spark, data_dir, lambda f: f.kind == "date")
 
 
 def gen_table(spark: SparkSession, data_dir: str, table: str = "policies") -> DataFrame:
+    """One generated table of the spec (policies by default), all fields as text."""
     _, spec, lookups = _inputs(spark, data_dir)
     return synth.gen_table(spark, spec, table, SEED, lookups, AS_OF_YEAR)
 
 
 def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every problem that would stop generation, for all specs."""
     return synth.spec_problems(read_table(spark, data_dir, "field_specs"))
 
 
 def generated_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of each generated foreign key; unresolved is always 0."""
     specs, spec, lookups = _inputs(spark, data_dir)
     tables = synth.gen_dataset(spark, specs, SPEC_NAME, SEED, lookups, AS_OF_YEAR)
     return synth.key_coverage(spec, tables)
 
 
 def synthetic_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the spec, generate and write every table, report row counts."""
     return dataset_job(spark, data_dir, fresh_dir(spark, "synthetic_dataset_job"),
                        SPEC_NAME, SEED, AS_OF_YEAR)
