@@ -79,3 +79,68 @@ def test_unfair_rule_matches_python(spark, payments):
     expected = {pid for pid in totals if invalid[pid] >= 1
                 and math.floor(totals[pid] / invalid[pid]) >= 2}
     assert {r.policyid for r in tx.unfair_payments(df).collect()} == expected
+
+
+def python_clusters(rows):
+    """Union-find over customer ids sharing a usable email or phone."""
+    import re
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for cid, email, phone in rows:
+        contacts = []
+        e = (email or "").strip(" ").lower()
+        if re.fullmatch(r".+@.+", e):
+            contacts.append("e:" + e)
+        p = (phone or "").strip(" ")
+        if re.fullmatch(r"[0-9]{3}-[0-9]{3}-[0-9]{4}", p) and p != "000-000-0000":
+            contacts.append("p:" + p)
+        for c in contacts:
+            find(cid)
+            if c in owner:
+                a, b = find(owner[c]), find(cid)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[c] = cid
+    groups = {}
+    for cid in parent:
+        groups.setdefault(find(cid), set()).add(cid)
+    return {cid: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for cid in g}
+
+
+# Made-up contact data drawn from small pools so that links are frequent.
+contact_rows = st.lists(st.tuples(
+    st.integers(1, 40).map(str),
+    st.sampled_from(["a@x.example", "B@x.example ", "b@x.example", "nope", None, "@x"]),
+    st.sampled_from(["111-222-3333", "000-000-0000", "111-222-3334", "12-3", None])),
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=4, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(contact_rows)
+def test_identity_clusters_match_union_find(spark, rows):
+    from claimscope.operators.identity import customer_identity_clusters
+    df = spark.createDataFrame(rows, "customerid string, emailid string, phonenos string")
+    got = {r.customerid: (r.cluster_id, r.cluster_size)
+           for r in customer_identity_clusters(df).collect()}
+    assert got == python_clusters(rows)
+
+
+@SETTINGS
+@given(st.integers(1, 6), st.integers(1, 50), st.integers(1, 500))
+def test_foreign_key_rounding_matches_python(spark, fanout, parents, children):
+    from claimscope.operators.synth import gen_foreign_key
+    df = spark.range(1, children + 1).withColumnRenamed("id", "seq")
+    got = [r[0] for r in df.orderBy("seq").select(
+        gen_foreign_key(F.col("seq"), fanout, parents)).collect()]
+    expected = [min(max(r if fanout == 1 else round(r / fanout), 1), parents)
+                for r in range(1, children + 1)]
+    assert got == expected
