@@ -144,10 +144,10 @@ def payoff_with_transactions(policies: DataFrame, summary: DataFrame,
 def flag_known_customers(customers: DataFrame, policies: DataFrame) -> DataFrame:
     """Distinct policy rows with ``known``: whether the customer exists.
 
-    The rows meet the distinct customer ids on customerid (a join adaptive
-    execution may split when one customer holds many policies), then move to
-    policyid partitioning -- which the per-policy joins downstream need
-    anyway -- and are de-duplicated there without another shuffle.
+    The rows meet the distinct customer ids on customerid (salted when one
+    customer holds many policies, see ``skew_join``), then move to policyid
+    partitioning -- which the per-policy joins downstream need anyway -- and
+    are de-duplicated there without another shuffle.
     """
     keys = customer_keys(customers).withColumn("known", F.lit(True))
     return (skew_join(policies, keys, "customerid", "left")
