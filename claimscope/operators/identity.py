@@ -6,8 +6,8 @@ min-label propagation over that graph -- each contact takes the smallest
 label of its customers, each customer the smallest label of its contacts --
 followed by a pointer jump (a customer adopts its label's label) each round.
 No pairs within a contact group are ever formed, so a contact shared by a huge
-number of customers costs one aggregate and one join, both of which Spark
-splits (partial aggregation; adaptive skew-join handling).
+number of customers costs one aggregate (combined map-side) and one join, in
+which hot contacts -- found once per run from a sample -- are salted.
 
 Each round's labels are checkpointed to the session's checkpoint folder, which
 cuts the lineage and lets a lost executor's work be re-read rather than
