@@ -5,14 +5,16 @@ token counts. Exact counts use Spark's partial + final hash aggregation, so a
 very frequent token is combined map-side before the shuffle. The approximate
 variants bound their error: HyperLogLog++ for the number of distinct tokens,
 and a mergeable Misra-Gries summary for heavy hitters, which ships at most
-``capacity`` counters per input partition instead of its whole vocabulary.
+``capacity`` counters per input partition instead of its whole vocabulary
+(computed with Arrow kernels inside ``mapInArrow``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,29 +63,40 @@ def approx_distinct_words(lines: DataFrame, column: str = "value",
 def _partition_summary(capacity: int):
     """Per-partition Misra-Gries summary over Arrow batches of lines.
 
-    Self-contained (no module-level helpers), so the function ships to the
-    Python workers by value and needs nothing installed there but pandas.
+    Splitting, counting and merging run in Arrow's vectorized kernels. The
+    function is self-contained (no module-level helpers), so it ships to the
+    Python workers by value and needs only pyarrow there.
     """
-    def compress(counts: pd.Series) -> pd.Series:
+    def compress(counts: pa.Table) -> pa.Table:
         # Merge step: subtract the (capacity+1)-th largest count, keep positives.
-        if len(counts) <= capacity:
+        if counts.num_rows <= capacity:
             return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        return counts[counts > cut] - cut
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+        top = pc.select_k_unstable(counts, k=capacity + 1,
+                                   sort_keys=[("count", "descending")])
+        cut = pc.min(pc.take(counts.column("count"), top))
+        kept = counts.filter(pc.greater(counts.column("count"), cut))
+        return kept.set_column(1, "count", pc.subtract(kept.column("count"), cut))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64())})
         total = 0
         for batch in batches:
-            words = batch["value"].dropna().str.split(" ", regex=False).explode()
+            lines = pc.drop_null(batch.column(0))
+            words = pc.list_flatten(pc.split_pattern(lines, " "))
             total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 8 * capacity:
+            found = pc.value_counts(words)
+            batch_counts = pa.table({"word": found.field("values"),
+                                     "count": found.field("counts").cast(pa.int64())})
+            merged = pa.concat_tables([counts, batch_counts]).group_by("word").aggregate(
+                [("count", "sum")])
+            counts = pa.table({"word": merged.column("word"),
+                               "count": merged.column("count_sum")})
+            if counts.num_rows > 8 * capacity:
                 counts = compress(counts)
         counts = compress(counts)
-        out = pd.DataFrame({"word": counts.index.astype(object), "count": counts.values})
-        marker = pd.DataFrame({"word": [None], "count": [total]})
-        yield pd.concat([out, marker], ignore_index=True)
+        marker = pa.table({"word": pa.array([None], pa.string()),
+                           "count": pa.array([total], pa.int64())})
+        yield from pa.concat_tables([counts, marker]).to_batches()
     return summarize
 
 
@@ -97,7 +110,7 @@ def approx_top_words(lines: DataFrame, column: str = "value", support: float = 0
     so reporting estimates >= ``N * support - N / (capacity + 1)`` returns
     every token above the support and nothing far below it.
     """
-    summaries = lines.select(F.col(column).alias("value")).mapInPandas(
+    summaries = lines.select(F.col(column).alias("value")).mapInArrow(
         _partition_summary(capacity), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count_estimate"))
     n = merged.where(F.col("word").isNull()).select(F.sum("count_estimate")).scalar()
