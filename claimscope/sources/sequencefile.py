@@ -40,4 +40,5 @@ def sequencefile_scan(spark: SparkSession, path_glob: str) -> DataFrame:
     """Read key/value SequenceFile parts matching ``path_glob``."""
     pairs = spark.sparkContext.sequenceFile(path_glob, "org.apache.hadoop.io.Text",
                                             "org.apache.hadoop.io.IntWritable")
-    return spark.createDataFrame(pairs, "key string, value int")
+    # Text and IntWritable already fix the types, so rows skip per-row checks.
+    return spark.createDataFrame(pairs, "key string, value int", verifySchema=False)
