@@ -21,7 +21,10 @@ def skewed(spark, n=60000):
         F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"),
         (F.col("id") * 10).alias("w"))
     other = other.unionByName(spark.createDataFrame([("HOT", 1), ("HOT", 2)], "k string, w long"))
-    return big.unionByName(copies).repartition(8), other
+    # Odd rows: null keys on both sides, which must never match.
+    nulls = spark.createDataFrame([(None, 1, "n"), (None, 2, "n")], "k string, v long, tag string")
+    other = other.unionByName(spark.createDataFrame([(None, 7)], "k string, w long"))
+    return big.unionByName(copies).unionByName(nulls).repartition(8), other
 
 
 def rows(df):
