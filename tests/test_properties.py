@@ -144,3 +144,26 @@ def test_foreign_key_rounding_matches_python(spark, fanout, parents, children):
     expected = [min(max(r if fanout == 1 else round(r / fanout), 1), parents)
                 for r in range(1, children + 1)]
     assert got == expected
+
+
+field = st.sampled_from(["paymentid", "policyid", "", None, "P1", " P1", "received"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(field, field, field), min_size=1, max_size=80))
+def test_header_and_blank_rules_match_python(spark, rows):
+    from claimscope.sources.tables import clean_rows, drop_header_rows
+    cols = ("paymentid", "policyid", "status")
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+
+    def header(r):
+        return r[0] == cols[0]
+
+    def empty(v):
+        return v is None or v == ""
+
+    expected_clean = [r for r in rows if not header(r) and not empty(r[0])]
+    expected_drop = [r for r in rows if not header(r) and not all(empty(v) for v in r)]
+    assert sorted(map(tuple, clean_rows(df).collect()), key=str) == sorted(expected_clean, key=str)
+    assert sorted(map(tuple, drop_header_rows(df).collect()), key=str) == sorted(
+        expected_drop, key=str)
