@@ -56,3 +56,19 @@ def test_summary_then_risk_job(spark):
     report_again = claim_risk_report_job(spark, inputs["policies"], again.handoff_glob, out,
                                          as_of_year=2019)
     assert report_again.count() == 3
+
+
+def test_word_statistics_job(spark):
+    from claimscope.plans.word_stats import read_counts, word_statistics_job
+    folder = tempfile.mkdtemp(prefix="claimscope-corpus-")
+    for name, lines in {"one.txt": ["a  b ", "", "A a,"], "two.txt": ["a\tb b"]}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+    out = os.path.join(tempfile.mkdtemp(prefix="claimscope-out-"), "words")
+    stats = word_statistics_job(spark, folder, out)
+    expected = {"": 3, "a": 1, "b": 2, "A": 1, "a,": 1, "a\tb": 1}
+    assert stats.distinct_words == len(expected)
+    assert {r.word: r["count"] for r in read_counts(spark, stats).collect()} == expected
+    lines = sorted(line.rstrip("\n") for f in glob.glob(os.path.join(out, "counts", "part-*"))
+                   for line in open(f, encoding="utf-8"))
+    assert lines == sorted(f"{w} {n}" for w, n in expected.items())
