@@ -72,3 +72,21 @@ def test_word_statistics_job(spark):
     lines = sorted(line.rstrip("\n") for f in glob.glob(os.path.join(out, "counts", "part-*"))
                    for line in open(f, encoding="utf-8"))
     assert lines == sorted(f"{w} {n}" for w, n in expected.items())
+
+
+def test_synthetic_dataset_job_writes_csv(spark):
+    from claimscope.plans.synthetic import synthetic_dataset_job
+    from claimscope.sources.csv import csv_scan_text
+    from tests.helpers import scale_dir
+    out = os.path.join(tempfile.mkdtemp(prefix="claimscope-gen-"), "tables")
+    summary = {r.table_name: (r.row_count, list(r.column_names)) for r in synthetic_dataset_job(
+        spark, scale_dir("sf0.001"), out, "insurance", seed=3, as_of_year=2026, fmt="csv",
+        scale=0.5).collect()}
+    assert summary["payments"][0] == 1500 and summary["complaints"][0] == 150
+    columns = summary["policies"][1]
+    header = {open(f, encoding="utf-8").readline().rstrip("\n")
+              for f in glob.glob(os.path.join(out, "policies", "part-*"))}
+    assert header == {",".join(columns)}
+    policies = csv_scan_text(spark, os.path.join(out, "policies"), columns)
+    assert policies.count() == summary["policies"][0]
+    assert policies.select("policyid").distinct().count() == summary["policies"][0]
