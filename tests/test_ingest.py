@@ -36,3 +36,19 @@ def test_ingest_classes_types_and_quarantine(spark):
     assert quarantine["P2"].failing_column == "tenure"
     assert quarantine["P3"].failing_column == "avgclaimamount"
     assert quarantine["P3"].raw_fields["date"] == "2020-02-30"
+
+
+def test_ingest_rerun_replaces_outputs(spark):
+    folder = tempfile.mkdtemp(prefix="claimscope-ingest-")
+    cols = RAW_COLUMNS["payments"]
+    rows = [cols, ["M1", "P1", "t", "received", "2020-01-01", "f"],
+            ["M2", "P1", "t", "received", "2020-13-01", "f"]]
+    table = pa.Table.from_pylist([dict(zip(cols, r)) for r in rows],
+                                 schema=pa.schema([(c, pa.string()) for c in cols]))
+    pq.write_table(table, os.path.join(folder, "payments.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="claimscope-out-"), "ingest")
+    first = [tuple(r) for r in raw_table_ingest(spark, folder, out, tables=("payments",)).collect()]
+    second = [tuple(r) for r in raw_table_ingest(spark, folder, out, tables=("payments",)).collect()]
+    assert first == second == [("payments", 3, 1, 0, 1, 1)]
+    assert read_typed(spark, out, "payments").count() == 1
+    assert read_quarantine(spark, out, ("payments",)).count() == 1
