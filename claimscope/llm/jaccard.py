@@ -7,10 +7,11 @@ reaches a threshold. The join never compares all pairs:
 * Each document is put into tiles named by a size band and a shingle. It uses
   its rarest shingles, just as many as guarantee that two linked documents
   meet in a tile; those that occur in no other document need no tile at all.
-* In a tile each member is first compared with the tile's smallest id. Only
-  tiles that still hold several groups afterwards have their remaining pairs
-  between groups compared, so a large group of near copies costs one
-  comparison a member, and no link is missed.
+* In a tile each member is first compared with one of them, the text with the
+  fewest shingles of its own: among copies with small changes, that is the one
+  they were made from. Only tiles that still hold several groups afterwards
+  have their remaining pairs between groups compared, so a large group of near
+  copies costs one comparison a member, and no link is missed.
 * A pair is compared by bitmaps of hashed shingles first. Bits set in only one
   bitmap bound the overlap from above; pairs that could still reach the
   threshold have their sorted shingle arrays intersected.
@@ -62,7 +63,8 @@ def _bitmap(hashes: np.ndarray) -> bytes:
 
 def signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per text: id, n (set size), set (128-bit hash of the set), keys
-    (shingles naming its tiles); with keys also its bitmap and sorted shingles."""
+    (shingles naming its tiles) and at (their places in the order of rarity);
+    own (shingles found nowhere else); with keys also bitmap and shingles."""
     spark = texts.sparkSession
     levels = spark.sparkContext.broadcast(
         sharing_levels(texts.select("text"), lambda batch: shingle_sets(batch, size)))
@@ -80,20 +82,21 @@ def signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
                           + int(scrambled(own ^ np.uint64(0x5851F42D4C957F2D)).sum())
                           .to_bytes(8, "little")) if n else None
                 needed = -(-percent * n // 100)
-                first = np.lexsort((own, rank))[:n - needed + 1] if n else []
-                keys = own[first][rank[first] > 0] if n else own
-                rows.append((n, digest, keys.view(np.int64), _bitmap(own) if len(keys) else None,
+                first = np.lexsort((own, rank))[:n - needed + 1]
+                places = np.flatnonzero(rank[first] > 0)
+                keys = own[first][places]
+                rows.append((n, digest, keys.view(np.int64), places, int((rank == 0).sum()), _bitmap(own) if len(keys) else None,
                              own.view(np.int64) if len(keys) else None))
                 start = end
-            types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(),
-                     pa.list_(pa.int64()))
+            types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()),
+                     pa.int64(), pa.binary(), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
-                ["id", "n", "set", "keys", "bitmap", "shingles"])
+                ["id", "n", "set", "keys", "at", "own", "bitmap", "shingles"])
 
     return stored(texts.mapInArrow(
-        describe, "id long, n long, set binary, keys array<long>, bitmap binary, "
-                  "shingles array<long>"), "jaccard-signatures")
+        describe, "id long, n long, set binary, keys array<long>, at array<long>, own long, "
+                  "bitmap binary, shingles array<long>"), "jaccard-signatures")
 
 
 def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -152,30 +155,34 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     band = "cast(floor(log2({}) / 2) as int)"
     reach = f"cast(floor({100} * n / {percent}) as long)"
     members = (sets.where("id is not null and size(keys) > 0")
-               .select("id", "n", "set", F.explode("keys").alias("key"))
-               .groupBy("key", "set", "n").agg(F.min("id").alias("id"))
-               .select("id", "n", "key", F.explode(F.array_distinct(F.array(
+               .select("id", "n", "set", "own", F.explode(F.arrays_zip("keys", "at")).alias("k"))
+               .groupBy(F.col("k.keys").alias("key"), F.col("k.at").alias("at"), "set", "n", "own")
+               .agg(F.min("id").alias("id"))
+               .select("id", "n", "at", "own", "key", F.explode(F.array_distinct(F.array(
                    F.expr(band.format("n")), F.expr(band.format(reach))))).alias("band")))
-    members = stored(members.select(F.xxhash64("key", "band").alias("tile"), "id", "n"),
+    members = stored(members.select(F.xxhash64("key", "band").alias("tile"), "id", "n", "at", "own"),
                      "jaccard-members")
     tiles = stored(members.groupBy("tile").agg(
-        F.min(F.struct("id", "n")).alias("least"), F.count("*").alias("members"))
-        .where("members > 1").select("tile", F.col("least.id").alias("a"),
-                                     F.col("least.n").alias("n_a"), "members"), "jaccard-tiles")
-    close = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    pairs = (members.select("tile", F.col("id").alias("b"), F.col("n").alias("n_b"))
-             .join(tiles, "tile").where(f"a <> b and {close}").select("a", "b").distinct())
+        F.min(F.struct(F.expr("own / n"), "id", "n", "at")).alias("first"), F.count("*").alias("members"))
+        .where("members > 1").select("tile", F.col("first.id").alias("id_a"), F.col("first.n").alias("n_a"),
+                                     F.col("first.at").alias("at_a"), "members"), "jaccard-tiles")
+    # A pair meets first at the rarest shingle it shares; all others it shares come later in both.
+    close = (f"{100 + percent} * least(n_a - at_a, n_b - at_b) >= {percent} * (n_a + n_b) "
+             f"and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+    pairs = (members.select("tile", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "at")))
+             .join(tiles, "tile").where(f"id_a <> id_b and {close}")
+             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
     links = linked_pairs(pairs, sets, percent)
     groups = components(links)
 
     rest = (members.join(tiles.where("members > 2").select("tile"), "tile")
             .join(groups, "id", "left")
-            .select("tile", "id", "n", F.coalesce("component", "id").alias("component")))
+            .select("tile", "id", "n", "at", F.coalesce("component", "id").alias("component")))
     mixed = (rest.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low <> high").select("tile"))
     rest = stored(rest.join(mixed, "tile"), "jaccard-rest")
     left, right = (rest.select("tile", *(F.col(c).alias(f"{new}_{side}") for c, new in
-                                         (("id", "id"), ("n", "n"), ("component", "of"))))
+                                         (("id", "id"), ("n", "n"), ("at", "at"), ("component", "of"))))
                    for side in ("a", "b"))
     across = (left.join(right, "tile").where(f"of_a < of_b and {close}")
               .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())

@@ -6,7 +6,9 @@ byte per cell of a table whose size never depends on the corpus:
 0 when no fingerprint of the cell occurs in two documents, else
 ``1 + floor(log2(n - 1))`` for the largest number ``n`` of documents among them.
 A cell may overstate a fingerprint that shares it, never understate it, so
-skipping fingerprints at level 0 loses nothing.
+skipping fingerprints at level 0 loses nothing. Where only the yes or no
+matters, cells hold eight more bits of their shared fingerprint instead, which
+tells nearly all strangers apart.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from claimscope.llm.words import slices
 
 CELL_BITS = 25
+ANY = 255
 
 
 def cells_of(fingerprints: np.ndarray) -> np.ndarray:
@@ -27,9 +30,19 @@ def cells_of(fingerprints: np.ndarray) -> np.ndarray:
     return (fingerprints >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def is_shared(tags: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    """Which fingerprints occur in two documents, by a table with ``tagged``."""
+    held = tags[cells_of(fingerprints)]
+    return (held == ANY) | (held == _tags((fingerprints >> np.uint64(56 - CELL_BITS))))
+
+
+def _tags(bits: np.ndarray) -> np.ndarray:
+    return (1 + (bits & bits.dtype.type(0xFF)) % bits.dtype.type(ANY - 1)).astype(np.uint8)
+
+
 def sharing_levels(texts: DataFrame,
-                   fingerprints: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
-                   ) -> np.ndarray:
+                   fingerprints: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+                   tagged: bool = False) -> np.ndarray:
     """The table for ``texts`` (column ``text``, bytes).
 
     ``fingerprints`` maps a list of texts to all their fingerprints and the
@@ -37,7 +50,9 @@ def sharing_levels(texts: DataFrame,
     sorted array of 32-bit remainders for each range of fingerprints, with a
     document count where it is above one, so a fingerprint of a third of all
     documents costs one entry a slice. Each range is counted by one task and
-    returns its part of the table; the driver receives 32 MB in all."""
+    returns its part of the table; the driver receives 32 MB in all. With
+    ``tagged``, cells are for :func:`is_shared`: 0, the tag of their one shared
+    fingerprint, or 255 if they have several."""
     spark = texts.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     range_bits = min(14, max(1, (partitions - 1).bit_length()))
@@ -77,7 +92,12 @@ def sharing_levels(texts: DataFrame,
         shared = total > 1
         out = np.zeros(cells, np.uint8)
         cell = values[starts][shared] >> np.uint32(32 - CELL_BITS + range_bits)
-        np.maximum.at(out, cell, 1 + np.floor(np.log2(total[shared] - 1)).astype(np.uint8))
+        if tagged:
+            tags = _tags(values[starts][shared] >> np.uint32(range_bits - 1))
+            np.maximum.at(out, cell, tags)
+            out[cell[out[cell] != tags]] = ANY
+        else:
+            np.maximum.at(out, cell, 1 + np.floor(np.log2(total[shared] - 1)).astype(np.uint8))
         return pa.table({"part": table.column("part").slice(0, 1), "levels": [out.tobytes()]})
 
     sent = texts.mapInArrow(ranges, "part int, once binary, more binary, times binary")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.repeats import cells_of, sharing_levels
+from claimscope.llm.repeats import is_shared, sharing_levels
 from claimscope.llm.words import (WordHashes, hashed_words, id_and_bytes, scrambled, slices,
                                   window_hashes)
 
@@ -49,6 +49,15 @@ def _anchors(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     return words, starts, ends, at[use], owner[use], hashes[use]
 
 
+def _least_run(words: np.ndarray, window: int, size: int = 5) -> np.ndarray:
+    """The least hash of the runs of ``size`` words in each window. Equal
+    windows agree on it, and so do most neighbours, which keeps the windows of
+    a passage together."""
+    runs = window_hashes(words, size)
+    n = len(words) - window + 1
+    return scrambled(np.minimum.reduce([runs[i:i + n] for i in range(window - size + 1)]))
+
+
 def _lists(values: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Distinct ``groups`` (sorted) and the list of ``values`` of each."""
     first = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]])) \
@@ -67,14 +76,14 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         *_, owner, hashes = _anchors(texts, window)
         return hashes, owner
 
-    shared = spark.sparkContext.broadcast(sharing_levels(docs.select("text"), fingerprints) > 0)
+    shared = spark.sparkContext.broadcast(sharing_levels(docs.select("text"), fingerprints, tagged=True))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(slices(batches)):
             ids = batch.column("id").to_numpy()
             words, starts, ends, at, owner, hashes = _anchors(batch.column("text").to_pylist(), window)
-            hit = shared.value[cells_of(hashes)]
+            hit = is_shared(shared.value, hashes)
             at, owner = at[hit], owner[hit]
             low = np.maximum(at - PERIOD + 1, starts[owner])
             high = np.minimum(at, ends[owner] - window)
@@ -86,18 +95,19 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             text = np.searchsorted(ends, chosen, "right")
             hashes, doc = window_hashes(words, window)[chosen], ids[text]
             position = (chosen - starts[text]).astype(np.int32)
+            part = (_least_run(words, window)[chosen] % np.uint64(parts)).astype(np.int64)
             order = np.lexsort((doc, hashes))
-            hashes, doc, position = hashes[order], doc[order], position[order]
+            hashes, doc, position, part = (x[order] for x in (hashes, doc, position, part))
             begins = np.concatenate([[True], hashes[1:] != hashes[:-1]])
             least = doc[np.flatnonzero(begins)][np.cumsum(begins) - 1]
             open_ = doc == least
-            part = (scrambled(hashes[open_]) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            columns = [x[open_][order] for x in (hashes.view(np.int64), doc, position)]
-            keys, lists = _lists(columns[0], part[order])
+            asked = [x[open_] for x in (hashes.view(np.int64), doc, position)]
+            part = part[open_]
+            order = np.lexsort((asked[2], asked[1], part))
+            keys = np.unique(part).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.astype(np.int32)), lists, _lists(columns[1], part[order])[1],
-                 _lists(columns[2], part[order])[1]], ["part", "hashes", "ids", "starts"])
+                [pa.array(keys), *(_lists(x[order], part[order])[1] for x in asked)],
+                ["part", "hashes", "ids", "starts"])
             if not open_.all():
                 settled = ~open_
                 yield pa.RecordBatch.from_arrays(
