@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import exact_dedup, jaccard, mixing, packing, substrings, top_k, toxicity
+from claimscope.llm import (exact_dedup, jaccard, line_quality, mixing, packing, substrings, top_k,
+                            toxicity)
 from claimscope.llm.words import id_and_bytes
 
 
@@ -80,3 +81,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
                                _labelled(spark, folder, "toxic", held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good the lines of each document are; a third is held out from training."""
+    held_out = _held_out(3, 1)
+    scores = line_quality.quality(_table(spark, folder, "documents"),
+                                  _labelled(spark, folder, "quality", held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.llm.fitting import logistic, probability
 from claimscope.llm.stores import stored
 from claimscope.llm.words import id_and_bytes, scrambled, slices
 
@@ -129,19 +130,6 @@ def features(values: np.ndarray) -> list[float]:
     return [values.mean(), *(strongest[:n].sum() / n for n in TOP)]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30, ridge: float = 1e-2) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method; the last one
-    is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
-    for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (y - p) - ridge * weights
-        bend = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
-        weights += np.linalg.solve(bend, slope)
-    return weights
-
-
 def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.ndarray, np.ndarray]:
     """Spelling model, feature scale and weights from ``texts`` (id, text,
     label), of which at most ``rows``, taken in the order of a hash of the id,
@@ -182,7 +170,7 @@ def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.nda
     x = np.array([r["x"] for r in rest]).reshape(len(rest), 1 + len(TOP))
     y = np.array([r["label"] for r in rest], float)
     scale = np.maximum(np.abs(x).max(0, initial=0), 1e-9)
-    return model, scale, _logistic(x / scale, y)
+    return model, scale, logistic(x / scale, y)
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
@@ -203,7 +191,7 @@ def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
             x = np.array([features(v) for v in known.of(batch.column("text").to_pylist())])
             logit = (x / scale) @ weights[:-1] + weights[-1]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))],
+                [batch.column("id"), pa.array(probability(logit))],
                 ["id", "score"])
 
     return texts.mapInArrow(score, "id long, score double").withColumnRenamed("id", id_col)
