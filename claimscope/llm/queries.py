@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import (exact_dedup, jaccard, line_quality, mixing, packing, substrings, top_k,
-                            toxicity)
+from claimscope.llm import (exact_dedup, hidden_markov, jaccard, line_quality, mixing, packing,
+                            substrings, top_k, toxicity)
 from claimscope.llm.words import id_and_bytes
 
 
@@ -90,3 +90,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                                   _labelled(spark, folder, "quality", held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document under a hidden Markov model; a fifth is
+    held out from training."""
+    held_out = _held_out(5, 1)
+    scores = hidden_markov.text_scores(_table(spark, folder, "documents"), learn=~held_out)
+    return scores.withColumn("held_out", held_out)
