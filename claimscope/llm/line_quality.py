@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from claimscope.llm.fitting import logistic, probability
+from claimscope.llm.shipping import ship_package
 from claimscope.llm.stores import stored
-from claimscope.llm.words import id_and_bytes, scrambled, slices
+from claimscope.llm.words import scrambled, slices
 
 TRAINING_ROWS = 4_000
 KINDS = 7
@@ -136,28 +138,30 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 150, ridge: float
     return values, links, logistic(mean_goodness(texts, values, links)[:, None], labels)
 
 
-def quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def quality(docs: DataFrame, labelled: DataFrame, text_col: str = "text", score_col: str = "score",
             rows: int = TRAINING_ROWS) -> DataFrame:
-    """(id_col, score) for every row of ``docs``; score is the probability,
-    from 0 to 1, that the text is good.
+    """``docs`` with a column ``score_col``, in place of one of that name: the
+    probability, from 0 to 1, that the text is good.
 
     ``labelled`` has id, text (bytes) and label (1 good, 0 bad; others are left
     out). At most ``rows`` of it, taken in the order of a hash of the id, train
     the field. Whole texts are scored; a null text counts as one empty line.
     Without labelled rows every score is 0.5."""
     spark = docs.sparkSession
-    texts = id_and_bytes(docs, id_col, text_col)
+    ship_package(spark)
     sample = stored(labelled.where("label in (0, 1)").orderBy(F.xxhash64("id", F.lit(9)))
                     .limit(rows).select("text", "label"), "quality-sample").toArrow()
     model = fit(sample.column("text").to_pylist(), sample.column("label").to_numpy()) \
         if len(sample) else (np.zeros(line_features([b""])[0].shape[1]), np.zeros((2, 2)), np.zeros(2))
     shared = spark.sparkContext.broadcast(model)
+    docs = docs.drop(score_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, links, (slope, base) = shared.value
-        for batch in slices(batches):
-            mean = mean_goodness(batch.column("text").to_pylist(), values, links)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(probability(slope * mean + base))], ["id", "score"])
+        for batch in slices(batches, text_col):
+            texts = [text or b"" for text in batch.column(text_col).cast(pa.binary()).to_pylist()]
+            found = probability(slope * mean_goodness(texts, values, links) + base)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)],
+                                             [*batch.schema.names, score_col])
 
-    return texts.mapInArrow(score, "id long, score double").withColumnRenamed("id", id_col)
+    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))

@@ -86,7 +86,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good the lines of each document are; a third is held out from training."""
     held_out = _held_out(3, 1)
-    scores = line_quality.quality(_table(spark, folder, "documents"),
+    scores = line_quality.quality(_table(spark, folder, "documents").select("doc_id", "text"),
                                   _labelled(spark, folder, "quality", held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

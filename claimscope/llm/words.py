@@ -36,7 +36,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         piece = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = np.flatnonzero(np.diff(piece)) + 1
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
