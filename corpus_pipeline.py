@@ -14,14 +14,18 @@ from claimscope.llm.stores import stored
 from claimscope.llm.words import id_and_bytes
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` whose id is not among ``ids``, joined the same way at every size."""
+    return docs.join(ids.select("doc_id").hint("merge"), "doc_id", "left_anti")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than bad, judged line by line. The
     labels of documents still present train the classifier."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     labelled = id_and_bytes(docs, "doc_id", "text").join(
         labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")), "id")
-    bad = line_quality.quality(docs, labelled).where("score < 0.5").select("doc_id")
-    return docs.join(stored(bad, "rejected-documents"), "doc_id", "left_anti")
+    return line_quality.quality(docs, labelled, score_col="goodness").where("goodness >= 0.5").select(docs.columns)
 
 
 def keep_first_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +33,17 @@ def keep_first_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     gone = stored(exact_dedup.equal_texts(docs).where("not kept").select("doc_id", "keep_id"),
                   "copied-documents")
     again = gone.where("doc_id = keep_id").select("doc_id").distinct()
-    docs = docs.join(gone.where("doc_id <> keep_id").select("doc_id"), "doc_id", "left_anti")
+    docs = without(docs, gone.where("doc_id <> keep_id"))
     if again.isEmpty():
         return docs
-    return docs.join(again, "doc_id", "left_anti").unionByName(
+    return without(docs, again).unionByName(
         docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def keep_first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group linked by similar shingles."""
     gone = jaccard.similar_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(gone, "similar-documents"), "doc_id", "left_anti")
+    return without(docs, stored(gone, "similar-documents"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     with sources otherwise as equal as possible."""
     copies = mixing.mixture(docs, max_repeats=2.0).where("copies <> 1")
     copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    dealt = docs.join(stored(copies, "mixed-documents"), "doc_id", "left")
+    dealt = docs.join(stored(copies, "mixed-documents").hint("merge"), "doc_id", "left")
     times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
     return (dealt.where("copies is null or copies > 0").withColumn("pass", F.explode(times))
             .select(docs.columns))
