@@ -19,11 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.operators import skew
-from claimscope.operators.skew import hot_keys, salted_join
+from claimscope.operators.skew import hot_keys, salted_join, skew_join
 from claimscope.session import work_root
 
-MAX_ROUNDS = 200
 PHONE_PATTERN = r"^[0-9]{3}-[0-9]{3}-[0-9]{4}$"
 EMAIL_PATTERN = r"^.+@.+$"
 
@@ -57,28 +55,25 @@ def _round(edges: DataFrame, labels: DataFrame, hot_contacts: DataFrame | None)
                      .groupBy("contact").agg(F.min("label").alias("label")))
     pulled = (salted_join(edges, contact_label, "contact", "inner", hot_contacts)
               .groupBy("customerid").agg(F.min("label").alias("label")))
-    jumped = (pulled.alias("a")
-              .join(pulled.alias("b"), F.col("a.label") == F.col("b.customerid"), "left")
-              .select(F.col("a.customerid").alias("customerid"),
-                      F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                      .alias("label")))
+    above = labels.select(F.col("customerid").alias("label"), F.col("label").alias("above"))
+    jumped = (skew_join(pulled, above, "label", "left")
+              .select("customerid", F.least("label", F.coalesce("above", "label")).alias("label")))
     previous = labels.select("customerid", F.col("label").alias("_before"))
     return (jumped.join(previous, "customerid")
             .select("customerid", "label", (F.col("label") < F.col("_before")).alias("moved")))
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(customerid, label): label is the smallest customer id of its component."""
     spark = edges.sparkSession
     work_root(spark)
     edges = edges.checkpoint()
     labels = edges.select("customerid").distinct().withColumn("label", F.col("customerid"))
-    hot_contacts = hot_keys(edges, "contact", min_rows=skew.MIN_ROWS)
-    for _ in range(max_rounds):
+    hot_contacts = hot_keys(edges, "contact")
+    while True:
         labels = _round(edges, labels, hot_contacts).checkpoint()
         if labels.where(F.col("moved")).limit(1).count() == 0:
             return labels.select("customerid", "label")
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
@@ -86,5 +81,5 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     order) and cluster_size, for clusters of two or more customer ids."""
     labels = connected_labels(contact_edges(customers))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
+    return (skew_join(labels, sizes.where(F.col("cluster_size") >= 2), "label")
             .select("customerid", F.col("label").alias("cluster_id"), "cluster_size"))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.payments import is_invalid_payment
-from claimscope.operators.skew import skew_join
 
 
 def _empty(c: Column) -> Column:
@@ -19,14 +18,17 @@ def _empty(c: Column) -> Column:
 def link_check(rows: DataFrame, ref: str, keys: DataFrame, key: str,
                     table_name: str) -> DataFrame:
     """One row: table_name, rows, missing_ref (null or empty reference) and
-    orphans (non-empty reference matching no key)."""
+    orphans (non-empty reference matching no key). Rows are counted per
+    reference before the join, so a reference of many rows is one row in it."""
     known = keys.select(F.col(key).alias("_ref")).distinct().withColumn("_known", F.lit(True))
-    joined = skew_join(rows.select(F.col(ref).alias("_ref")), known, "_ref", "left")
+    counts = rows.groupBy(F.col(ref).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = counts.join(known, "_ref", "left")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
     return joined.agg(
         F.lit(table_name).alias("table_name"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(_empty(F.col("_ref"))).alias("missing_ref"),
-        F.count_if(~_empty(F.col("_ref")) & F.col("_known").isNull()).alias("orphans"))
+        total(F.lit(True)).alias("rows"),
+        total(_empty(F.col("_ref"))).alias("missing_ref"),
+        total(~_empty(F.col("_ref")) & F.col("_known").isNull()).alias("orphans"))
 
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:

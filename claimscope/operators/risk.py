@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_int, parse_long, start_year
-from claimscope.functions.payoff import (DEFAULT_RATE, FOLD_LIMIT, payoff_amounts,
+from claimscope.functions.payoff import (DEFAULT_RATE, folded_years, payoff_amounts,
                                          payoff_current_and_matured)
 from claimscope.operators.skew import skew_join
 from claimscope.operators.transactions import (DEFAULT_THRESHOLD, UNFAIR, customer_keys,
@@ -72,22 +72,23 @@ def payoff_schedule(terms: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
     year = start_year + k, payoff = a(k), for k = 1..tenure.
 
     Each term row becomes a list of year ranges: one per folded year, then,
-    for a tenure beyond ``FOLD_LIMIT``, ranges of at most ``SCHEDULE_CHUNK``
+    for a tenure beyond ``folded_years``, ranges of at most ``SCHEDULE_CHUNK``
     years that repeat the last folded value. Exploding the ranges gives the
     rows in one pass, and no single array grows with the tenure.
     """
     tenure = F.col("tenure").cast("bigint")
+    folded = folded_years(rate)
     amounts = payoff_amounts(F.col("amount"), F.col("tenure"), rate)
     head = F.transform(amounts, lambda v, i: F.struct(
         (i + 1).cast("bigint").alias("first"), (i + 1).cast("bigint").alias("last"),
         v.alias("payoff")))
-    tail_years = tenure - F.lit(FOLD_LIMIT)
+    tail_years = tenure - F.lit(folded)
     chunks = F.floor((tail_years - 1) / F.lit(SCHEDULE_CHUNK)).cast("bigint") + 1
     tail = F.when(tail_years > 0, F.transform(
         F.sequence(F.lit(0).cast("bigint"), chunks - 1),
         lambda c: F.struct(
-            (F.lit(FOLD_LIMIT + 1) + c * SCHEDULE_CHUNK).alias("first"),
-            F.least(F.lit(FOLD_LIMIT) + (c + 1) * SCHEDULE_CHUNK, tenure).alias("last"),
+            (F.lit(folded + 1) + c * SCHEDULE_CHUNK).alias("first"),
+            F.least(F.lit(folded) + (c + 1) * SCHEDULE_CHUNK, tenure).alias("last"),
             F.element_at(amounts, -1).alias("payoff")))).otherwise(F.array().cast(_SEGMENTS))
     segments = (terms.select("policyid", *TERM_COLUMNS)
                 .where(_terms_complete() & (F.col("tenure") > 0))

@@ -7,30 +7,27 @@ spreads hot keys explicitly:
 
 1. Hot keys of the large side are estimated from a seeded sample: keys with at
    least ``min_share`` of the sampled rows. There are at most
-   ``1 / min_share`` of them, so the list is small by construction; it is
-   checkpointed so both sides of the join use the very same list.
+   ``1 / min_share`` of them, so the list is small by construction.
 2. A large-side row with a hot key gets a salt in ``[0, splits)`` from a hash
-   of the row and its input partition; other rows get salt 0.
-3. The other side's rows with hot keys are repeated once per salt. Their
-   number is counted first; if the repetition would exceed
-   ``max_repeated_rows``, the plain join is used instead.
+   of the row and its input partition; other rows get salt 0. A key has one
+   split for every ``SPLIT_ROWS`` rows it is estimated to have, and two at least.
+3. The other side's rows with hot keys are repeated once per salt.
 
 Each large-side row meets every matching row of the other side exactly once,
 so inner, left outer, left semi and left anti joins keep their meaning.
-Inputs estimated (from the sample) below ``min_rows`` rows skip all of this.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 MIN_SHARE = 0.001
-MAX_SPLITS = 64
+SPLIT_ROWS = 1_000_000
 SAMPLE_FRACTION = 0.01
-MIN_ROWS = 5_000_000
-MAX_REPEATED_ROWS = 20_000_000
 SALT = "_salt"
 SPLITS = "_splits"
 
@@ -41,54 +38,42 @@ def _sample_keys(df: DataFrame, key: str, sample_fraction: float, seed: int) ->
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = MIN_SHARE,
-             sample_fraction: float = SAMPLE_FRACTION, seed: int = 29,
-             max_splits: int = MAX_SPLITS, min_rows: int = 0) -> DataFrame | None:
+             sample_fraction: float = SAMPLE_FRACTION, seed: int = 29) -> DataFrame | None:
     """(key, _splits) for keys holding at least ``min_share`` of a seeded
     sample of ``df`` -- at most ``1 / min_share`` of them -- as a small local
-    DataFrame; None when ``df`` is estimated below ``min_rows`` rows or has no
-    hot key."""
+    DataFrame; None when there is no hot key."""
     spark = df.sparkSession
     sampled = _sample_keys(df, key, sample_fraction, seed).count()
-    if sampled == 0 or sampled / sample_fraction < min_rows:
+    if sampled == 0:
         return None
-    floor_count = max(1, int(min_share * sampled))
+    floor_count = max(2, int(min_share * sampled))
     counts = (_sample_keys(df, key, sample_fraction, seed).groupBy(key)
               .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= floor_count))
     found = counts.limit(int(1 / min_share) + 1).collect()
     if not found:
         return None
     schema = StructType(list(df.select(key).schema.fields) + [StructField(SPLITS, IntegerType())])
-    rows = [(r[key], int(min(max_splits, max(2, -(-r["_n"] // floor_count))))) for r in found]
+    rows = [(r[key], max(2, ceil(r["_n"] / sample_fraction / SPLIT_ROWS))) for r in found]
     return spark.createDataFrame(rows, schema)
 
 
 def skew_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
-              min_share: float | None = None, min_rows: int | None = None,
-              max_repeated_rows: int | None = None) -> DataFrame:
+              min_share: float | None = None) -> DataFrame:
     """``big.join(other, key, how)`` with ``big``'s hot keys spread over
-    several tasks. ``how`` is inner, left, left_semi or left_anti. Unset
-    thresholds take the module defaults at call time."""
+    several tasks. ``how`` is inner, left, left_semi or left_anti."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    min_share = MIN_SHARE if min_share is None else min_share
-    min_rows = MIN_ROWS if min_rows is None else min_rows
-    max_repeated_rows = MAX_REPEATED_ROWS if max_repeated_rows is None else max_repeated_rows
-    hot = hot_keys(big, key, min_share, min_rows=min_rows)
-    return salted_join(big, other, key, how, hot, max_repeated_rows)
+    hot = hot_keys(big, key, MIN_SHARE if min_share is None else min_share)
+    return salted_join(big, other, key, how, hot)
 
 
 def salted_join(big: DataFrame, other: DataFrame, key: str, how: str,
-                hot: DataFrame | None, max_repeated_rows: int | None = None) -> DataFrame:
+                hot: DataFrame | None) -> DataFrame:
     """The join of :func:`skew_join` for a hot-key list found beforehand
     (``hot_keys``); useful when the same large side is joined repeatedly."""
-    max_repeated_rows = MAX_REPEATED_ROWS if max_repeated_rows is None else max_repeated_rows
     if hot is None:
         return big.join(other, key, how)
     hot_small = F.broadcast(hot)
-    repeated = (other.join(hot_small, key, "inner")
-                .agg(F.coalesce(F.sum(SPLITS), F.lit(0))).first()[0])
-    if repeated > max_repeated_rows:
-        return big.join(other, key, how)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.spark_partition_id()),
                   F.col(SPLITS))
     salted_big = (big.join(hot_small, key, "left")

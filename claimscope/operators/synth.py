@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 FIELD_TYPES = ("identity", "number", "string", "date", "phone", "email")
 DEFAULT_NAME_LENGTH = 100
-LOOKUP_BROADCAST_ROWS = 1_000_000
-MAX_SPEC_FIELDS = 100_000
 EMAIL_DOMAIN_RANKS = 5
 EXTRA_COLUMNS = {"full": "full_name", "parent": "parent_row"}
 
@@ -134,9 +132,7 @@ def spec_problems(field_specs: DataFrame) -> DataFrame:
 
 def load_spec(field_specs: DataFrame, spec_name: str) -> Spec:
     """Collect one spec's rows (metadata: one row per field) into a Spec."""
-    rows = field_specs.where(F.col("spec_name") == spec_name).limit(MAX_SPEC_FIELDS + 1).collect()
-    if len(rows) > MAX_SPEC_FIELDS:
-        raise ValueError(f"spec {spec_name!r} has more than {MAX_SPEC_FIELDS} fields")
+    rows = field_specs.where(F.col("spec_name") == spec_name).collect()
     if not rows:
         raise ValueError(f"spec {spec_name!r} has no fields")
     tables: dict[str, TableSpec] = {}
@@ -151,7 +147,7 @@ def load_spec(field_specs: DataFrame, spec_name: str) -> Spec:
 def validate_spec(field_specs: DataFrame, spec_name: str) -> None:
     """Raise ValueError listing the spec's problems, before any table is made."""
     problems = (spec_problems(field_specs.where(F.col("spec_name") == spec_name))
-                .orderBy("table_name", "field_name", "problem").limit(20).collect())
+                .orderBy("table_name", "field_name", "problem").collect())
     if problems:
         listed = "; ".join(f"{p.table_name}.{p.field_name}: {p.problem}" for p in problems)
         raise ValueError(f"spec {spec_name!r} is invalid: {listed}")
@@ -226,10 +222,8 @@ def gen_date(f: FieldSpec, seed: int, as_of_year: int) -> Column:
 
 def indexed_names(person_names: DataFrame) -> tuple[DataFrame, int]:
     """The name list with its 0-based position in name_id order, and its
-    length. The list is a lookup of checked size."""
+    length."""
     n = person_names.count()
-    if n > LOOKUP_BROADCAST_ROWS:
-        raise ValueError(f"name list of {n} rows exceeds {LOOKUP_BROADCAST_ROWS}")
     idx = (F.row_number().over(Window.orderBy("name_id")) - 1).cast("bigint")
     return person_names.select(idx.alias("idx"), "name"), n
 
@@ -249,11 +243,10 @@ def gen_name(df: DataFrame, f: FieldSpec, seed: int, names: DataFrame, n_names:
     early = seq < F.lit(n_names)
     positions = [F.when(early, seq).otherwise(i - k) for k in range(3)]
     out = df
-    lookup = F.broadcast(names)
     for k, pos in enumerate(positions):
         part = f"__part{k}_{f.name}"
         out = (out.withColumn("__pos", pos)
-               .join(lookup.select(F.col("idx").alias("__pos"), F.col("name").alias(part)),
+               .join(names.select(F.col("idx").alias("__pos"), F.col("name").alias(part)),
                      "__pos", "left").drop("__pos"))
     delim = f.delimiter if f.delimiter is not None else ""
     full = F.concat_ws(delim, *[F.col(f"__part{k}_{f.name}") for k in range(3)])

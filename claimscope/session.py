@@ -41,10 +41,13 @@ def build_session(app_name: str = "claimscope", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and checkpoints of this session.
 
-    ``spark.checkpoint.dir`` when the session names one; otherwise a folder
-    under the warehouse directory, which also becomes the checkpoint folder.
+    ``spark.checkpoint.dir`` when the session names one, as it must on a
+    cluster. In local mode a folder under the warehouse directory serves, and
+    also becomes the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_claimscope_work"
     if not spark.sparkContext.getCheckpointDir():

@@ -63,9 +63,8 @@ def batch_start(received_at: Column | str = "received_at") -> Column:
 
 
 def batch_word_counts(lines: DataFrame) -> DataFrame:
-    """Running per-batch token counts: (batch_start, word, count)."""
-    tokens = (lines.withWatermark("received_at", ARRIVAL_SLACK)
-              .select("received_at", F.explode(split_tokens("value")).alias("word")))
+    """Token counts per 2-second arrival batch: (batch_start, word, count)."""
+    tokens = lines.select("received_at", F.explode(split_tokens("value")).alias("word"))
     return (tokens.groupBy(F.window("received_at", BATCH).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("batch_start"), "word", "count"))
@@ -119,19 +118,22 @@ def event_time_word_windows(lines: DataFrame, window: str = "1 minute",
 def stream_word_count(lines: DataFrame, sink_dir: str, checkpoint_dir: str,
                       available_now: bool = False, processing_time: str = BATCH):
     """Start the per-batch token count of a live feed: counts restart in every
-    2-second arrival batch and are written per micro-batch, idempotently, to
-    ``sink_dir`` (read them with :func:`read_batch_word_counts`)."""
+    2-second arrival batch. Every micro-batch is counted on its own and written
+    to ``sink_dir``; :func:`read_batch_word_counts` adds the parts up. So no
+    state is kept, and a line counts however late it is delivered."""
     from claimscope.streaming.runner import start_epoch_sink
-    return start_epoch_sink(batch_word_counts(lines), sink_dir, checkpoint_dir,
-                            available_now=available_now, processing_time=processing_time)
+    return start_epoch_sink(lines, sink_dir, checkpoint_dir, output_mode="append",
+                            available_now=available_now, processing_time=processing_time,
+                            transform=lambda batch, _: batch_word_counts(batch))
 
 
 def read_batch_word_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Current (batch_start, word, count) rows written by :func:`stream_word_count`."""
-    from claimscope.streaming.runner import latest_per_key, read_epochs
+    from claimscope.streaming.runner import read_epochs
     schema = StructType([StructField("batch_start", TimestampType()),
                          StructField("word", StringType()), StructField("count", LongType())])
-    return latest_per_key(read_epochs(spark, sink_dir, schema), ["batch_start", "word"])
+    return (read_epochs(spark, sink_dir, schema).groupBy("batch_start", "word")
+            .agg(F.sum("count").alias("count")))
 
 
 def start_batch_preview(lines: DataFrame, sink_dir: str, checkpoint_dir: str, n: int = 10,
@@ -142,7 +144,8 @@ def start_batch_preview(lines: DataFrame, sink_dir: str, checkpoint_dir: str, n:
     ``sink_dir`` (one folder per micro-batch, overwritten on replay).
 
     Append mode hands each batch's counts over exactly once and complete, so
-    the top ``n`` is exact; the price is the ``ARRIVAL_SLACK`` delay.
+    the top ``n`` is exact for lines delivered within ``ARRIVAL_SLACK``. Later
+    ones are missing from the preview, not from :func:`stream_word_count`.
     """
     from claimscope.streaming.runner import epoch_writer
 
@@ -154,7 +157,7 @@ def start_batch_preview(lines: DataFrame, sink_dir: str, checkpoint_dir: str, n:
         if show:
             top.orderBy("batch_start", "rank").show(truncate=False)
 
-    writer = (batch_word_counts(lines).writeStream.outputMode("append")
+    writer = (batch_word_counts(lines.withWatermark("received_at", ARRIVAL_SLACK)).writeStream.outputMode("append")
               .foreachBatch(preview).option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)

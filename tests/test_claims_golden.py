@@ -178,3 +178,14 @@ def test_long_tenures_are_exact_and_bounded(spark):
     empty = spark.createDataFrame([], "policyid string, payment_state string, current long, "
                                       "matured long")
     assert risk.risk_class(empty).count() == 0
+
+
+def test_payoff_of_a_long_term_at_a_low_rate(spark):
+    from claimscope.functions.payoff import payoff_current_and_matured
+    from pyspark.sql import functions as F
+    amount = 150
+    for _ in range(400):
+        amount = int(amount * 0.01 + amount)
+    row = spark.sql("select 150L as a, 400 as t, 1700 as y").select(
+        payoff_current_and_matured(F.col("a"), F.col("t"), F.col("y"), 2100, 0.01).alias("v")).first()
+    assert amount == 5043 and tuple(row.v) == (amount, amount)

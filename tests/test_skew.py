@@ -35,14 +35,13 @@ def test_hot_keys_are_bounded_and_found(spark):
     big, _ = skewed(spark)
     hot = {r.k: r._splits for r in hot_keys(big, "k", min_share=0.01, sample_fraction=0.2)
            .collect()}
-    assert hot_keys(big, "k", min_rows=10**9) is None
     assert "HOT" in hot and hot["HOT"] > 1 and len(hot) <= 100
 
 
 def test_salted_joins_equal_plain_joins(spark):
     big, other = skewed(spark)
     for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = skew_join(big, other, "k", how, min_share=0.01, min_rows=0)
+        salted = skew_join(big, other, "k", how, min_share=0.01)
         plain = big.join(other, "k", how)
         assert rows(salted.select(*plain.columns)) == rows(plain), how
 
@@ -55,7 +54,7 @@ def test_hot_key_spreads_over_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         big, other = skewed(spark)
-        joined = skew_join(big, other, "k", "inner", min_share=0.01, min_rows=0)
+        joined = skew_join(big, other, "k", "inner", min_share=0.01)
         hot_parts = (joined.where(F.col("k") == "HOT")
                      .select(F.spark_partition_id().alias("p")).distinct().count())
         plain = big.join(other, "k", "inner")
@@ -72,7 +71,6 @@ def test_queries_with_salting_forced_match_sql(spark, monkeypatch):
     from claimscope.queries import insurance, reports, statement_sql
     from tests.helpers import assert_same_rows, duck_rows, scale_dir
 
-    monkeypatch.setattr(skew, "MIN_ROWS", 0)
     monkeypatch.setattr(skew, "MIN_SHARE", 0.005)
     folder = scale_dir("sf0.01")
     for name, fn in [("claim_risk_report", insurance.claim_risk_report),

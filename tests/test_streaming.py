@@ -50,12 +50,26 @@ def run(spark, stream, root):
     return read_epochs(spark, f"{root}/out", stream.schema)
 
 
+def counted(spark, folder, **options):
+    root = tempfile.mkdtemp(prefix="claimscope-run-")
+    lines = stream_text.stream_lines(spark, "parquet", folder, **options)
+    run_to_end(stream_text.stream_word_count(lines, f"{root}/out", f"{root}/checkpoint",
+                                             available_now=True))
+    return stream_text.read_batch_word_counts(spark, f"{root}/out")
+
+
+def test_lines_delivered_late_still_count(spark):
+    rows = feed_rows([(1, "t1", 0, 0.5, "a b"), (2, "t1", 600, 600.5, "c"), (3, "t1", 1, 1.5, "a")])
+    folder = tempfile.mkdtemp(prefix="claimscope-feed-")
+    write_files(folder, [[r] for r in rows])
+    got = counted(spark, folder, max_files_per_trigger=1)
+    assert {(r.word, r["count"]) for r in got.collect()} == {("a", 2), ("b", 1), ("c", 1)}
+
+
 def test_counts_restart_each_batch(spark):
     folder = tempfile.mkdtemp(prefix="claimscope-feed-")
     write_files(folder, [feed_rows([(1, "t1", 0, 0.5, "a b a"), (2, "t1", 2, 2.5, "a  c")])])
-    stream = stream_text.batch_word_counts(stream_text.stream_lines(spark, "parquet", folder))
-    root = tempfile.mkdtemp(prefix="claimscope-run-")
-    got = latest_per_key(run(spark, stream, root), ["batch_start", "word"])
+    got = counted(spark, folder)
     rows = {(r.batch_start.second, r.word): r["count"] for r in got.collect()}
     assert rows == {(0, "a"): 2, (0, "b"): 1, (2, "a"): 1, (2, "c"): 1, (2, ""): 1}
 
@@ -87,10 +101,7 @@ def test_batching_does_not_change_batch_counts(spark):
     for cut in (1, 7, 40):
         folder = tempfile.mkdtemp(prefix="claimscope-feed-")
         write_files(folder, [rows[i:i + cut] for i in range(0, len(rows), cut)])
-        stream = stream_text.batch_word_counts(
-            stream_text.stream_lines(spark, "parquet", folder, max_files_per_trigger=2))
-        got = latest_per_key(run(spark, stream, tempfile.mkdtemp(prefix="claimscope-run-")),
-                             ["batch_start", "word"])
+        got = counted(spark, folder, max_files_per_trigger=2)
         results.append(sorted(map(tuple, got.collect())))
     assert results[0] == results[1] == results[2]
 
