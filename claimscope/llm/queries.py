@@ -67,18 +67,24 @@ def _held_out(parts: int, part: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def _labelled(spark: SparkSession, folder: str, label: str, held_out) -> DataFrame:
-    """(id, text, label) of the documents that may be learned from."""
-    labels = _table(spark, folder, "labels").select("doc_id", F.col(label).alias("label"))
-    return (id_and_bytes(_table(spark, folder, "documents"), "doc_id", "text")
-            .join(labels.where(~held_out).withColumnRenamed("doc_id", "id"), "id"))
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """(id, text, label) of at most ``rows`` documents that ``labels`` marks 0
+    or 1. As their number is bounded, the labels travel and the texts do not."""
+    chosen = (labels.select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+              .where("label in (0, 1)").orderBy(F.xxhash64("id", F.lit(1))).limit(rows))
+    return id_and_bytes(docs, "doc_id", "text").join(F.broadcast(chosen), "id")
+
+
+def _labelled(spark: SparkSession, folder: str, label: str, held_out, rows: int) -> DataFrame:
+    return labelled_texts(_table(spark, folder, "documents"),
+                          _table(spark, folder, "labels").where(~held_out), label, rows)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic; a quarter is held out from training."""
     held_out = _held_out(4, 2)
     scores = toxicity.toxicity(_table(spark, folder, "documents"),
-                               _labelled(spark, folder, "toxic", held_out))
+                               _labelled(spark, folder, "toxic", held_out, toxicity.TRAINING_ROWS))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -87,7 +93,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good the lines of each document are; a third is held out from training."""
     held_out = _held_out(3, 1)
     scores = line_quality.quality(_table(spark, folder, "documents").select("doc_id", "text"),
-                                  _labelled(spark, folder, "quality", held_out))
+                                  _labelled(spark, folder, "quality", held_out,
+                                            line_quality.TRAINING_ROWS))
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

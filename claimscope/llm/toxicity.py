@@ -11,6 +11,7 @@ a long text.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -133,7 +134,8 @@ def features(values: np.ndarray) -> list[float]:
 def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.ndarray, np.ndarray]:
     """Spelling model, feature scale and weights from ``texts`` (id, text,
     label), of which at most ``rows``, taken in the order of a hash of the id,
-    are used. Three quarters train the models, the others weigh the features."""
+    are used. Three quarters train the models, which one task builds from their
+    words; the others weigh the features."""
     order = F.xxhash64("id", F.lit(5))
     sample = texts.where("label in (0, 1)").orderBy(order).limit(rows).withColumn(
         "part", F.when(F.pmod(order, F.lit(4)) == 0, 2).otherwise(F.col("label")).cast("int"))
@@ -151,11 +153,16 @@ def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.nda
 
     counts = (sample.where("part < 2").mapInArrow(count, "word binary, n long, label int")
               .groupBy("word").agg(F.sum(F.expr("if(label = 0, n, 0)")).alias("ordinary"),
-                                   F.sum(F.expr("if(label = 1, n, 0)")).alias("toxic")).toArrow())
-    words = counts.column("word").to_pylist() or [b""]
-    table = np.stack([counts.column(c).to_numpy() for c in ("ordinary", "toxic")], 1) \
-        if len(counts) else np.ones((1, 2))
-    model = Spelling(words, table.astype(float))
+                                   F.sum(F.expr("if(label = 1, n, 0)")).alias("toxic")))
+
+    def build(table: pa.Table) -> pa.Table:
+        table = table.select(["word", "ordinary", "toxic"])
+        found = np.stack([table.column(c).to_numpy() for c in ("ordinary", "toxic")], 1)
+        model = Spelling(table.column("word").to_pylist(), found.astype(float))
+        return pa.table({"model": [pickle.dumps(model)]})
+
+    built = counts.groupBy(F.lit(0)).applyInArrow(build, "model binary").collect()
+    model = pickle.loads(built[0]["model"]) if built else Spelling([b""], np.ones((1, 2)))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
