@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from claimscope.llm import exact_dedup, jaccard, line_quality, mixing, packing, queries
 from claimscope.llm.stores import stored
-from claimscope.llm.words import id_and_bytes
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -23,8 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely good than bad, judged line by line. The
     labels of documents still present train the classifier."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    labelled = id_and_bytes(docs, "doc_id", "text").join(
-        labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")), "id")
+    labelled = queries.labelled_texts(docs, labels, "quality", line_quality.TRAINING_ROWS)
     return line_quality.quality(docs, labelled, score_col="goodness").where("goodness >= 0.5").select(docs.columns)
 
 
