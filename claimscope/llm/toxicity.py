@@ -161,7 +161,7 @@ def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.nda
         model = Spelling(table.column("word").to_pylist(), found.astype(float))
         return pa.table({"model": [pickle.dumps(model)]})
 
-    built = counts.groupBy(F.lit(0)).applyInArrow(build, "model binary").collect()
+    built = counts.withColumn("model", F.lit(0)).groupBy("model").applyInArrow(build, "model binary").collect()
     model = pickle.loads(built[0]["model"]) if built else Spelling([b""], np.ones((1, 2)))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
