@@ -23,7 +23,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimscope.llm.repeats import is_shared, sharing_levels
 from claimscope.llm.words import (WordHashes, hashed_words, id_and_bytes, scrambled, slices,
@@ -68,7 +67,7 @@ def _lists(values: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """(id, starts): word positions at which a window of ``docs`` (id, text)
-    starts that a document with a smaller id also holds."""
+    starts that a document with a smaller id also holds, one row an id."""
     spark = docs.sparkSession
     docs = docs.where("id is not null")
 
@@ -131,13 +130,21 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         later = doc > doc[begins][np.cumsum(begins) - 1]
         doc = np.concatenate([doc[later], settled[0]])
         start = np.concatenate([start[later], settled[1]])
+        target = (scrambled(doc.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(target, kind="stable")
+        keys, found = _lists(doc[order], target[order])
+        return pa.table({"part": keys, "ids": found, "starts": _lists(start[order], target[order])[1]})
+
+    def gather(table: pa.Table) -> pa.Table:
+        doc, start = (table.column(name).combine_chunks().flatten().to_numpy() for name in ("ids", "starts"))
         order = np.argsort(doc, kind="stable")
         keys, found = _lists(start[order], doc[order])
         return pa.table({"id": keys, "starts": found})
 
     questions = docs.mapInArrow(
         ask, "part int, hashes array<long>, ids array<long>, starts array<int>")
-    return questions.groupBy("part").applyInArrow(answer, "id long, starts array<int>")
+    answers = questions.groupBy("part").applyInArrow(answer, "part int, ids array<long>, starts array<int>")
+    return answers.groupBy("part").applyInArrow(gather, "id long, starts array<int>")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,8 +161,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if window <= PERIOD:
         raise ValueError(f"window must be above {PERIOD} words")
     texts = id_and_bytes(docs, id_col, text_col)
-    covered = (repeated_windows(texts, window).groupBy("id")
-               .agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    covered = repeated_windows(texts, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
