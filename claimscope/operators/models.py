@@ -69,8 +69,9 @@ def complaint_topics(complaints: DataFrame, k: int = TOPICS, seed: int = 7,
 
 def payment_history_features(policies: DataFrame, payments: DataFrame, claims: DataFrame,
                              complaints: DataFrame, cutoff: str) -> DataFrame:
-    """One row per policyid with payment history before ``cutoff`` and the
-    label: any invalid payment on or after it."""
+    """One row per policyid of ``policies`` with payment history before
+    ``cutoff`` and the label: any invalid payment on or after it, null for a
+    policy without later payments."""
     cut = F.to_date(F.lit(cutoff))
     pay = payments.select("policyid", parse_date("datetime").alias("d"),
                           is_invalid_payment("status").alias("bad")).where(F.col("d").isNotNull())
@@ -79,7 +80,6 @@ def payment_history_features(policies: DataFrame, payments: DataFrame, claims: D
         F.count_if(before).alias("payments"),
         F.count_if(before & F.col("bad")).alias("invalid"),
         F.max(F.when(before & F.col("bad"), F.col("d"))).alias("last_invalid"),
-        F.count_if(after).alias("later_payments"),
         F.max(F.when(after, F.col("bad").cast("int"))).alias("label"))
     claims_before = (claims.where(parse_date("datetime") < cut)
                      .groupBy("policyid").agg(F.count(F.lit(1)).alias("claims")))
@@ -91,15 +91,15 @@ def payment_history_features(policies: DataFrame, payments: DataFrame, claims: D
              .groupBy("policyid").agg(F.max("amount").alias("amount"),
                                       F.max("premium").alias("premium"),
                                       F.max("tenure").alias("tenure")))
-    rows = (history.where(F.col("payments") > 0).where(F.col("later_payments") > 0)
-            .join(terms, "policyid", "left")
+    rows = (terms.where(F.col("policyid").isNotNull())
+            .join(history, "policyid", "left")
             .join(claims_before, "policyid", "left")
             .join(complaints_before, "policyid", "left"))
     return rows.select(
         "policyid", F.col("label").cast("double").alias("label"),
-        F.col("payments").cast("double").alias("payments"),
-        F.col("invalid").cast("double").alias("invalid"),
-        (F.col("invalid") / F.col("payments")).alias("invalid_share"),
+        F.coalesce(F.col("payments"), F.lit(0)).cast("double").alias("payments"),
+        F.coalesce(F.col("invalid"), F.lit(0)).cast("double").alias("invalid"),
+        F.coalesce(F.try_divide("invalid", "payments"), F.lit(0.0)).alias("invalid_share"),
         F.coalesce(F.datediff(cut, F.col("last_invalid")), F.lit(10000)).cast("double")
         .alias("days_since_invalid"),
         F.coalesce(F.col("claims"), F.lit(0)).cast("double").alias("claims"),
@@ -121,16 +121,19 @@ def held_out(policyid, share: float = 0.2, seed: int = 11):
 def payment_default_model(policies: DataFrame, payments: DataFrame, claims: DataFrame,
                           complaints: DataFrame, cutoff: str = "2024-01-01",
                           reg_param: float = 0.01) -> tuple[DataFrame, float]:
-    """Fit on the training policies; return held-out predictions
-    (policyid, label, default_probability, predicted) and the held-out AUC."""
+    """Fit on the training policies; return a prediction for every policy
+    (policyid, label, held_out, default_probability, predicted) and the AUC on
+    the held-out ones. Policies without later payments have a null label and
+    are neither trained on nor judged."""
     rows = payment_history_features(policies, payments, claims, complaints, cutoff) \
         .withColumn("held_out", held_out(F.col("policyid")))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(regParam=reg_param, maxIter=50)]) \
-        .fit(rows.where(~F.col("held_out")))
-    scored = model.transform(rows.where(F.col("held_out")))
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    out = scored.select("policyid", F.col("label").cast("int").alias("label"),
+        .fit(rows.where("not held_out and label is not null"))
+    scored = model.transform(rows)
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
+        scored.where("held_out and label is not null"))
+    out = scored.select("policyid", F.col("label").cast("int").alias("label"), "held_out",
                         F.get(vector_to_array("probability"), 1)
                         .alias("default_probability"),
                         F.col("prediction").cast("int").alias("predicted"))

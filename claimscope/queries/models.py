@@ -15,8 +15,8 @@ def complaint_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out policies with their label and predicted default probability;
-    the held-out AUC is attached as a column."""
+    """Every policy with its predicted default probability, its label and
+    whether it was held out; the held-out AUC is attached as a column."""
     from pyspark.sql import functions as F
     predictions, auc = models.payment_default_model(
         load_clean(spark, data_dir, "policies"), load_clean(spark, data_dir, "payments"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators import models
 from claimscope.queries import models as model_queries
+from claimscope.schemas import RAW_COLUMNS
 from claimscope.sources.tables import load_clean
 from tests.helpers import scale_dir
 
@@ -29,7 +30,10 @@ def test_topics_recover_subjects(spark):
 
 
 def test_payment_default_held_out(spark):
-    out = model_queries.payment_default_model(spark, scale_dir("sf0.01"))
+    folder = scale_dir("sf0.01")
+    scored = model_queries.payment_default_model(spark, folder).persist()
+    assert scored.count() == load_clean(spark, folder, "policies").select("policyid").distinct().count()
+    out = scored.where("held_out and label is not null")
     stats = out.agg(F.avg("label").alias("rate"),
                     F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("acc"),
                     F.min("default_probability").alias("lo"),
@@ -40,6 +44,25 @@ def test_payment_default_held_out(spark):
     assert 0.0 <= out.first().held_out_auc <= 1.0
 
 
+def test_payment_default_finds_a_planted_pattern(spark):
+    # Made-up policies: every third one misses payments, before the cut-off and after it.
+    policies = [(f"POL-{i}", "1", "100", "300000", "5", "2020-01-01") for i in range(600)]
+    payments = [(f"PM-{i}-{year}", f"POL-{i}", "t", "notreceived" if i % 3 == 0 else "received",
+                 f"{year}-05-01", "payments_x.csv")
+                for i in range(599) for year in (2022, 2023, 2024)]
+
+    def frame(rows, table):
+        return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS[table]))
+
+    out, auc = models.payment_default_model(frame(policies, "policies"), frame(payments, "payments"),
+                                            frame([], "claims"), frame([], "complaints"))
+    rows = {r.policyid: r for r in out.collect()}
+    assert len(rows) == 600 and auc > 0.99
+    assert rows["POL-599"].label is None and rows["POL-599"].default_probability is not None
+    judged = [r for r in rows.values() if r.held_out and r.label is not None]
+    assert len(judged) > 60 and all(r.predicted == r.label for r in judged)
+
+
 def test_claim_scores_rank_planted_anomalies_first(spark):
     # Made-up claims: ordinary ones, and three with classic red flags.
     import datetime as dt
@@ -64,7 +87,6 @@ def test_claim_scores_rank_planted_anomalies_first(spark):
         payments.append((f"PX-{j}", "POL-2", "t", "notreceived", "2024-03-01", "p.csv"))
 
     def frame(rows, table):
-        from claimscope.schemas import RAW_COLUMNS
         return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS[table]))
 
     features = models.claim_features(frame(claims, "claims"), frame(policies, "policies"),
