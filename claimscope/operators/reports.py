@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_date
 from claimscope.functions.payments import is_invalid_payment
+from claimscope.operators.risk import with_terms
 from claimscope.operators.skew import skew_join
-from claimscope.operators.transactions import UNFAIR
+from claimscope.operators.transactions import UNFAIR, customer_keys
 
 HIGH_RISK = -1
 
@@ -102,6 +103,28 @@ def late_arrivals_report(tables: dict[str, DataFrame]) -> DataFrame:
                   [late_arrivals(tables[n], n) for n in ("claims", "complaints", "payments")])
 
 
+def customer_retention_cohorts(customers: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per cohort (customers by the first year in which they hold a policy) and
+    year: how many of them hold one, and their share of the cohort.
+
+    A policy is held in the ``tenure`` years after its start year. Terms are
+    made distinct per customer first, so a customer with very many policies
+    brings few rows to the joins. Policies without a known customer or without
+    both terms are left out."""
+    terms = (with_terms(policies).where("tenure > 0 and start_year is not null")
+             .select("customerid", "start_year", "tenure").distinct()
+             .join(customer_keys(customers), "customerid", "left_semi"))
+    held = terms.select("customerid", F.explode(F.expr(
+        "sequence(start_year + 1, start_year + tenure)")).alias("year")).distinct()
+    cohorts = terms.groupBy("customerid").agg((F.min("start_year") + 1).alias("cohort_year"))
+    sizes = cohorts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("size"))
+    return (held.join(cohorts, "customerid")
+            .groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("customers"))
+            .join(sizes, "cohort_year")
+            .select("cohort_year", "year", "customers",
+                    (F.col("customers") / F.col("size")).alias("retained")))
+
+
 def customer_360_view(customers: DataFrame, report: DataFrame) -> DataFrame:
     """One row per customer id: distinct profile versions, the ascending
     distinct policy ids of its report rows, high-risk rows and summed claim

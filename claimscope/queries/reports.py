@@ -39,6 +39,12 @@ def customer_360_view(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _report(spark, data_dir))
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new customers still hold a policy in later years."""
+    return reports.customer_retention_cohorts(load_clean(spark, data_dir, "customers"),
+                                              load_clean(spark, data_dir, "policies"))
+
+
 def audit_sample_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% sample of high-risk report rows, with start year."""
     return reports.audit_sample_high_risk(_report(spark, data_dir), fraction=0.01, seed=7)

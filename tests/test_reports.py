@@ -1,4 +1,5 @@
-"""Reports without a fixed output: the audit sample and payoff quantiles."""
+"""Reports without a fixed output (the audit sample, payoff quantiles), and
+retention worked out by hand."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from claimscope.operators import reports
 from claimscope.queries import insurance
 from claimscope.queries import reports as report_queries
+from claimscope.schemas import RAW_COLUMNS
 from tests.helpers import scale_dir
 
 
@@ -44,3 +46,20 @@ def test_payoff_quantiles_rank_error(spark):
         hi = sum(v <= row.matured_estimate for v in values)
         target = row.q * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_retention_of_cohorts(spark):
+    # Made-up policies: customer, tenure, start date.
+    held = [("1", "2", "2019-05-01"), ("1", "1", "2022-01-01"), ("1", "1", "2022-01-01"),
+            ("2", "3", "2019-01-01"), ("3", "1", "2020-01-01"), ("3", "0", "2010-01-01"),
+            ("4", "x", "2020-01-01"), ("4", "2", None), ("5", "-1", "2020-01-01"),
+            ("unknown", "5", "2020-01-01"), (None, "5", "2020-01-01")]
+    policies = spark.createDataFrame(
+        [(f"POL-{i}", customer, "100", "300000", tenure, date)
+         for i, (customer, tenure, date) in enumerate(held)],
+        ", ".join(f"{c} string" for c in RAW_COLUMNS["policies"]))
+    customers = spark.createDataFrame([(str(i),) for i in (1, 1, 2, 3, 4, 5)], "customerid string")
+    found = reports.customer_retention_cohorts(customers, policies)
+    assert sorted(map(tuple, found.collect())) == [
+        (2020, 2020, 2, 1.0), (2020, 2021, 2, 1.0), (2020, 2022, 1, 0.5), (2020, 2023, 1, 0.5),
+        (2021, 2021, 1, 1.0)]
