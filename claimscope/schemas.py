@@ -8,7 +8,7 @@ quarantined instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, DataType, DateType, IntegerType, LongType,
+from pyspark.sql.types import (DataType, DateType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
 RAW_COLUMNS: dict[str, list[str]] = {
@@ -57,8 +57,3 @@ SUMMARY_SCHEMA = StructType([
 ])
 
 REPORT_SCHEMA = StructType(SUMMARY_SCHEMA.fields + [StructField("risk", IntegerType())])
-
-WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()),
-                                StructField("count", LongType())])
-
-FLAG_SCHEMA = StructType([StructField("flag", BooleanType())])
