@@ -33,6 +33,7 @@ from claimscope.llm.words import (WordHashes, hashed_words, id_and_bytes, scramb
                                   window_hashes)
 
 BITS = 1024
+SLICE_BYTES = 2 << 20
 WORDS = WordHashes()
 
 
@@ -70,7 +71,7 @@ def signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
         sharing_levels(texts.select("text"), lambda batch: shingle_sets(batch, size)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             hashes, owner = shingle_sets(batch.column("text").to_pylist(), size)
             level = levels.value[cells_of(hashes)]
             ends = np.searchsorted(owner, np.arange(batch.num_rows), "right")

@@ -23,6 +23,7 @@ from claimscope.llm.words import slices
 
 CELL_BITS = 25
 ANY = 255
+SLICE_BYTES = 2 << 20
 
 
 def cells_of(fingerprints: np.ndarray) -> np.ndarray:
@@ -55,10 +56,10 @@ def sharing_levels(texts: DataFrame,
     fingerprint, or 255 if they have several."""
     spark = texts.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = min(14, max(1, (partitions - 1).bit_length()))
+    range_bits = min(14, max(8, (partitions - 1).bit_length()))
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             values, owners = fingerprints(batch.column("text").to_pylist())
             order = np.lexsort((owners, values))
             values, owners = values[order], owners[order]
