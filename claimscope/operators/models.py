@@ -14,6 +14,8 @@ beyond the fitted model parameters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -22,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import (IDF, CountVectorizer, Normalizer, RegexTokenizer,
                                 StopWordsRemover, VectorAssembler)
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_date, parse_int, parse_long
@@ -145,31 +147,50 @@ CLAIM_FEATURES = ["days_from_start", "days_to_report", "no_police_report", "poli
                   "policy_complaints", "policy_rejected", "invalid_share", "log_amount"]
 
 
+def policy_history(claims: DataFrame, complaints: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per policyid and day with an event: how many claims, complaints, rejected
+    complaints, payments and invalid payments came on earlier days.
+
+    Events are counted per day before they are ordered, so a policy with very
+    many events costs one row a day. Undated events count towards no day; they
+    share one row with an empty history."""
+    counts = ("policy_claims", "policy_complaints", "policy_rejected", "payments", "invalid")
+
+    def events(table: DataFrame, **found) -> DataFrame:
+        return table.select("policyid", parse_date("datetime").alias("day"),
+                            *(F.coalesce(found.get(c, F.lit(False)), F.lit(False)).alias(c) for c in counts))
+
+    every = (events(claims, policy_claims=F.lit(True))
+             .unionByName(events(complaints, policy_complaints=F.lit(True),
+                                 policy_rejected=F.lower(F.trim("status")) == "rejected"))
+             .unionByName(events(payments, payments=F.lit(True), invalid=is_invalid_payment("status"))))
+    daily = every.groupBy("policyid", "day").agg(
+        *(F.count_if(F.col(c) & F.col("day").isNotNull()).alias(c) for c in counts))
+    earlier = (Window.partitionBy("policyid").orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return daily.where("policyid is not null").select(
+        "policyid", "day", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in counts))
+
+
 def claim_features(claims: DataFrame, policies: DataFrame, complaints: DataFrame,
                    payments: DataFrame) -> DataFrame:
-    """Per claim row: red-flag features from the claim, its policy and the
-    policy's complaint and payment history.
+    """Per claim row: red-flag features from the claim, its policy and what was
+    known of the policy before the claim's date.
 
-    Per-policy history is aggregated (not windowed), so a policy with very
-    many claims costs one partial aggregate rather than one large sorted group.
+    Terms and history are merged per policy and day first, so claims are joined
+    once, on a key that spreads the claims of one policy over its days.
     """
     from claimscope.operators.reports import file_date
     terms = (policies.select("policyid", parse_date("date").alias("start"),
                              parse_long("avgclaimamount").alias("amount"))
              .groupBy("policyid").agg(F.min("start").alias("start"), F.max("amount").alias("amount")))
-    per_policy_claims = claims.groupBy("policyid").agg(F.count(F.lit(1)).alias("policy_claims"))
-    per_policy_complaints = complaints.groupBy("policyid").agg(
-        F.count(F.lit(1)).alias("policy_complaints"),
-        F.count_if(F.lower(F.trim("status")) == "rejected").alias("policy_rejected"))
-    per_policy_payments = payments.groupBy("policyid").agg(
-        F.avg(is_invalid_payment("status").cast("double")).alias("invalid_share"))
+    known = (policy_history(claims, complaints, payments).join(terms, "policyid", "left")
+             .withColumnsRenamed({"policyid": "_policyid", "day": "_day"}))
     base = claims.select("claimid", "policyid", parse_date("datetime").alias("claim_date"),
                          file_date(F.col("source_file")).alias("reported"),
                          F.lower(F.trim("policyFIR")).alias("fir"))
-    rows = (base.join(terms, "policyid", "left")
-            .join(per_policy_claims, "policyid", "left")
-            .join(per_policy_complaints, "policyid", "left")
-            .join(per_policy_payments, "policyid", "left"))
+    rows = base.join(known, (F.col("policyid") == F.col("_policyid"))
+                     & F.col("claim_date").eqNullSafe(F.col("_day")), "left")
     return rows.select(
         "claimid", "policyid", "claim_date",
         F.coalesce(F.datediff("claim_date", "start"), F.lit(0)).cast("double").alias("days_from_start"),
@@ -178,10 +199,25 @@ def claim_features(claims: DataFrame, policies: DataFrame, complaints: DataFrame
         F.coalesce("policy_claims", F.lit(0)).cast("double").alias("policy_claims"),
         F.coalesce("policy_complaints", F.lit(0)).cast("double").alias("policy_complaints"),
         F.coalesce("policy_rejected", F.lit(0)).cast("double").alias("policy_rejected"),
-        F.coalesce("invalid_share", F.lit(0.0)).alias("invalid_share"),
+        F.coalesce(F.try_divide("invalid", "payments"), F.lit(0.0)).alias("invalid_share"),
         F.coalesce(F.log1p(F.greatest(F.col("amount"), F.lit(0))), F.lit(0.0)).alias("log_amount"))
 
 
+def standardiser(history: DataFrame, columns: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Adds ``features``: ``columns`` less their mean in ``history``, in standard
+    deviations. A column that never varied there counts in its own units, so a
+    first departure from it still shows."""
+    found = history.agg(*(F.avg(c).alias(f"mean_{c}") for c in columns),
+                        *(F.stddev(c).alias(f"spread_{c}") for c in columns)).first()
+
+    def scaled(c: str):
+        spread = found[f"spread_{c}"] or 0.0
+        return (F.col(c) - F.lit(found[f"mean_{c}"] or 0.0)) / F.lit(spread if spread > 1e-9 else 1.0)
+
+    assembler = VectorAssembler(inputCols=[f"_{c}" for c in columns], outputCol="features")
+    return lambda rows: assembler.transform(rows.withColumns({f"_{c}": scaled(c) for c in columns}))
+
+
 def claim_anomaly_scores(features: DataFrame, cutoff: str, k: int = 8, seed: int = 7
                          ) -> DataFrame:
     """Fit on claims dated before ``cutoff`` and score the later ones.
@@ -192,15 +228,11 @@ def claim_anomaly_scores(features: DataFrame, cutoff: str, k: int = 8, seed: int
     is a ranking for review, not a probability of fraud: the tables record
     no fraud outcomes to calibrate against.
     """
-    from pyspark.ml.feature import StandardScaler
     cut = F.to_date(F.lit(cutoff))
     history = features.where(F.col("claim_date") < cut)
     incoming = features.where((F.col("claim_date") >= cut) | F.col("claim_date").isNull())
-    prep = Pipeline(stages=[
-        VectorAssembler(inputCols=CLAIM_FEATURES, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-    ]).fit(history)
-    train = prep.transform(history)
+    prepared = standardiser(history, CLAIM_FEATURES)
+    train = prepared(history)
     model = KMeans(featuresCol="features", predictionCol="profile", k=k, seed=seed,
                    maxIter=30).fit(train)
     centers = [c.tolist() for c in model.clusterCenters()]
@@ -217,7 +249,7 @@ def claim_anomaly_scores(features: DataFrame, cutoff: str, k: int = 8, seed: int
     cuts = trained.approxQuantile("distance", [i / SCORE_STEPS for i in range(1, SCORE_STEPS)],
                                   0.5 / SCORE_STEPS)
     edges = F.array(*[F.lit(float(c)) for c in cuts])
-    scored = distance(prep.transform(incoming))
+    scored = distance(prepared(incoming))
     below = F.size(F.filter(edges, lambda e: e < F.col("distance")))
     return scored.select("claimid", "policyid", "claim_date", *CLAIM_FEATURES,
                          (below.cast("double") / F.lit(float(SCORE_STEPS))).alias("fraud_score"),

@@ -82,15 +82,22 @@ def test_claim_scores_rank_planted_anomalies_first(spark):
     for cid, pid, day, src in odd:
         claims.append((cid, pid, "t", day, "THEFT", "No", src))
     for j in range(30):
-        claims.append((f"CL-C{j}", "POL-2", "t", "2024-03-01", "FIRE", "No", "claims_20240302.csv"))
-        complaints.append((f"CM-{j}", "POL-2", "t", "d", "rejected", "2024-03-01", "c.csv"))
-        payments.append((f"PX-{j}", "POL-2", "t", "notreceived", "2024-03-01", "p.csv"))
+        day = (dt.date(2024, 3, 31) - dt.timedelta(days=j)).isoformat()
+        claims.append((f"CL-C{j}", "POL-2", "t", day, "FIRE", "No", "claims_20240401.csv"))
+        complaints.append((f"CM-{j}", "POL-2", "t", "d", "rejected", day, "c.csv"))
+        payments.append((f"PX-{j}", "POL-2", "t", "notreceived", day, "p.csv"))
+    claims.append(("CL-U", "POL-2", "t", "no date", "FIRE", "No", "claims_20240401.csv"))
 
     def frame(rows, table):
         return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS[table]))
 
     features = models.claim_features(frame(claims, "claims"), frame(policies, "policies"),
                                      frame(complaints, "complaints"), frame(payments, "payments"))
+    known = {r.claimid: (r.policy_claims, r.policy_complaints, r.invalid_share)
+             for r in features.where("policyid = 'POL-2'").collect()}
+    assert known["CL-2"] == known["CL-U"] == (0, 0, 0)
+    assert known["CL-C29"] == (1, 0, 0) and known["CL-C28"] == (2, 1, 0.5)
+    assert known["CL-C0"] == (30, 29, 29 / 30)
     scores = {r.claimid: r.fraud_score
               for r in models.claim_anomaly_scores(features, "2024-01-01").collect()}
     assert "CL-0" not in scores
