@@ -36,6 +36,21 @@ def word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     return tokens(lines, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_index(lines: DataFrame, column: str = "value", file_column: str = "file_name") -> DataFrame:
+    """One row per token and file that holds it: how often it occurs there, how
+    many files hold it, and its weight, which is 0 for a token of every file.
+
+    Tokens are counted per file first, so the most frequent one brings no more
+    than a row a file to the join."""
+    counts = (lines.select(F.col(file_column).alias("file_name"), F.explode(split_tokens(column)).alias("word"))
+              .groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("count")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct(file_column).alias("total"))
+    return (counts.join(spread, "word").join(F.broadcast(total))
+            .select("word", "file_name", "count", "files",
+                    (F.col("count") * F.ln(F.col("total") / F.col("files"))).alias("weight")))
+
+
 def distinct_word_count(lines: DataFrame, column: str = "value") -> DataFrame:
     """One row: the exact number of distinct tokens."""
     return tokens(lines, column).agg(F.count_distinct("word").alias("distinct_words"))

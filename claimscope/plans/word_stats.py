@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators.words import word_count
+from claimscope.operators.words import word_count, word_index
 from claimscope.sources.text import read_word_count_lines, text_scan, text_sink
 
 
@@ -32,3 +32,11 @@ def word_statistics_job(spark: SparkSession, corpus_path: str, out_dir: str,
 
 def read_counts(spark: SparkSession, stats: WordStatistics) -> DataFrame:
     return read_word_count_lines(spark, stats.counts_path)
+
+
+def word_index_job(lines: DataFrame, out_dir: str, mode: str = "overwrite") -> str:
+    """Write the index of ``lines`` by word and file to ``<out_dir>/index``;
+    return that path."""
+    path = f"{out_dir.rstrip('/')}/index"
+    word_index(lines).write.mode(mode).parquet(path)
+    return path

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from claimscope.plans.claims_jobs import (claim_risk_report_job as risk_job,
                                           transaction_summary_job as summary_job)
 from claimscope.plans.ingest import raw_table_ingest as ingest_job
+from claimscope.plans.word_stats import word_index_job as index_job
 from claimscope.schemas import RAW_COLUMNS
 from claimscope.session import fresh_dir
-from claimscope.sources.tables import table_path
+from claimscope.sources.tables import read_table, table_path
 
 AS_OF_YEAR = 2024
 
@@ -37,3 +38,9 @@ def claim_risk_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tables and quarantine written; per-table row counts returned."""
     return ingest_job(spark, data_dir, fresh_dir(spark, "raw_table_ingest"))
+
+
+def word_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus by word and file; return the index it wrote."""
+    return spark.read.parquet(index_job(read_table(spark, data_dir, "corpus_lines"),
+                                        fresh_dir(spark, "word_index_job")))

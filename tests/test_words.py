@@ -83,3 +83,12 @@ def test_approx_top_words_small_capacity_still_bounded(spark):
               for r in words.approx_top_words(lines, capacity=50, support=0.03).collect()}
     for word, estimate in approx.items():
         assert estimate <= exact[word] <= estimate + n / 51 + 1
+
+
+def test_index_by_word_and_file(spark):
+    lines = spark.createDataFrame([("a", "x  y"), ("a", "x"), ("b", "x"), ("b", "")],
+                                  "file_name string, value string")
+    found = {(r.word, r.file_name): (r["count"], r.files, round(r.weight, 6))
+             for r in words.word_index(lines).collect()}
+    assert found == {("x", "a"): (2, 2, 0), ("x", "b"): (1, 2, 0), ("y", "a"): (1, 1, 0.693147),
+                     ("", "a"): (1, 2, 0), ("", "b"): (1, 2, 0)}
