@@ -26,9 +26,10 @@ from claimscope.llm.stores import stored
 from claimscope.llm.words import id_and_bytes, scrambled, slices
 
 STATES, FREQUENT, CLASSES, PIECE = 8, 1 << 17, 1024, 256
-WARM_UP_TOKENS, WARM_UPS, ROUNDS = 2_000_000, 12, 1
+ROUNDS = 13
 END = FREQUENT + CLASSES
 SYMBOLS = END + 1
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def word_key(word: bytes) -> int:
@@ -110,24 +111,29 @@ def _layout(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def expected_counts(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray, move: np.ndarray,
                     emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward recursion over sequences laid end to end: expected
-    starts, moves between states, and symbols by state."""
+    starts, moves between states, and symbols by state. Tokens are put in order
+    of their step, so each step works on one run of columns, a row per state."""
     first, active = _layout(lengths)
-    local = emit[symbols]
-    ahead, scale = np.empty_like(local), np.empty(len(local))
-    for step, n in enumerate(active):
-        at = first[:n] + step
-        now = local[at] * (start if step == 0 else ahead[at - 1] @ move)
-        scale[at] = now.sum(1)
-        ahead[at] = now / scale[at][:, None]
-    back, moves = np.ones_like(local), np.zeros_like(move)
-    for step in range(len(active) - 1, 0, -1):
-        at = first[:active[step]] + step
-        later = local[at] * back[at] / scale[at][:, None]
-        moves += ahead[at - 1].T @ later * move
-        back[at - 1] = later @ move.T
-    state = ahead * back
-    counts = np.stack([np.bincount(symbols, s, SYMBOLS) for s in state.T])
-    return state[first].sum(0), moves, counts
+    ends = np.cumsum(active)
+    steps = list(zip(ends - active, ends))
+    symbols = symbols[np.concatenate([first[:n] + step for step, n in enumerate(active)])].astype(np.intp)
+    local = np.stack([chances.take(symbols) for chances in emit.T])
+    ahead, ones, last = np.empty_like(local), np.ones_like(start), 0
+    for a, b in steps:
+        now = local[:, a:b] * (move.T @ ahead[:, last:last + b - a] if a else start[:, None])
+        scale = 1 / (ones @ now)
+        np.multiply(now, scale, out=ahead[:, a:b])
+        local[:, a:b] *= scale
+        last = a
+    moves, back = np.zeros(move.shape), local[:, :0]
+    for (last, _), (a, b) in zip(steps[-2::-1], steps[:0:-1]):
+        later, before = local[:, a:b], ahead[:, last:last + b - a]
+        later[:, :back.shape[1]] *= back
+        moves += before @ later.T
+        back = move @ later
+        before *= back
+    counts = np.stack([np.bincount(symbols, s, len(emit)) for s in ahead])
+    return ahead[:, :len(first)].sum(1, dtype=float), moves * move, counts
 
 
 def log_likelihood(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray, move: np.ndarray,
@@ -150,17 +156,18 @@ def baum_welch(coded: DataFrame, model: tuple[np.ndarray, ...], prior: np.ndarra
     """The model after one round over ``coded`` (symbols). Texts are cut into
     pieces of 256 tokens, which start like any other. The more different words a
     state shows for its tokens, the more weight ``prior``, the distribution of
-    all words, has in it."""
+    all words, has in it. Tasks compute in single precision and add up in double."""
     shared = coded.sparkSession.sparkContext.broadcast(model)
     states = len(model[0])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [np.zeros_like(x, dtype=float) for x in (shared.value[0], shared.value[1], shared.value[2].T)]
+        start, move, emit = (np.asfortranarray(x, np.float32) for x in shared.value)
+        sums = [np.zeros(x.shape) for x in (start, move, emit.T)]
         for batch in slices(batches, "symbols", 2 << 20):
             parts = batch.column("symbols").to_pylist()
             lengths = np.concatenate([np.diff(np.append(np.arange(0, len(p) // 4, PIECE), len(p) // 4))
                                       for p in parts])
-            found = expected_counts(np.frombuffer(b"".join(parts), np.int32), lengths, *shared.value)
+            found = expected_counts(np.frombuffer(b"".join(parts), np.int32), lengths, start, move, emit)
             sums = [a + b for a, b in zip(sums, found)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(states), pa.int32()),
@@ -171,8 +178,14 @@ def baum_welch(coded: DataFrame, model: tuple[np.ndarray, ...], prior: np.ndarra
         total = sum(np.frombuffer(c.as_py()) for c in table.column("counts"))
         return pa.table({"state": table.column("state").slice(0, 1), "counts": [total.tobytes()]})
 
-    rows = (coded.select("symbols").mapInArrow(expect, "state int, counts binary")
-            .groupBy("state").applyInArrow(add, "state int, counts binary").collect())
+    conf = coded.sparkSession.conf
+    usual = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")  # else the shuffled counts of all rounds stay on disk
+    try:
+        rows = (coded.select("symbols").mapInArrow(expect, "state int, counts binary")
+                .groupBy("state").applyInArrow(add, "state int, counts binary").collect())
+    finally:
+        conf.set(FREE_SHUFFLES, usual)
     counts = np.stack([np.frombuffer(r["counts"]) for r in sorted(rows, key=lambda r: r["state"])])
     start, move, emit = counts[:, 0] + 1, counts[:, 1:1 + states] + 1, counts[:, 1 + states:]
     emit = emit + (1 + (emit > 0.5).sum(1, keepdims=True)) * prior
@@ -189,8 +202,7 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     counts as one unknown word of its class. ``base_score`` is that of single
     token counts, each raised by a half. ``n_known`` counts the text's tokens
     met in training, ``train_tokens`` all tokens trained on. A null text counts
-    as empty. All words of all training texts are counted; the first rounds of
-    training use about two million tokens, the last one all texts."""
+    as empty. Every round of training reads all training texts."""
     texts = id_and_bytes(docs, id_col, text_col, F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = count_words(texts.where("learn"))
     ends = texts.where("learn").count()
@@ -221,11 +233,6 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     model = (np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.02 / (STATES - 1)), emit / emit.sum(0))
     np.fill_diagonal(model[1], 0.98)
     if ends:
-        share = min(1.0, WARM_UP_TOKENS / tokens)
-        sample = stored(learned.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
-                        .select("symbols"), "warm-up-texts")
-        for _ in range(WARM_UPS):
-            model = baum_welch(sample, model, prior)
         for _ in range(ROUNDS):
             model = baum_welch(learned, model, prior)
 

@@ -73,6 +73,34 @@ def test_likelihood_matches_enumeration():
         assert got[i] == pytest.approx(np.log10(total))
 
 
+def test_expected_counts_match_enumeration():
+    rng = np.random.default_rng(4)
+    start, move, emit = rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1] * 5, 2).T
+    symbols, lengths = rng.integers(0, 5, 10), np.array([2, 6, 1, 1])
+    starts, moves, counts = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 5))
+    for at, n in zip(np.cumsum(lengths) - lengths, lengths):
+        text = symbols[at:at + n]
+        paths = list(itertools.product((0, 1), repeat=int(n)))
+        chances = np.array([start[p[0]] * np.prod([move[a, b] for a, b in zip(p, p[1:])])
+                            * np.prod([emit[s, k] for s, k in zip(text, p)]) for p in paths])
+        for path, share in zip(paths, chances / chances.sum()):
+            starts[path[0]] += share
+            np.add.at(moves, (path[:-1], path[1:]), share)
+            np.add.at(counts, (path, text), share)
+    got = hidden_markov.expected_counts(symbols, lengths, start, move, emit)
+    for found, wanted in zip(got, (starts, moves, counts)):
+        assert found == pytest.approx(wanted)
+
+
+def test_every_round_reads_all_training_texts(spark, monkeypatch):
+    docs = spark.range(1000).selectExpr("id as doc_id", "repeat('one two three ', 1000) as text")
+    read = []
+    monkeypatch.setattr(hidden_markov, "baum_welch",
+                        lambda coded, model, prior: read.append(coded.count()) or model)
+    hidden_markov.text_scores(docs, docs["doc_id"] >= 100)
+    assert len(read) > 1 and set(read) == {900}
+
+
 def test_model_beats_token_counts_on_held_out_rows(spark):
     from pyspark.sql import functions as F
     rng = random.Random(3)
