@@ -1,8 +1,7 @@
 """Learned views of the insurance tables, built with Spark ML.
 
-* Complaint topics: descriptions are tokenized, limited to terms common
-  enough to describe a subject, weighted by IDF and grouped by k-means, so
-  complaints can be routed without labels.
+* Complaint topics: descriptions are tokenized, all their words hashed to
+  features and grouped by k-means, so complaints can be routed without labels.
 * Payment default: per policy, features from its history before a cut-off
   date predict whether it has an invalid payment on or after the cut-off.
   Policies are split into training and held-out sets by a hash of the id, so
@@ -16,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import (IDF, CountVectorizer, Normalizer, RegexTokenizer,
-                                StopWordsRemover, VectorAssembler)
+from pyspark.ml.feature import (HashingTF, Normalizer, RegexTokenizer, StopWordsRemover,
+                                VectorAssembler)
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,38 +34,33 @@ TEXT_FEATURES = 1 << 16
 
 
 def complaint_topics(complaints: DataFrame, k: int = TOPICS, seed: int = 7,
-                     max_iter: int = 30, min_doc_share: float = 0.03,
-                     restarts: int = 5) -> DataFrame:
-    """compliantid, policyid, topic (0..k-1; null for an empty description).
-
-    Only terms found in at least ``min_doc_share`` of the descriptions form
-    the vocabulary: rare words in free-text tails would otherwise dominate the
-    distances between complaints about the same subject. k-means is fitted
-    from ``restarts`` seeds and the fit with the lowest cost is kept.
+                     max_iter: int = 30, restarts: int = 5) -> DataFrame:
+    """compliantid, policyid, topic (0..k-1; null for a description without
+    words other than stop words).
+
+    Every word counts, and all count alike: with more weight on rare words, those
+    in free-text tails would dominate the distances between complaints about the
+    same subject. k-means is fitted from ``restarts`` seeds and the fit with the
+    lowest cost is kept.
     """
     docs = complaints.select("compliantid", "policyid",
                              F.coalesce(F.col("description"), F.lit("")).alias("text"))
-    docs = docs.withColumn("has_text", F.length(F.trim("text")) > 0)
-    featurizer = Pipeline(stages=[
+    featurized = PipelineModel([
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+",
                        toLowercase=True, minTokenLength=2),
         StopWordsRemover(inputCol="tokens", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="tf", minDF=min_doc_share, binary=True,
-                        vocabSize=TEXT_FEATURES),
-        IDF(inputCol="tf", outputCol="tfidf"),
-        Normalizer(inputCol="tfidf", outputCol="features"),
-    ]).fit(docs.where("has_text"))
-    features = featurizer.transform(docs.where("has_text")).select("features") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        HashingTF(inputCol="terms", outputCol="tf", binary=True, numFeatures=TEXT_FEATURES),
+        Normalizer(inputCol="tf", outputCol="features"),
+    ]).transform(docs).withColumn("has_words", F.size("terms") > 0)
+    features = featurized.where("has_words").select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fits = [KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed + i,
                        maxIter=max_iter).fit(features) for i in range(restarts)]
     finally:
         features.unpersist()
     best = min(fits, key=lambda m: m.summary.trainingCost)
-    scored = best.transform(featurizer.transform(docs))
-    return scored.select("compliantid", "policyid",
-                         F.when(F.col("has_text"), F.col("topic")).cast("int").alias("topic"))
+    return best.transform(featurized).select(
+        "compliantid", "policyid", F.when(F.col("has_words"), F.col("topic")).cast("int").alias("topic"))
 
 
 def payment_history_features(policies: DataFrame, payments: DataFrame, claims: DataFrame,

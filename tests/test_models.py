@@ -29,6 +29,19 @@ def test_topics_recover_subjects(spark):
     assert all(r.topic is None for r in empty.collect())
 
 
+def test_topics_tell_rare_subjects_apart(spark):
+    # Made-up complaints: two common subjects, two that 1% have each, and two without a subject.
+    subjects = {"refund missing": 200, "agent never called": 200, "windscreen cracked": 4,
+                "brochure misprinted": 4, "to be": 1, "?!": 1}
+    rows = [(f"{text}-{i}", "P1", text) for text, n in subjects.items() for i in range(n)]
+    complaints = spark.createDataFrame(rows, "compliantid string, policyid string, description string")
+    found = {}
+    for row in models.complaint_topics(complaints, k=4).collect():
+        found.setdefault(row.compliantid.rpartition("-")[0], set()).add(row.topic)
+    assert found.pop("to be") == found.pop("?!") == {None}
+    assert sorted(map(tuple, found.values())) == [(0,), (1,), (2,), (3,)]
+
+
 def test_payment_default_held_out(spark):
     folder = scale_dir("sf0.01")
     scored = model_queries.payment_default_model(spark, folder).persist()
