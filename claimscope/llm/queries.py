@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm import (exact_dedup, hidden_markov, jaccard, line_quality, mixing, packing,
-                            substrings, top_k, toxicity)
+                            source_divergence, substrings, top_k, toxicity, warc)
 from claimscope.llm.words import id_and_bytes
 
 
@@ -105,3 +105,17 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _held_out(5, 1)
     scores = hidden_markov.text_scores(_table(spark, folder, "documents"), learn=~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def source_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their terms, and the
+    terms that tell each source from its language."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives of all pages hold: the payload of each page, in full or
+    by reference to an equal one."""
+    archives = warc.write_archives(_table(spark, folder, "pages"))
+    index = warc.capture_index(warc.read_archives(spark, *archives))
+    return index.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
