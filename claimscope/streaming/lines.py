@@ -12,12 +12,16 @@ and the result does not depend on how micro-batches happened to be cut.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from claimscope.functions.text import split_tokens
+from claimscope.streaming.batch_tables import MERGE_EVERY, BatchTable
 
 LINE_STREAM_SCHEMA = StructType([
     StructField("event_id", LongType()),
@@ -28,7 +32,6 @@ LINE_STREAM_SCHEMA = StructType([
 ])
 
 BATCH = "2 seconds"
-ARRIVAL_SLACK = "10 seconds"
 RESEND_WINDOW = "4 minutes"
 RESEND_SLIDE = "2 minutes"
 RESEND_WATERMARK = "5 minutes"
@@ -115,53 +118,76 @@ def event_time_word_windows(lines: DataFrame, window: str = "1 minute",
                     "word", "count"))
 
 
-def stream_word_count(lines: DataFrame, sink_dir: str, checkpoint_dir: str,
-                      available_now: bool = False, processing_time: str = BATCH):
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_start", "word").agg(F.sum("count").alias("count"), F.max("batch_id").alias("batch_id"))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    last = F.max("batch_id").over(Window.partitionBy("batch_start"))
+    return rows.withColumn("last", last).where("batch_id = last").drop("last")
+
+
+def batch_count_table(sink_dir: str, merge_every: int = MERGE_EVERY) -> BatchTable:
+    return BatchTable(f"{sink_dir.rstrip('/')}/counts", "batch_start timestamp, word string, count long",
+                      "batch_start", _summed, merge_every)
+
+
+def batch_preview_table(sink_dir: str, merge_every: int = MERGE_EVERY) -> BatchTable:
+    return BatchTable(f"{sink_dir.rstrip('/')}/previews", "batch_start timestamp, rank int, word string, count long",
+                      "batch_start", _newest, merge_every)
+
+
+def _start(lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str,
+           available_now: bool, processing_time: str) -> StreamingQuery:
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def stream_word_count(lines: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False,
+                      processing_time: str = BATCH, merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Start the per-batch token count of a live feed: counts restart in every
-    2-second arrival batch. Every micro-batch is counted on its own and written
-    to ``sink_dir``; :func:`read_batch_word_counts` adds the parts up. So no
+    2-second arrival batch. Every micro-batch is counted on its own and added to
+    the table under ``sink_dir`` that :func:`read_batch_word_counts` reads. So no
     state is kept, and a line counts however late it is delivered."""
-    from claimscope.streaming.runner import start_epoch_sink
-    return start_epoch_sink(lines, sink_dir, checkpoint_dir, output_mode="append",
-                            available_now=available_now, processing_time=processing_time,
-                            transform=lambda batch, _: batch_word_counts(batch))
+    table = batch_count_table(sink_dir, merge_every)
+    return _start(lines, lambda batch, batch_id: table.add(batch_word_counts(batch), batch_id),
+                  checkpoint_dir, available_now, processing_time)
 
 
 def read_batch_word_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Current (batch_start, word, count) rows written by :func:`stream_word_count`."""
-    from claimscope.streaming.runner import read_epochs
-    schema = StructType([StructField("batch_start", TimestampType()),
-                         StructField("word", StringType()), StructField("count", LongType())])
-    return (read_epochs(spark, sink_dir, schema).groupBy("batch_start", "word")
-            .agg(F.sum("count").alias("count")))
+    """Current (batch_start, word, count) rows of :func:`stream_word_count`."""
+    return batch_count_table(sink_dir).read(spark).drop("batch_id")
 
 
 def start_batch_preview(lines: DataFrame, sink_dir: str, checkpoint_dir: str, n: int = 10,
-                        show: bool = True, available_now: bool = False,
-                        processing_time: str = BATCH):
-    """Live preview: once a 2-second batch is complete (the arrival watermark
-    has passed it), print its ``n`` most frequent tokens and store them under
-    ``sink_dir`` (one folder per micro-batch, overwritten on replay).
-
-    Append mode hands each batch's counts over exactly once and complete, so
-    the top ``n`` is exact for lines delivered within ``ARRIVAL_SLACK``. Later
-    ones are missing from the preview, not from :func:`stream_word_count`.
-    """
-    from claimscope.streaming.runner import epoch_writer
+                        show: bool = True, available_now: bool = False, processing_time: str = BATCH,
+                        merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Live preview: count tokens as :func:`stream_word_count` does, and print
+    and store the ``n`` most frequent ones of every 2-second batch that got lines.
 
-    write = epoch_writer(sink_dir)
+    When a line is delivered late, the preview of its batch is made again from
+    all lines delivered so far. :func:`read_batch_preview` gives the newest
+    preview of each batch."""
+    counts, previews = batch_count_table(sink_dir, merge_every), batch_preview_table(sink_dir, merge_every)
 
     def preview(batch: DataFrame, batch_id: int) -> None:
-        top = top_per_batch(batch, n)
-        write(top, batch_id)
+        counts.add(batch_word_counts(batch), batch_id)
+        touched = batch.select(batch_start().alias("batch_start")).distinct()
+        days = [row[0] for row in touched.select(F.to_date("batch_start")).distinct().collect()]
+        now = counts.read(batch.sparkSession, days).join(touched, "batch_start", "left_semi")
+        top = top_per_batch(now, n)
+        previews.add(top, batch_id)
         if show:
             top.orderBy("batch_start", "rank").show(truncate=False)
 
-    writer = (batch_word_counts(lines.withWatermark("received_at", ARRIVAL_SLACK)).writeStream.outputMode("append")
-              .foreachBatch(preview).option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return _start(lines, preview, checkpoint_dir, available_now, processing_time)
+
+
+def read_batch_preview(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The newest (batch_start, rank, word, count) rows of :func:`start_batch_preview`."""
+    return batch_preview_table(sink_dir).read(spark).drop("batch_id")
 
 
 def stream_preview(counts: DataFrame, n: int = 10, show: bool = False) -> DataFrame:

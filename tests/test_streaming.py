@@ -10,6 +10,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from claimscope.operators import transactions as tx
@@ -174,25 +175,73 @@ def test_event_time_windows_drop_lines_behind_the_watermark(spark):
                       (9, 20, "a"): 1}
 
 
-def test_live_preview_prints_complete_batches_once(spark):
-    from claimscope.streaming.runner import read_epochs as read_sink
-    # Made-up feed: two batches arrive, then a line 30 s later closes them.
+def preview(spark, folder, root, **options):
+    lines = stream_text.stream_lines(spark, "parquet", folder, max_files_per_trigger=1)
+    run_to_end(stream_text.start_batch_preview(lines, f"{root}/out", f"{root}/checkpoint", n=3, show=False,
+                                               available_now=True, **options))
+    got = stream_text.read_batch_preview(spark, f"{root}/out").collect()
+    return sorted((r.batch_start.second, r.rank, r.word, r["count"]) for r in got)
+
+
+def test_live_preview_is_corrected_by_late_lines(spark):
+    # Made-up feed: the last file holds lines of the first batch, much later.
     rows = feed_rows([(1, "t1", 0, 0.1, "b a b c d e f g h i j k"), (2, "t1", 0, 1.0, "b"),
                       (3, "t1", 2, 2.5, "z z y")])
-    closing = feed_rows([(4, "t1", 30, 30.0, "q")])
+    folder, root = tempfile.mkdtemp(prefix="claimscope-feed-"), tempfile.mkdtemp(prefix="claimscope-run-")
+    write_files(folder, [rows, feed_rows([(4, "t1", 30, 30.0, "q")])])
+    second, later = [(2, 1, "z", 2), (2, 2, "y", 1)], [(30, 1, "q", 1)]
+    assert preview(spark, folder, root) == [(0, 1, "b", 3), (0, 2, "a", 1), (0, 3, "c", 1), *second, *later]
+    write_files(folder, [feed_rows([(5, "t1", 1, 1.5, "k k k k"), (6, "t1", 1, 1.6, "c")])], start=2)
+    assert preview(spark, folder, root) == [(0, 1, "k", 5), (0, 2, "b", 3), (0, 3, "c", 2), *second, *later]
+
+
+def test_merged_batches_give_the_same_counts_and_previews(spark):
+    texts = [f"w{i % 3} w{i % 5} w{i % 5}" for i in range(14)]
+    rows = feed_rows([(i, "t1", 0, i % 4 * 86_400 + i % 3, v) for i, v in enumerate(texts)])
     folder = tempfile.mkdtemp(prefix="claimscope-feed-")
-    write_files(folder, [rows, closing])
-    root = tempfile.mkdtemp(prefix="claimscope-run-")
-    query = stream_text.start_batch_preview(
-        stream_text.stream_lines(spark, "parquet", folder, max_files_per_trigger=1),
-        f"{root}/out", f"{root}/checkpoint", n=3, show=False, available_now=True)
-    run_to_end(query)
-    from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                                   TimestampType)
-    schema = StructType([StructField("batch_start", TimestampType()),
-                         StructField("rank", IntegerType()), StructField("word", StringType()),
-                         StructField("count", LongType())])
-    got = read_sink(spark, f"{root}/out", schema)
-    rows_out = sorted((r.batch_start.second, r.rank, r.word, r["count"]) for r in got.collect())
-    assert rows_out == [(0, 1, "b", 3), (0, 2, "a", 1), (0, 3, "c", 1),
-                        (2, 1, "z", 2), (2, 2, "y", 1)]
+    write_files(folder, [[r] for r in rows])
+    results = []
+    for merge_every in (3, 1000):
+        root = tempfile.mkdtemp(prefix="claimscope-run-")
+        found = preview(spark, folder, root, merge_every=merge_every)
+        counts = stream_text.read_batch_word_counts(spark, f"{root}/out").collect()
+        results.append((found, sorted(map(tuple, counts))))
+    assert results[0] == results[1] and sum(c for *_, c in results[0][1]) == 3 * len(texts)
+
+
+def count_table(path, **options):
+    return stream_text.batch_count_table(path, **options)
+
+
+def one_batch(spark, word, n):
+    return spark.createDataFrame([(T0, word, n)], "batch_start timestamp, word string, count long")
+
+
+def test_reads_touch_the_merged_table_and_later_batches_only(spark):
+    path = tempfile.mkdtemp(prefix="claimscope-run-")
+    table = count_table(path, merge_every=4)
+    for batch_id in range(10):
+        table.add(one_batch(spark, f"w{batch_id % 2}", 1), batch_id)
+    current = table.read(spark)
+    assert {(r.word, r["count"]) for r in current.collect()} == {("w0", 5), ("w1", 5)}
+    folders = {os.path.dirname(f).split("/counts/")[1] for f in current.inputFiles()}
+    assert {f for f in folders if f.startswith("batches")} == {f"batches/since=8/batch_id={i}" for i in (8, 9)}
+    assert len([f for f in folders if f.startswith("tables")]) == 1
+
+
+def test_a_restart_during_a_merge_neither_loses_nor_repeats(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="claimscope-run-")
+    table = count_table(path, merge_every=2)
+    table.add(one_batch(spark, "a", 1), 0)
+    table.add(one_batch(spark, "a", 2), 1)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        # Dies before the line that names the merged rows.
+        patched.setattr(type(table.read(spark)), "coalesce", lambda *_: 1 / 0)
+        table.merge(spark, 1)
+    assert len(os.listdir(f"{path}/counts/tables")) == 1
+    totals = lambda: {(r.word, r["count"]) for r in count_table(path).read(spark).collect()}
+    assert totals() == {("a", 3)}
+    for _ in range(2):  # the second time as a replay after another restart
+        restarted = count_table(path, merge_every=2)
+        restarted.add(one_batch(spark, "a", 4), 2)
+        assert totals() == {("a", 7)}
