@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 FIELD_TYPES = ("identity", "number", "string", "date", "phone", "email")
 DEFAULT_NAME_LENGTH = 100
 EMAIL_DOMAIN_RANKS = 5
+NAME_RANGE = 100_000
 EXTRA_COLUMNS = {"full": "full_name", "parent": "parent_row"}
 
 
@@ -102,8 +103,8 @@ class Spec:
 def spec_problems(field_specs: DataFrame) -> DataFrame:
     """Every problem that would stop generation, for all specs in the table:
     spec_name, table_name, field_name, problem (unknown_type, unknown_parent,
-    bad_range)."""
-    fs = field_specs
+    bad_range). An empty ref or value_range counts as a missing one."""
+    fs = field_specs.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in ("ref", "value_range")})
     unknown_type = (fs.where(~F.col("field_type").isin(*FIELD_TYPES)
                              | F.col("field_type").isNull())
                     .select("spec_name", "table_name", "field_name",
@@ -139,7 +140,7 @@ def load_spec(field_specs: DataFrame, spec_name: str) -> Spec:
     for r in sorted(rows, key=lambda r: (r.table_pos, r.field_pos)):
         t = tables.setdefault(r.table_name, TableSpec(r.table_name, r.table_pos, r.records))
         t.fields.append(FieldSpec(r.table_name, r.field_pos, r.field_name, r.field_type, r.seq,
-                                  r.prefix, r.store, r.ref, r.value_range, r.options,
+                                  r.prefix, r.store, r.ref or None, r.value_range or None, r.options,
                                   r.delimiter, r.length))
     return Spec(spec_name, sorted(tables.values(), key=lambda t: t.pos))
 
@@ -220,12 +221,18 @@ def gen_date(f: FieldSpec, seed: int, as_of_year: int) -> Column:
 
 # ---------------------------------------------------------------- lookups
 
-def indexed_names(person_names: DataFrame) -> tuple[DataFrame, int]:
-    """The name list with its 0-based position in name_id order, and its
-    length."""
-    n = person_names.count()
-    idx = (F.row_number().over(Window.orderBy("name_id")) - 1).cast("bigint")
-    return person_names.select(idx.alias("idx"), "name"), n
+def indexed_names(person_names: DataFrame, range_ids: int = NAME_RANGE) -> tuple[DataFrame, int]:
+    """The name list with its 0-based position in name_id order, and its length.
+
+    Names are numbered within ranges of ``range_ids`` ids, one task a range, and
+    moved on by the number of names in the ranges before."""
+    ranged = person_names.withColumn("range", F.floor(F.col("name_id") / range_ids))
+    sizes = ranged.groupBy("range").count()
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("name_id")) - 1
+    numbered = ranged.withColumn("place", place).join(offsets, "range")
+    return numbered.select((F.col("before") + F.col("place")).alias("idx"), "name"), person_names.count()
 
 
 def email_domains(mail_domains: DataFrame) -> DataFrame:
@@ -282,8 +289,9 @@ def make_lookups(person_names: DataFrame, mail_domains: DataFrame) -> Lookups:
 def gen_table(spark: SparkSession, spec: Spec, table: str, seed: int, lookups: Lookups,
                    as_of_year: int, rounding: str = "half_even", scale: float = 1.0,
                    typed: bool = False, keep_helpers: bool = False,
-                   num_partitions: int | None = None) -> DataFrame:
-    """Rows 1..rows of one spec table, fields in spec order.
+                   num_partitions: int | None = None, only: set[str] | None = None) -> DataFrame:
+    """Rows 1..rows of one spec table, fields in spec order. With ``only``, just
+    the named fields are made, and looked-up names only where those need them.
 
     Values are text unless ``typed`` (numbers bigint, dates date).
     ``scale`` multiplies every table's record count, keeping the key
@@ -294,7 +302,10 @@ def gen_table(spark: SparkSession, spec: Spec, table: str, seed: int, lookups: L
     df = spark.range(1, rows + 1, numPartitions=num_partitions).withColumnRenamed("id", "seq")
     last_name: str | None = None
     values: list[Column] = []
-    for f in t.fields:
+    made = [f for f in t.fields if only is None or f.name in only]
+    if any(f.kind == "email" for f in made):
+        made = [f for f in t.fields if f in made or f.kind == "name"]
+    for f in made:
         kind = f.kind
         if kind == "key":
             col = gen_identity(f.prefix, F.col("seq"))
@@ -356,7 +367,7 @@ def field_values(spark: SparkSession, spec: Spec, wanted_field: Callable[[FieldS
         if not wanted:
             continue
         df = gen_table(spark, spec, t.name, seed, lookups, as_of_year, rounding,
-                            typed=True, keep_helpers=True)
+                            typed=True, keep_helpers=True, only={f.name for f in wanted})
         for f in wanted:
             cols = [F.lit(t.name).alias("table_name"), F.lit(f.name).alias("field_name"),
                     F.col("seq"), F.col(f.name).alias("value")]

@@ -114,3 +114,25 @@ def test_broken_spec_fails_before_writing(spark, folder):
     with pytest.raises(ValueError, match="unknown_type"):
         synthetic_dataset_job(spark, folder, out, "broken", seed=1, as_of_year=2026)
     assert not os.path.exists(out)
+
+
+@pytest.mark.parametrize("query", [g.gen_identity, g.gen_number, g.gen_choice, g.gen_phone])
+def test_fields_without_names_need_no_join(spark, folder, query):
+    assert "Join" not in query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_empty_rules_count_as_missing(spark, folder):
+    specs = read_table(spark, folder, "field_specs").where("spec_name = 'insurance'")
+    emptied = specs.withColumns({c: F.coalesce(c, F.lit("")) for c in ("ref", "value_range")})
+    assert synth.spec_problems(emptied).count() == 0
+    assert synth.load_spec(emptied, "insurance") == synth.load_spec(specs, "insurance")
+    undated = emptied.withColumn("value_range", F.lit(""))
+    problems = {(r.field_name, r.problem) for r in synth.spec_problems(undated).collect()}
+    assert problems == {(r.field_name, "bad_range") for r in specs.where("field_type = 'date'").collect()}
+
+
+def test_names_are_numbered_across_ranges(spark):
+    ids = [1, 2, 5, 9, 10, 11, 40, 41, 1000]
+    names = spark.createDataFrame([(i, f"n{i}") for i in reversed(ids)], "name_id long, name string")
+    numbered, n = synth.indexed_names(names, range_ids=10)
+    assert n == len(ids) and {tuple(r) for r in numbered.collect()} == {(k, f"n{i}") for k, i in enumerate(ids)}
