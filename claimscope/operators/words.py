@@ -132,3 +132,26 @@ def approx_top_words(lines: DataFrame, column: str = "value", support: float = 0
     cut = n * F.lit(support) - n / F.lit(capacity + 1)
     return (merged.where(F.col("word").isNotNull() & (F.col("count_estimate") >= cut))
             .select("word", F.col("count_estimate").cast("bigint").alias("count_estimate")))
+
+
+def phrase_index(lines: DataFrame) -> DataFrame:
+    """(first_word, second_word, count, strength) for neighbouring words of a line
+    (column ``value``) that come together more often than by chance.
+
+    Words are parted by spaces. With N pairs in all, a pair is expected f * s / N
+    times, where f pairs start with its first word and s end with its second.
+    ``strength`` is the pair's log-likelihood gain, count * ln(count * N / (f * s)).
+    Totals are taken from the counted pairs, so a frequent word costs its
+    neighbours, not its occurrences."""
+    words = lines.select(F.array_remove(F.split("value", " "), "").alias("words")).where("size(words) > 1")
+    pairs = words.select(F.expr("inline(arrays_zip(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1)))"))
+    counts = (pairs.toDF("first_word", "second_word").groupBy("first_word", "second_word")
+              .agg(F.count("*").alias("count")))
+    total = counts.agg(F.sum("count").cast("decimal(19,0)").alias("total"))
+    summed = counts.withColumns({name: F.sum("count").over(Window.partitionBy(word)).cast("decimal(19,0)")
+                                 for name, word in (("starts", "first_word"), ("ends", "second_word"))})
+    together = F.col("count").cast("decimal(19,0)") * F.col("total")
+    by_chance = F.col("starts") * F.col("ends")
+    return summed.crossJoin(F.broadcast(total)).where(together > by_chance).select(
+        "first_word", "second_word", "count",
+        (F.col("count") * F.log(together.cast("double") / by_chance.cast("double"))).alias("strength"))

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("customers", "policies", "claims", "complaints", "payments", "corpus_lines",
-          "line_stream", "person_names", "mail_domains", "field_specs")
+          "line_stream", "claim_reviews", "premium_dues", "person_names", "mail_domains", "field_specs")
 
 
 def data_root() -> str:
