@@ -4,7 +4,7 @@ The link graph is bipartite: customer ids on one side, contact values (a
 usable email or phone) on the other. Connected components are found by
 min-label propagation over that graph -- each contact takes the smallest
 label of its customers, each customer the smallest label of its contacts --
-followed by a pointer jump (a customer adopts its label's label) each round.
+with a pointer jump (a customer adopts its label's label) before each later round.
 No pairs within a contact group are ever formed, so a contact shared by a huge
 number of customers costs one aggregate (combined map-side) and one join, in
 which hot contacts -- found once per run from a sample -- are salted.
@@ -48,18 +48,23 @@ def contact_edges(customers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _round(edges: DataFrame, labels: DataFrame, hot_contacts: DataFrame | None) -> DataFrame:
-    """One propagation round plus a pointer jump; ``moved`` marks customers
-    whose label went down this round."""
-    contact_label = (edges.join(labels, "customerid")
+def _jump(labels: DataFrame) -> DataFrame:
+    """Customers with their label's own label. ``labels`` are stored, so looking
+    for hot ones costs a short scan."""
+    above = labels.select(F.col("customerid").alias("label"), F.col("label").alias("above"))
+    return (skew_join(labels.select("customerid", "label"), above, "label", "left")
+            .select("customerid", F.least("label", "above").alias("label")))
+
+
+def _round(edges: DataFrame, labels: DataFrame, jumped: DataFrame, hot_contacts: DataFrame | None) -> DataFrame:
+    """One propagation round from ``jumped``; ``moved`` marks customers whose
+    label is below the one in ``labels``."""
+    contact_label = (edges.join(jumped, "customerid")
                      .groupBy("contact").agg(F.min("label").alias("label")))
     pulled = (salted_join(edges, contact_label, "contact", "inner", hot_contacts)
               .groupBy("customerid").agg(F.min("label").alias("label")))
-    above = labels.select(F.col("customerid").alias("label"), F.col("label").alias("above"))
-    jumped = (skew_join(pulled, above, "label", "left")
-              .select("customerid", F.least("label", F.coalesce("above", "label")).alias("label")))
     previous = labels.select("customerid", F.col("label").alias("_before"))
-    return (jumped.join(previous, "customerid")
+    return (pulled.join(previous, "customerid")
             .select("customerid", "label", (F.col("label") < F.col("_before")).alias("moved")))
 
 
@@ -68,12 +73,13 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     work_root(spark)
     edges = edges.checkpoint()
-    labels = edges.select("customerid").distinct().withColumn("label", F.col("customerid"))
+    labels = jumped = edges.select("customerid").distinct().withColumn("label", F.col("customerid"))
     hot_contacts = hot_keys(edges, "contact")
     while True:
-        labels = _round(edges, labels, hot_contacts).checkpoint()
+        labels = _round(edges, labels, jumped, hot_contacts).checkpoint()
         if labels.where(F.col("moved")).limit(1).count() == 0:
             return labels.select("customerid", "label")
+        jumped = _jump(labels)
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
