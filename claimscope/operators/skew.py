@@ -32,29 +32,24 @@ SALT = "_salt"
 SPLITS = "_splits"
 
 
-def _sample_keys(df: DataFrame, key: str, sample_fraction: float, seed: int) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction,
-                                                               seed=seed)
-
-
 def hot_keys(df: DataFrame, key: str, min_share: float = MIN_SHARE,
              sample_fraction: float = SAMPLE_FRACTION, seed: int = 29) -> DataFrame | None:
     """(key, _splits) for keys holding at least ``min_share`` of a seeded
     sample of ``df`` -- at most ``1 / min_share`` of them -- as a small local
     DataFrame; None when there is no hot key."""
-    spark = df.sparkSession
-    sampled = _sample_keys(df, key, sample_fraction, seed).count()
-    if sampled == 0:
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
+    # The rollup's row without a key counts the whole sample, so it comes first.
+    counts = (sample.rollup(key).agg(F.count(F.lit(1)).alias("_n"))
+              .orderBy(F.desc("_n"), F.asc_nulls_first(key)).limit(int(1 / min_share) + 1).collect())
+    if not counts:
         return None
-    floor_count = max(2, int(min_share * sampled))
-    counts = (_sample_keys(df, key, sample_fraction, seed).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= floor_count))
-    found = counts.limit(int(1 / min_share) + 1).collect()
-    if not found:
+    floor_count = max(2, int(min_share * counts[0]["_n"]))
+    rows = [(r[key], max(2, ceil(r["_n"] / sample_fraction / SPLIT_ROWS)))
+            for r in counts[1:] if r["_n"] >= floor_count]
+    if not rows:
         return None
     schema = StructType(list(df.select(key).schema.fields) + [StructField(SPLITS, IntegerType())])
-    rows = [(r[key], max(2, ceil(r["_n"] / sample_fraction / SPLIT_ROWS))) for r in found]
-    return spark.createDataFrame(rows, schema)
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def skew_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
