@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from claimscope.llm.stores import stored
 from claimscope.llm.words import id_and_bytes, slices
 
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordTokens:
     """Token ids of texts, as little-endian unsigned 32-bit values.
 
     Valid for tokenizers that drop white space and never join words across it.
-    Words recur, so the tokens of a bounded number of them are remembered."""
+    Words recur, so the tokens of a bounded number of them are remembered. When
+    that many are known they become the older half, of which those that come up
+    again are kept; the rest is forgotten the next time."""
 
     loaded: dict[int, WordTokens] = {}
 
@@ -40,6 +42,7 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> WordTokens:
@@ -50,16 +53,20 @@ class WordTokens:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+        words = set(chain.from_iterable(split))
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = list(set(chain.from_iterable(split)))
+            self.older, self.known, new = self.known, {}, words
+        self.known.update((w, self.older[w]) for w in new.intersection(self.older))
+        new = list(new.difference(self.older))
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part],
                                                        add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes())
-                              for w, e in zip(part, encoded))
+            ids = [e.ids for e in encoded]
+            data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            ends = (4 * np.cumsum([len(i) for i in ids])).tolist()
+            self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
