@@ -1,12 +1,19 @@
 """Score texts for toxicity with two Kneser-Ney models.
 
-One model learns how words are spelled in texts marked toxic, the other in
-texts that are not. A word's evidence is the difference of its two
-log-likelihoods per character, so inflected and unseen forms of an abusive
-expression count as well. Both models back off to the same counts of short
-contexts, so what is rare in either is judged alike. A text is scored by its
-mean evidence and by its strongest words, so that a few abusive words count in
-a long text.
+One model learns from texts marked toxic, the other from texts that are not. A
+word's evidence is the difference of its two log-likelihoods, which are taken in
+two ways:
+
+* By its spelling, per character, so inflected and unseen forms of an abusive
+  expression count as well. Only the longest contexts are counted by class.
+  Shorter ones count the different characters before them, in both classes
+  together, so what is rare in either is judged alike.
+* As a whole, by how many texts of either class hold it, backed off to how many
+  hold it at all. So an abusive word counts in a language that the toxic texts
+  hardly use, whose spelling alone would speak against it.
+
+A text is scored by its mean evidence and by its strongest words, so that a few
+abusive words count in a long text.
 """
 
 from __future__ import annotations
@@ -25,8 +32,8 @@ from claimscope.llm.fitting import logistic, probability
 from claimscope.llm.stores import stored
 from claimscope.llm.words import id_and_bytes, scrambled, slices
 
-ORDER, SHARED_ORDER, DISCOUNT = 4, 1, 0.75
-TOP = (1, 4, 16)
+ORDER, DISCOUNT, WORD_DISCOUNT = 4, 0.75, 1.5
+TOP, TOP_WORDS = (1, 4, 16), (1, 3, 10)
 TRAINING_ROWS = 8_000
 REMEMBERED_WORDS = 400_000
 
@@ -63,16 +70,20 @@ class Spelling:
     was seen, and the ratio of the back-off weights of each history."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray):
-        """``counts``: occurrences of each word by class."""
+        """``counts``: texts of each class that hold a word."""
         text, word, before = _positions(words)
         use = before > 0
         chance = np.full((use.sum(), 2), 1 / 256)
         self.grams, self.histories = [], []
-        for order, (gram, history) in enumerate(_contexts(text, before), 1):
-            grams, first, index = np.unique(gram[use], return_index=True, return_inverse=True)
-            weights = np.ones((len(index), 2)) if order <= SHARED_ORDER else counts[word[use]]
-            totals = np.stack([np.bincount(index, w) for w in weights.T], 1)
-            histories, of = np.unique(history[use][first], return_inverse=True)
+        contexts = [(gram[use], history[use]) for gram, history in _contexts(text, before)]
+        for order, (gram, history) in enumerate(contexts, 1):
+            grams, first, index = np.unique(gram, return_index=True, return_inverse=True)
+            if order < ORDER:
+                longer = np.unique(contexts[order][0], return_index=True)[1]
+                totals = np.repeat(np.bincount(index[longer], minlength=len(grams))[:, None], 2, 1)
+            else:
+                totals = np.stack([np.bincount(index, w) for w in counts[word[use]].T], 1)
+            histories, of = np.unique(history[first], return_inverse=True)
             sums = np.stack([np.bincount(of, t) for t in totals.T], 1)
             kinds = np.stack([np.bincount(of, t > 0) for t in totals.T], 1)
             left = np.where(sums > 0, DISCOUNT * kinds / np.maximum(sums, 1), 1)
@@ -81,6 +92,17 @@ class Spelling:
             chance = seen[index]
             self.grams.append((grams, np.log(seen[:, 1] / seen[:, 0])))
             self.histories.append((histories, np.log(left[:, 1] / left[:, 0])))
+        self.whole = dict(zip(words, self._whole(counts).tolist()))
+
+    @staticmethod
+    def _whole(counts: np.ndarray) -> np.ndarray:
+        """Evidence of known words taken as a whole; that of others is 0. The
+        discount is above 1, since a word of a single text tells little."""
+        texts = np.maximum(counts.sum(0), 1)
+        kept = np.maximum(counts - WORD_DISCOUNT, 0) / texts
+        left = 1 - kept.sum(0)
+        chance = kept + left * (counts.sum(1) / max(counts.sum(), 1))[:, None]
+        return np.log(chance[:, 1] / chance[:, 0] * left[0] / left[1])
 
     @staticmethod
     def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray
@@ -110,7 +132,8 @@ class Evidence(dict):
     def __init__(self, model: Spelling):
         self.model = model
 
-    def of(self, texts: list[bytes]) -> list[np.ndarray]:
+    def of(self, texts: list[bytes]) -> np.ndarray:
+        """Features of each text."""
         split = [text.lower().split() for text in texts]
         new = set(chain.from_iterable(split)).difference(self)
         if len(self) + len(new) > REMEMBERED_WORDS:
@@ -120,15 +143,19 @@ class Evidence(dict):
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
             self.update(zip(part, self.model.evidence(part).tolist()))
-        return [np.fromiter(map(self.__getitem__, words), float, len(words)) for words in split]
+        whole = self.model.whole
+        return np.array([features(np.fromiter(map(self.__getitem__, words), float, len(words)), TOP)
+                         + features(np.array([whole[w] for w in whole.keys() & set(words)]), TOP_WORDS)[1:]
+                         for words in split])
 
 
-def features(values: np.ndarray) -> list[float]:
-    """A text's mean evidence, and the mean of its strongest words."""
+def features(values: np.ndarray, top: tuple[int, ...]) -> list[float]:
+    """Mean of the evidence, and the means of the strongest words. Words that
+    are missing from these count as 0."""
     if not len(values):
-        return [0.0] * (1 + len(TOP))
-    strongest = np.sort(np.partition(values, -min(max(TOP), len(values)))[-max(TOP):])[::-1]
-    return [values.mean(), *(strongest[:n].sum() / n for n in TOP)]
+        return [0.0] * (1 + len(top))
+    strongest = np.sort(np.partition(values, -min(max(top), len(values)))[-max(top):])[::-1]
+    return [values.mean(), *(strongest[:n].sum() / n for n in top)]
 
 
 def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.ndarray, np.ndarray]:
@@ -145,7 +172,7 @@ def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.nda
         counts = (Counter(), Counter())
         for batch in batches:
             for text, part in zip(batch.column("text").to_pylist(), batch.column("part").to_pylist()):
-                counts[part].update(text.lower().split())
+                counts[part].update(set(text.lower().split()))
         for label, found in enumerate(counts):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64()),
@@ -168,13 +195,13 @@ def train(texts: DataFrame, rows: int = TRAINING_ROWS) -> tuple[Spelling, np.nda
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Evidence(shared.value)
         for batch in slices(batches):
-            found = [features(v) for v in known.of(batch.column("text").to_pylist())]
+            found = known.of(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.list_(pa.float64())), batch.column("label")], ["x", "label"])
+                [pa.array(found.tolist(), pa.list_(pa.float64())), batch.column("label")], ["x", "label"])
 
     rest = sample.where("part = 2").select("text", F.col("label").cast("int")).mapInArrow(
         describe, "x array<double>, label int").collect()
-    x = np.array([r["x"] for r in rest]).reshape(len(rest), 1 + len(TOP))
+    x = np.array([r["x"] for r in rest]).reshape(len(rest), 1 + len(TOP) + len(TOP_WORDS))
     y = np.array([r["label"] for r in rest], float)
     scale = np.maximum(np.abs(x).max(0, initial=0), 1e-9)
     return model, scale, logistic(x / scale, y)
@@ -195,7 +222,7 @@ def toxicity(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
         model, scale, weights = shared.value
         known = Evidence(model)
         for batch in slices(batches):
-            x = np.array([features(v) for v in known.of(batch.column("text").to_pylist())])
+            x = known.of(batch.column("text").to_pylist())
             logit = (x / scale) @ weights[:-1] + weights[-1]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(probability(logit))],

@@ -37,6 +37,26 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in scores)
 
 
+def test_toxicity_in_a_rare_language(spark):
+    # Two invented languages; the rare one has insults of its own, built like its other words.
+    rng = random.Random(7)
+    def word(letters):
+        return "".join(rng.choice(letters) for _ in range(rng.randint(3, 7)))
+    common, rare = ([word(letters) for _ in range(400)] for letters in ("aeioumnst", "bdfgkrvyz"))
+    insults = {True: [word("bdfgkrvyz") for _ in range(3)], False: [word("aeioumnst") for _ in range(3)]}
+    rows = []
+    for i in range(1500):
+        is_rare, toxic = i % 8 == 0, i % 5 == 0
+        words = rng.choices(rare if is_rare else common, k=40)
+        rows.append((i, " ".join(words + insults[is_rare] * toxic), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    known = docs.where("doc_id < 1000").selectExpr("doc_id as id", "cast(text as binary) as text", "label")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity(docs.where("doc_id >= 1000"), known).collect()}
+    own = [(scores[i] >= 0.3, label) for i, _, label in rows[1000:] if i % 8 == 0]
+    assert sum(hit for hit, label in own if label) >= 0.9 * sum(label for _, label in own)
+    assert sum(hit for hit, label in own if not label) <= 2
+
+
 def test_quality_on_held_out_rows(spark):
     rows = made_up_rows(lambda words, rng: "\n".join(["A fine line.", *(w.upper() + " $$ %%" for w in words)]))
     rows = [(i, text, 1 - label) for i, text, label in rows]
@@ -92,6 +112,24 @@ def test_expected_counts_match_enumeration():
         assert found == pytest.approx(wanted)
 
 
+def test_pieces_share_the_token_at_a_cut():
+    starts, lengths, inner = hidden_markov.pieces(np.array([3, 256, 600]))
+    assert starts.tolist() == [0, 3, 259, 514, 770] and lengths.tolist() == [3, 256, 256, 257, 89]
+    assert inner.tolist() == [False, False, False, True, True]
+
+
+def test_cut_texts_give_the_same_moves():
+    """Where each symbol belongs to one state, cutting a text loses nothing."""
+    start, move = np.array([0.9, 0.1]), np.array([[0.7, 0.3], [0.4, 0.6]])
+    emit = np.array([[1, 0], [0, 1.0]])
+    symbols = np.random.default_rng(5).integers(0, 2, 1500)
+    whole = hidden_markov.expected_counts(symbols, np.array([1500]), start, move, emit)
+    starts, lengths, inner = hidden_markov.pieces(np.array([1500]))
+    cut = np.concatenate([symbols[a:a + n] for a, n in zip(starts, lengths)])
+    for found, wanted in zip(hidden_markov.expected_counts(cut, lengths, start, move, emit, inner), whole):
+        assert found == pytest.approx(wanted)
+
+
 def test_every_round_reads_all_training_texts(spark, monkeypatch):
     docs = spark.range(1000).selectExpr("id as doc_id", "repeat('one two three ', 1000) as text")
     read = []
