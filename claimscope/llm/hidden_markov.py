@@ -19,14 +19,15 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.llm.stores import stored
-from claimscope.llm.words import id_and_bytes, scrambled, slices
+from claimscope.llm.words import id_and_bytes, slices
 
 STATES, FREQUENT, CLASSES, PIECE = 8, 1 << 17, 1024, 256
-ROUNDS = 13
+ROUNDS, FAN_IN = 13, 256
 END = FREQUENT + CLASSES
 SYMBOLS = END + 1
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,7 +39,7 @@ def word_key(word: bytes) -> int:
 
 def ending_class(word: bytes) -> int:
     """Class of a rare word, from its last four bytes."""
-    return int(scrambled(np.frombuffer(word[-4:].rjust(8, b"\0"), np.uint64))[0] % np.uint64(CLASSES))
+    return (int.from_bytes(word[-4:], "little") * 0x9E3779B1 & 0xFFFFFFFF) * CLASSES >> 32
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -108,11 +109,28 @@ def _layout(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumsum(lengths) - lengths)[order], np.searchsorted(-lengths[order], -steps, "left")
 
 
+def pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts laid end to end, cut every 256 tokens: for each piece, where it
+    starts, its length, and whether it goes on from the piece before. Then its
+    first token is that piece's last, so the move across the cut is in it."""
+    counts = np.maximum(-(-lengths // PIECE), 1)
+    text = np.repeat(np.arange(len(lengths)), counts)
+    cut = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * PIECE
+    inner = cut > 0
+    return ((np.cumsum(lengths) - lengths)[text] + cut - inner,
+            np.minimum(PIECE, lengths[text] - cut) + inner, inner)
+
+
 def expected_counts(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray, move: np.ndarray,
-                    emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                    emit: np.ndarray, inner: np.ndarray | None = None
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Forward-backward recursion over sequences laid end to end: expected
     starts, moves between states, and symbols by state. Tokens are put in order
-    of their step, so each step works on one run of columns, a row per state."""
+    of their step, so each step works on one run of columns, a row per state.
+    ``inner`` marks sequences that go on from another one: their first token is
+    no start, is counted there, and may have any state, as often as usual."""
+    inner = np.zeros(len(lengths), bool) if inner is None else inner[np.argsort(-lengths, kind="stable")]
+    usual = np.linalg.matrix_power(move.astype(float), 1024)[0].astype(start.dtype)
     first, active = _layout(lengths)
     ends = np.cumsum(active)
     steps = list(zip(ends - active, ends))
@@ -120,7 +138,8 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray,
     local = np.stack([chances.take(symbols) for chances in emit.T])
     ahead, ones, last = np.empty_like(local), np.ones_like(start), 0
     for a, b in steps:
-        now = local[:, a:b] * (move.T @ ahead[:, last:last + b - a] if a else start[:, None])
+        now = local[:, a:b] * (move.T @ ahead[:, last:last + b - a] if a else
+                               np.where(inner, usual[:, None], start[:, None]))
         scale = 1 / (ones @ now)
         np.multiply(now, scale, out=ahead[:, a:b])
         local[:, a:b] *= scale
@@ -132,6 +151,7 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray,
         moves += before @ later.T
         back = move @ later
         before *= back
+    ahead[:, :len(first)][:, inner] = 0
     counts = np.stack([np.bincount(symbols, s, len(emit)) for s in ahead])
     return ahead[:, :len(first)].sum(1, dtype=float), moves * move, counts
 
@@ -153,39 +173,45 @@ def log_likelihood(symbols: np.ndarray, lengths: np.ndarray, start: np.ndarray,
 
 
 def baum_welch(coded: DataFrame, model: tuple[np.ndarray, ...], prior: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The model after one round over ``coded`` (symbols). Texts are cut into
-    pieces of 256 tokens, which start like any other. The more different words a
+    """The model after one round over ``coded`` (symbols). The more different words a
     state shows for its tokens, the more weight ``prior``, the distribution of
-    all words, has in it. Tasks compute in single precision and add up in double."""
-    shared = coded.sparkSession.sparkContext.broadcast(model)
+    all words, has in it. Tasks compute in single precision and add up in double. Their sums are added
+    by ``FAN_IN`` at a time, so no group grows with the number of tasks."""
+    shared = coded.sparkSession.sparkContext.broadcast([x.astype(np.float32) for x in model])
     states = len(model[0])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, move, emit = (np.asfortranarray(x, np.float32) for x in shared.value)
+        start, move, emit = (np.asfortranarray(x) for x in shared.value)
         sums = [np.zeros(x.shape) for x in (start, move, emit.T)]
         for batch in slices(batches, "symbols", 2 << 20):
             parts = batch.column("symbols").to_pylist()
-            lengths = np.concatenate([np.diff(np.append(np.arange(0, len(p) // 4, PIECE), len(p) // 4))
-                                      for p in parts])
-            found = expected_counts(np.frombuffer(b"".join(parts), np.int32), lengths, start, move, emit)
+            starts, lengths, inner = pieces(np.array([len(p) // 4 for p in parts]))
+            at = np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+            found = expected_counts(np.frombuffer(b"".join(parts), np.int32)[at], lengths, start, move, emit, inner)
             sums = [a + b for a, b in zip(sums, found)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(states), pa.int32()),
+            [pa.array(range(states), pa.int32()), pa.array([TaskContext.get().partitionId()] * states, pa.int32()),
              pa.array([np.concatenate([sums[0][k:k + 1], sums[1][k], sums[2][k]]).tobytes()
-                       for k in range(states)], pa.binary())], ["state", "counts"])
+                       for k in range(states)], pa.binary())], ["state", "task", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c.as_py()) for c in table.column("counts"))
-        return pa.table({"state": table.column("state").slice(0, 1), "counts": [total.tobytes()]})
+        return table.slice(0, 1).set_column(2, "counts", pa.array([total.tobytes()]))
 
     conf = coded.sparkSession.conf
     usual = conf.get(FREE_SHUFFLES, "false")
     conf.set(FREE_SHUFFLES, "true")  # else the shuffled counts of all rounds stay on disk
     try:
-        rows = (coded.select("symbols").mapInArrow(expect, "state int, counts binary")
-                .groupBy("state").applyInArrow(add, "state int, counts binary").collect())
+        schema = "state int, task int, counts binary"
+        sums, tasks = coded.select("symbols").mapInArrow(expect, schema), coded.rdd.getNumPartitions()
+        while tasks > 0:
+            sums = (sums.withColumn("task", F.expr(f"task div {FAN_IN}").cast("int"))
+                    .groupBy("state", "task").applyInArrow(add, schema))
+            tasks = (tasks - 1) // FAN_IN
+        rows = sums.collect()
     finally:
         conf.set(FREE_SHUFFLES, usual)
+        shared.destroy()  # else the driver keeps the models of all rounds
     counts = np.stack([np.frombuffer(r["counts"]) for r in sorted(rows, key=lambda r: r["state"])])
     start, move, emit = counts[:, 0] + 1, counts[:, 1:1 + states] + 1, counts[:, 1 + states:]
     emit = emit + (1 + (emit > 0.5).sum(1, keepdims=True)) * prior
