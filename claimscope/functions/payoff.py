@@ -58,14 +58,14 @@ def payoff_amounts(amount: Column, tenure: Column, rate: float = DEFAULT_RATE) -
 
 
 def payoff_current_and_matured(amount: Column, tenure: Column, start_year: Column,
-                               as_of_year: int, rate: float = DEFAULT_RATE) -> Column:
+                               as_of_year: int | Column, rate: float = DEFAULT_RATE) -> Column:
     """Struct ``(current, matured)`` from one pass over the policy years.
 
     ``current`` is the amount of the year equal to ``as_of_year`` (0 when the
     as-of year is outside the schedule), ``matured`` the last amount (0 for an
     empty schedule). Only the running value is kept, so no array is built.
     """
-    offset = F.lit(int(as_of_year)).cast("bigint") - start_year.cast("bigint")
+    offset = F.lit(as_of_year).cast("bigint") - start_year.cast("bigint")
     init = F.struct(F.lit(0).cast("bigint").alias("k"), amount.cast("bigint").alias("value"),
                     F.lit(0).cast("bigint").alias("current"))
 

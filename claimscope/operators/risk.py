@@ -101,9 +101,10 @@ def payoff_schedule(terms: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
     return rows.select("policyid", *TERM_COLUMNS, year.alias("year"), "payoff")
 
 
-def with_payoff_values(rows: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR,
+def with_payoff_values(rows: DataFrame, as_of_year: int | Column = DEFAULT_AS_OF_YEAR,
                        rate: float = DEFAULT_RATE) -> DataFrame:
-    """Add ``current`` and ``matured`` to rows carrying the three terms."""
+    """Add ``current`` and ``matured`` to rows carrying the three terms; the
+    as-of year may differ from row to row."""
     values = payoff_current_and_matured(F.col("amount"), F.col("tenure"),
                                         F.col("start_year"), as_of_year, rate)
     complete = _terms_complete()

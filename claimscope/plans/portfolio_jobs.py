@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.operators import cover, journeys, premiums, words
+from claimscope.operators import backtest, cover, journeys, premiums, words
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,13 @@ def exposure_analysis_job(policies: DataFrame, claims: DataFrame, out_dir: str,
     return _written(cover.exposure_analysis(policies, claims, as_of_year), out_dir, "exposure")
 
 
+def claim_risk_backtest_job(customers: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame,
+                            reviews: DataFrame, out_dir: str) -> str:
+    """Write every investigated claim with its finding and the rating it would
+    have had beforehand to ``ratings``."""
+    return _written(backtest.claim_ratings(customers, policies, claims, payments, reviews), out_dir, "ratings")
+
+
 def phrase_index_job(lines: DataFrame, out_dir: str) -> str:
     """Write the phrases of a corpus to ``phrases``."""
     return _written(words.phrase_index(lines), out_dir, "phrases")

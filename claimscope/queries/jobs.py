@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimscope.operators.backtest import rating_hits
 from claimscope.plans import portfolio_jobs
 from claimscope.plans.claims_jobs import (claim_risk_report_job as risk_job,
                                           transaction_summary_job as summary_job)
@@ -75,6 +76,15 @@ def exposure_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh_dir(spark, "exposure_analysis_job"), AS_OF_YEAR))
 
 
+def claim_risk_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate all investigated claims as of the day before them; return how many
+    of each rating were confirmed as fraud, by year."""
+    tables = load_insurance_tables(spark, data_dir, ("customers", "policies", "claims", "payments"))
+    return rating_hits(spark.read.parquet(portfolio_jobs.claim_risk_backtest_job(
+        **tables, reviews=read_table(spark, data_dir, "claim_reviews"),
+        out_dir=fresh_dir(spark, "claim_risk_backtest_job"))))
+
+
 def phrase_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the phrases of the corpus; return the index it wrote."""
     return spark.read.parquet(portfolio_jobs.phrase_index_job(

@@ -8,8 +8,9 @@ import tempfile
 import pytest
 
 from claimscope.operators import cover, premiums, words
+from claimscope.operators.backtest import rating_hits
 from claimscope.operators.journeys import customer_journeys
-from claimscope.plans.portfolio_jobs import claim_cover_check_job
+from claimscope.plans.portfolio_jobs import claim_cover_check_job, claim_risk_backtest_job
 from claimscope.schemas import RAW_COLUMNS
 
 
@@ -93,3 +94,30 @@ def test_phrases(spark):
     got = {(r.first_word, r.second_word): r["count"] for r in words.phrase_index(lines).collect()}
     # (b, a) is as frequent as (a, b), but less than its words let expect.
     assert got == {("a", "a"): 2, ("b", "c"): 2, ("b\tc", "d"): 1, ("a", "b"): 1}
+
+
+def test_claims_are_rated_by_what_was_known(spark):
+    customers = raw(spark, "customers", [("1",)])
+    policies = raw(spark, "policies", [("P1", "1", "9", "1000", "5", "2020-01-01"), ("P2", "9", "9", "1000", "5", "2020-01-01"),
+                                       ("P3", "1", "9", "x", "5", "2020-01-01"), ("P4", "1", "9", "1000", "0", "2020-01-01"),
+                                       ("P4", "1", "9", "1000", "5", "2020-01-01")])
+    payments = raw(spark, "payments", [(str(i), p, None, status, day) for i, (p, status, day) in enumerate([
+        ("P1", "received", "2021-01-01"), ("P1", "notreceived", "2021-06-01"), ("P1", "late", "soon"),
+        ("P2", "received", "2021-01-01"), ("P2", "notreceived", "2021-01-01")])])
+    claims = raw(spark, "claims", [claim("a", "P1", "2021-06-01"), claim("b", "P1", "2021-06-02"), claim("c", "P2", "2022-01-01"),
+                                   claim("d", "P3", "2022-01-01"), claim("e", "P4", "2022-01-01"), claim("f", None, "2022-01-01"),
+                                   claim("g", "P1", "2025-01-01"), claim("h", "P1", "never"), claim("i", "P1", "2022-01-01"),
+                                   claim("a", "P1", "2021-06-01")])
+    day = dt.date(2023, 1, 1)
+    reviews = [(1, c, " Cleared ", day) for c in "abcdefgh"] + [
+        (2, "a", "CONFIRMED", day), (3, "a", "open", day), (4, "i", "open", day), (0, "b", "confirmed", dt.date(2022, 1, 1))]
+    reviews = spark.createDataFrame(reviews, "review_id long, claimid string, outcome string, decided_on date")
+    # Payoffs of 1000 over five years: 1250, 1562, 1952, 2440, 3050.
+    out = tempfile.mkdtemp(prefix="claimscope-out-")
+    for _ in range(2):  # a rerun replaces the ratings
+        path = claim_risk_backtest_job(customers, policies, claims, payments, reviews, out)
+    got = {r.claimid: (r.rating, r.outcome) for r in spark.read.parquet(path).collect()}
+    assert got == {"a": ("low", "confirmed"), "b": ("high", "cleared"), "c": ("low", "cleared"), "d": ("unrated", "cleared"),
+                   "e": ("high", "cleared"), "f": ("unrated", "cleared"), "g": ("high", "cleared")}
+    assert {tuple(r) for r in rating_hits(spark.read.parquet(path)).where("year = 2021").collect()} == {
+        (2021, "low", 1, 1, 1.0), (2021, "high", 1, 0, 0.0)}
