@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_date
@@ -14,6 +14,8 @@ from claimscope.operators.skew import skew_join
 from claimscope.operators.transactions import UNFAIR, customer_keys
 
 HIGH_RISK = -1
+LAST_YEAR = 2**31 - 1
+YEARS_AT_ONCE = 4096
 
 
 def risk_by_start_year(report: DataFrame) -> DataFrame:
@@ -107,21 +109,35 @@ def customer_retention_cohorts(customers: DataFrame, policies: DataFrame) -> Dat
     """Per cohort (customers by the first year in which they hold a policy) and
     year: how many of them hold one, and their share of the cohort.
 
-    A policy is held in the ``tenure`` years after its start year. Terms are
-    made distinct per customer first, so a customer with very many policies
-    brings few rows to the joins. Policies without a known customer or without
-    both terms are left out."""
-    terms = (with_terms(policies).where("tenure > 0 and start_year is not null")
-             .select("customerid", "start_year", "tenure").distinct()
-             .join(customer_keys(customers), "customerid", "left_semi"))
-    held = terms.select("customerid", F.explode(F.expr(
-        "sequence(start_year + 1, start_year + tenure)")).alias("year")).distinct()
-    cohorts = terms.groupBy("customerid").agg((F.min("start_year") + 1).alias("cohort_year"))
-    sizes = cohorts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("size"))
-    return (held.join(cohorts, "customerid")
-            .groupBy("cohort_year", "year").agg(F.count(F.lit(1)).alias("customers"))
-            .join(sizes, "cohort_year")
-            .select("cohort_year", "year", "customers",
+    A policy is held in the ``tenure`` years after its start year. Only the years
+    in which a customer starts or stops holding policies are counted; the years
+    between follow from the cohort's running total, so long tenures cost nothing
+    before the output. Policies without a known customer or without both terms
+    are left out, and so are years that no integer can hold."""
+    start = F.col("start_year").cast("long")
+    held = (with_terms(policies).where("tenure > 0 and start_year is not null")
+            .select("customerid", (start + 1).alias("first"),
+                    F.least(start + F.col("tenure"), F.lit(LAST_YEAR)).alias("last"))
+            .where("first <= last").distinct()
+            .join(customer_keys(customers), "customerid", "left_semi"))
+    customer = Window.partitionBy("customerid")
+    earlier = customer.orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    new = (held.select(F.min("first").over(customer).alias("cohort_year"), "last",
+                       F.greatest("first", F.max("last").over(earlier) + 1).alias("first"))
+           .where("first <= last"))
+    change = F.explode(F.array(F.struct(F.col("first").alias("year"), F.lit(1).alias("by")),
+                               F.struct((F.col("last") + 1).alias("year"), F.lit(-1).alias("by"))))
+    changes = (new.select("cohort_year", change.alias("change")).groupBy("cohort_year", "change.year")
+               .agg(F.sum("change.by").alias("by")))
+    years = Window.partitionBy("cohort_year").orderBy("year")
+    spans = (changes.select("cohort_year", "year", F.sum("by").over(years).alias("customers"),
+                            F.first("by").over(years).alias("size"), (F.lead("year").over(years) - 1).alias("end"))
+             .where("customers > 0"))
+    chunk = F.explode(F.sequence("year", "end", F.lit(YEARS_AT_ONCE)))
+    year = F.explode(F.sequence("chunk", F.least(F.col("chunk") + (YEARS_AT_ONCE - 1), F.col("end"))))
+    return (spans.withColumn("chunk", chunk)
+            .select("cohort_year", year.alias("year"), "customers", "size")
+            .select(F.col("cohort_year").cast("int"), F.col("year").cast("int"), "customers",
                     (F.col("customers") / F.col("size")).alias("retained")))
 
 
@@ -159,11 +175,12 @@ def bernoulli_sample(rows: DataFrame, fraction: float, seed: int, columns: list[
 
 
 def audit_sample_high_risk(report: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A repeatable Bernoulli sample of high-risk report rows (with start year)."""
+    """A repeatable Bernoulli sample of high-risk report rows (with start year).
+
+    The report's ``policy_row`` tells policy rows apart, so each is drawn on its own."""
     high = report.where(F.col("risk") == HIGH_RISK)
-    cols = ["policyid", "customerid", "start_year", "payment_state", "risk"]
-    return bernoulli_sample(high, fraction, seed,
-                            cols + ["claim_count", "complaint_count"]).select(*cols)
+    return bernoulli_sample(high, fraction, seed, ["policy_row"]).select(
+        "policyid", "customerid", "start_year", "payment_state", "risk")
 
 
 def approx_payoff_quantiles(values: DataFrame, quantiles=(0.5, 0.9, 0.99),

@@ -163,15 +163,17 @@ def payoff_with_activity(customers: DataFrame, policies: DataFrame, claims: Data
                          as_of_year: int = DEFAULT_AS_OF_YEAR, rate: float = DEFAULT_RATE,
                          threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Same rows as :func:`payoff_with_transactions` over the summary of the
-    five tables, computed in one pass.
+    five tables, computed in one pass, with ``policy_row``, a hash of the
+    whole policy row.
 
     A policy row's summary fields depend only on its policyid and on whether
     its customer exists, so the rows are joined directly to the per-policy
     claim, complaint and unfair aggregates: policy rows are shuffled once by
     customerid and once by policyid, and no summary table is built.
     """
-    rows = with_payoff_values(with_terms(flag_known_customers(customers, policies)),
-                              as_of_year, rate)
+    policy_row = F.xxhash64(*[F.coalesce(c, F.lit("")) for c in policies.columns])
+    rows = flag_known_customers(customers, policies).withColumn("policy_row", policy_row)
+    rows = with_payoff_values(with_terms(rows), as_of_year, rate)
     joined = (rows
               .join(rows_per_policy(claims, "_claims"), "policyid", "left")
               .join(rows_per_policy(complaints, "_complaints"), "policyid", "left")
@@ -183,7 +185,7 @@ def payoff_with_activity(customers: DataFrame, policies: DataFrame, claims: Data
         F.when(known, F.coalesce(F.col("_claims"), F.lit(1).cast("bigint"))).alias("claim_count"),
         F.when(known, F.col("_complaints")).alias("complaint_count"),
         F.when(known, F.col("_state")).alias("payment_state"),
-        "current", "matured", "start_year")
+        "current", "matured", "start_year", "policy_row")
 
 
 def risk_rate(payment_state: Column, default_rate: float = DEFAULT_RISK_RATE,
@@ -235,11 +237,12 @@ def claim_risk_report_from_tables(customers: DataFrame, policies: DataFrame, cla
                                   keep_start_year: bool = False) -> DataFrame:
     """The claim risk report straight from the five cleaned tables (see
     :func:`payoff_with_activity`); equal to :func:`claim_risk_report` over
-    their transaction summary."""
+    their transaction summary. ``keep_start_year`` also keeps ``policy_row``, a
+    hash that tells policy rows apart."""
     scored = risk_class(payoff_with_activity(customers, policies, claims, complaints, payments,
                                              as_of_year, rate, threshold),
                         default_rate, unfair_rate)
     cols = ["policyid", "customerid", "claim_count", "complaint_count", "payment_state", "risk"]
     if keep_start_year:
-        cols.append("start_year")
+        cols += ["start_year", "policy_row"]
     return scored.select(*cols)

@@ -34,7 +34,7 @@ ROW_CLASSES = (HEADER, BLANK, QUARANTINED, KEPT)
 
 def classify_rows(raw: DataFrame, table: str) -> DataFrame:
     """Declared typed columns (each field parsed once), ``row_class``,
-    ``failing_column`` and, for quarantined rows, ``raw_fields``."""
+    and, for quarantined rows, ``table_name``, ``failing_column`` and ``raw_fields``."""
     typed = TYPED_FIELDS[table]
     cols = RAW_COLUMNS[table]
     parsed = raw.select(*[F.col(c).alias(f"_raw_{c}") for c in cols],
@@ -49,7 +49,8 @@ def classify_rows(raw: DataFrame, table: str) -> DataFrame:
     raw_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.col(f"_raw_{c}"))])
     quarantined = row_class == F.lit(QUARANTINED)
     out = [F.col(f"_typed_{c}" if c in typed else f"_raw_{c}").alias(c) for c in cols]
-    return parsed.select(*out, F.when(quarantined, failing).alias("failing_column"),
+    return parsed.select(*out, F.when(quarantined, F.lit(table)).alias("table_name"),
+                         F.when(quarantined, failing).alias("failing_column"),
                          F.when(quarantined, raw_map).alias("raw_fields"),
                          row_class.alias("row_class"))
 
@@ -70,7 +71,7 @@ def read_quarantine(spark: SparkSession, out_dir: str,
     raw_fields."""
     parts = [spark.read.parquet(f"{out_dir.rstrip('/')}/tables/{t}")
              .where(F.col("row_class") == QUARANTINED)
-             .select(F.lit(t).alias("table_name"), "failing_column", "raw_fields")
+             .select("table_name", "failing_column", "raw_fields")
              for t in tables]
     return reduce(DataFrame.unionByName, parts)
 
