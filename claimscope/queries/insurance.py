@@ -134,7 +134,7 @@ def _payoff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payoff_with_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payoff values of each distinct policy row with its summary row attached."""
-    return _payoff_rows(spark, data_dir).drop("start_year")
+    return _payoff_rows(spark, data_dir).drop("start_year", "policy_row")
 
 
 def risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
