@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -72,3 +73,60 @@ def test_quotes_link_replies(spark):
     assert found == {(1, 0): (None, 0, 0, "Shall we meet?\nOn Monday."), (1, 1): (0, 0, 1, "Yes."),
                      (1, 2): (0, 0, 1, "Tuesday!"), (1, 3): (1, 0, 2, "Good."), (1, 4): (None, 4, 0, "Hm."),
                      (2, 0): (None, 0, 0, "Elsewhere"), (None, 1): (None, 1, 0, ""), (2, None): (None, None, 0, "")}
+
+
+def links_by_force(rows) -> dict:
+    """What each message replies to, by looking through all earlier ones."""
+    def passages(text):
+        found, last = [], None
+        for line in re.split(r"\r\n|\r|\n", text or ""):
+            marks = re.match(r"(?:[ \t]*>)*", line)[0]
+            words = re.sub(r"[\W_]+", " ", line[len(marks):].lower()).strip()
+            level = marks.count(">") if line[len(marks):].strip() else None
+            if level is not None and level != last:
+                found.append((level, []))
+            if words:
+                found[-1][1].append(words)
+            last = level
+        return [(level, said) for level, lines in found for said in {*lines, " ".join(lines)} - {""}]
+
+    links = {}
+    for conv, turn, _, text in rows:
+        votes = {}
+        for level, said in passages(text):
+            earlier = [t for c, t, _, other in rows if c == conv and t < turn and (0, said) in passages(other)]
+            if level and earlier:
+                votes[-level, max(earlier)] = votes.get((-level, max(earlier)), 0) + 1
+        if votes:
+            links[conv, turn] = max((level, n, source) for (level, source), n in votes.items())[2]
+    return links
+
+
+def test_links_against_all_earlier_messages(spark):
+    # Invented chats of few words, so that passages recur; quotes are wrapped anew, cut short or nested.
+    rng, rows = random.Random(8), []
+    for conv in range(25):
+        said = []
+        for turn in range(8):
+            lines = [" ".join(rng.choice("no yes 7 Maybe, so! --".split(" ")) for _ in range(rng.randint(1, 4)))
+                     for _ in range(rng.randint(0, 3))]
+            text = rng.choice(["\n", "\n", "\r\n", "\n\n"]).join(lines)
+            if said and rng.random() < 0.7:
+                quoted = rng.choice(said)
+                if rng.random() < 0.5:
+                    quoted = re.sub(r" (?!>)", lambda _: rng.choice(" \n"), quoted)
+                text = re.sub(r"(?m)^", rng.choice(["> ", ">", " > "]), quoted) + "\n" + text
+            said.append(text)
+            rows.append((conv, turn, "user", text))
+    rows.append((3, 9, "user", "\x01 > no\x02\n> \x03yes"))
+    messages = spark.createDataFrame(rows, "conv long, turn long, role string, text string")
+    got = {(r["conv"], r["turn"]): r["reply_to"] for r in quotations.reply_links(messages.drop("role")).collect()}
+    assert got == links_by_force(rows) and len(got) > 50
+
+
+def test_a_quote_wrapped_anew_is_linked(spark):
+    # Invented messages.
+    rows = [(1, 0, "Could we move the meeting to Monday, please?"), (1, 1, "Which room?"),
+            (1, 2, "> Could we move the\n> meeting to Monday,\n> please?\nYes."), (1, 3, "x " * 300_000)]
+    got = quotations.reply_links(spark.createDataFrame(rows, "conv long, turn long, text string")).collect()
+    assert [tuple(r) for r in got] == [(1, 2, 0)]
