@@ -10,6 +10,8 @@ its thread and its depth, so that replies come after what they answer. Everythin
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,18 +67,25 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
 def threads(links: DataFrame) -> DataFrame:
     """(conv, turn, reply_to, thread, depth) for ``links``: the first message of
-    the chain of replies and the number of steps to it. Each round doubles the
-    steps that are followed and is stored in the shared work folder."""
-    now = stored(links.select("*", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
-                              F.lit(True).alias("moved")), "reply-threads")
-    while not now.where("moved").isEmpty():
-        above = now.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("next"),
-                           F.col("depth").alias("steps"))
-        now = stored(now.drop("moved").join(above, ["conv", "thread"], "left").select(
+    the chain of replies and the number of steps to it.
+
+    Each round doubles the steps that are followed, for those messages only whose
+    first one is not found yet, and is stored in the shared work folder."""
+    moving = stored(links.select("*", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
+                                 F.lit(True).alias("moving")), "reply-threads")
+    found = []
+    while True:
+        above = reduce(DataFrame.unionByName, [*found, moving]).select(
+            "conv", F.col("turn").alias("thread"), F.col("thread").alias("next"),
+            F.col("depth").alias("steps"), F.col("moving").alias("on"))
+        followed = stored(moving.join(above, ["conv", "thread"], "left").select(
             "conv", "turn", "reply_to", F.coalesce("next", "thread").alias("thread"),
             (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "reply-threads")
-    return now.drop("moved")
+            F.coalesce("on", F.lit(False)).alias("moving")), "reply-threads")
+        found.append(followed.where("not moving"))
+        moving = followed.where("moving")
+        if moving.isEmpty():
+            return reduce(DataFrame.unionByName, found).drop("moving")
 
 
 def conversations(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",

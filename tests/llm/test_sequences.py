@@ -130,3 +130,12 @@ def test_a_quote_wrapped_anew_is_linked(spark):
             (1, 2, "> Could we move the\n> meeting to Monday,\n> please?\nYes."), (1, 3, "x " * 300_000)]
     got = quotations.reply_links(spark.createDataFrame(rows, "conv long, turn long, text string")).collect()
     assert [tuple(r) for r in got] == [(1, 2, 0)]
+
+
+def test_threads_of_long_chains(spark):
+    chain = [(1, i, i - 1) for i in range(1, 70)] + [(2, 5, 1), (2, 6, 1), (2, 9, 6)]
+    got = quotations.threads(spark.createDataFrame(chain, "conv long, turn long, reply_to long")).collect()
+    assert {tuple(r) for r in got} == {(1, i, i - 1, 0, i) for i in range(1, 70)} | {
+        (2, 5, 1, 1, 1), (2, 6, 1, 1, 1), (2, 9, 6, 1, 2)} and len(got) == len(chain)
+    none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert quotations.conversations(none).count() == 0
