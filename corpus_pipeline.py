@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents its predecessor kept and returns a DataFrame,
-which is written to Parquet and read again before the next one starts.
+which is written to Parquet and read again before the next one starts. Columns
+of any name are carried along. ``doc_id`` names a document: rows that share one
+are kept or dropped together, and rows without one are judged by their quality
+alone.
 """
 
 from __future__ import annotations
@@ -13,6 +16,13 @@ from claimscope.llm import exact_dedup, jaccard, line_quality, mixing, packing,
 from claimscope.llm.stores import stored
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` whose id is not among ``ids``, joined the same way at every size."""
     return docs.join(ids.select("doc_id").hint("merge"), "doc_id", "left_anti")
@@ -23,7 +33,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels of documents still present train the classifier."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     labelled = queries.labelled_texts(docs, labels, "quality", line_quality.TRAINING_ROWS)
-    return line_quality.quality(docs, labelled, score_col="goodness").where("goodness >= 0.5").select(docs.columns)
+    goodness = unused(docs, "goodness")
+    judged = line_quality.quality(docs, labelled, score_col=goodness)
+    return judged.where(F.col(goodness) >= 0.5).select(docs.columns)
 
 
 def keep_first_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +59,13 @@ def keep_first_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources reads them: at most twice,
     with sources otherwise as equal as possible."""
+    times, turn = unused(docs, "times"), unused(docs, "turn")
     copies = mixing.mixture(docs, max_repeats=2.0).where("copies <> 1")
-    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    copies = copies.groupBy("doc_id").agg(F.max("copies").alias(times))
     dealt = docs.join(stored(copies, "mixed-documents").hint("merge"), "doc_id", "left")
-    times = F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))
-    return (dealt.where("copies is null or copies > 0").withColumn("pass", F.explode(times))
-            .select(docs.columns))
+    turns = F.sequence(F.lit(1), F.coalesce(times, F.lit(1)))
+    return (dealt.where(F.coalesce(times, F.lit(1)) > 0)
+            .select(*docs.columns, F.explode(turns).alias(turn)).drop(turn))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
