@@ -1,15 +1,5 @@
 """Intermediate tables in the shared work folder."""
 
-from __future__ import annotations
+from claimscope.session import stored
 
-from pyspark.sql import DataFrame
-
-from claimscope.session import fresh_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back, so that
-    later steps neither recompute it nor depend on the executors that made it."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -3,6 +3,7 @@ contact, and contacts that do not count (made-up contact data)."""
 
 from __future__ import annotations
 
+from claimscope.operators import identity
 from claimscope.operators.identity import customer_identity_clusters
 
 COLUMNS = "customerid string, emailid string, phonenos string"
@@ -40,3 +41,20 @@ def test_repeated_customer_rows_link_through_any_version(spark):
             ("2", None, "111-222-3333"), ("10", "A@X.example", None)]
     got = clusters(spark, rows)
     assert got == {"1": ("1", 3), "2": ("1", 3), "10": ("1", 3)}
+
+
+def test_stored_rows_stay_in_proportion_to_the_links(spark, monkeypatch):
+    # A chain in the order of its ids, and customers who share nothing.
+    n = 200
+    rows = [(f"c{i:03d}", f"e{(i + 1) // 2}@x.example", f"555-000-{i // 2:04d}") for i in range(n)]
+    rows += [(f"s{i}", f"solo{i}@x.example", f"556-000-{i:04d}") for i in range(n)]
+    sizes = []
+
+    def counted(df, name, keep=identity.stored):
+        kept = keep(df, name)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(identity, "stored", counted)
+    assert set(clusters(spark, rows).values()) == {("c000", n)}
+    assert sum(sizes) <= 8 * n
