@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.payments import is_invalid_payment
 
 RUN = "struct<run: bigint, since: date, longest: bigint>"
+TASK_ROWS = 500_000
 
 
 def premium_arrears(dues: DataFrame, as_of_date: str) -> DataFrame:
@@ -18,11 +21,16 @@ def premium_arrears(dues: DataFrame, as_of_date: str) -> DataFrame:
     Each month of a policy is summed up first: its missed dues before the first
     received one (``head``), those after the last (``tail``) and its longest run.
     Putting the months together then takes one short list a policy, so a policy
-    with very many dues is spread over its months."""
+    with very many dues is spread over its months.
+
+    Dues are small and compress well, so a task of the usual size in bytes would
+    sort many millions of them. There is a task for every ``TASK_ROWS`` dues instead."""
+    tasks = max(dues.sparkSession.sparkContext.defaultParallelism, ceil(dues.count() / TASK_ROWS))
     missed = is_invalid_payment("status")
     month = Window.partitionBy("policyid", "month").orderBy("due_on", "due_id")
     runs = (dues.where(F.col("due_on") <= F.lit(as_of_date).cast("date"))
             .select("policyid", F.trunc("due_on", "month").alias("month"), "due_on", "due_id", missed.alias("missed"))
+            .repartition(tasks, "policyid", "month")
             .withColumn("run", F.count_if(~F.col("missed")).over(month))
             .groupBy("policyid", "month", "run").agg(
                 F.count_if("missed").alias("missed"), F.count("*").alias("dues"),
@@ -44,7 +52,7 @@ def premium_arrears(dues: DataFrame, as_of_date: str) -> DataFrame:
 
     nothing = F.struct(F.lit(0).cast("long").alias("run"), F.lit(None).cast("date").alias("since"),
                        F.lit(0).cast("long").alias("longest")).cast(RUN)
-    summed = months.groupBy("policyid").agg(
+    summed = months.repartition(tasks, "policyid").groupBy("policyid").agg(
         F.sort_array(F.collect_list(F.struct("month", "head", "head_since", "last", "longest"))).alias("months"),
         F.sum("missed").alias("missed"), F.sum("dues").alias("dues"))
     state = F.aggregate("months", nothing, follow)

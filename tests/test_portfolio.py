@@ -89,6 +89,15 @@ def test_runs_of_missed_dues_go_on_over_months(spark):
     assert got == {"behind": (1, dt.date(2020, 5, 20), 4, 7, 10), "never": (3, day(0), 3, 3, 3), "broken": (1, day(6), 5, 6, 7)}
 
 
+def test_arrears_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(premiums, "TASK_ROWS", 100)
+    dues = spark.range(3000).selectExpr("id as due_id", "concat('P', id % 1000) as policyid",
+                                        "date_add(date'2020-01-01', cast(id div 1000 as int)) as due_on", "'late' as status")
+    found = premiums.premium_arrears(dues, "2020-12-31")
+    assert found.rdd.getNumPartitions() == 30
+    assert found.where("missed_in_a_row = 3 and dues = 3").count() == 1000
+
+
 def test_phrases(spark):
     lines = spark.createDataFrame([("a a  a",), ("b c ",), ("b c",), ("b\tc d",), ("",), ("a b",), ("b a",), ("c",)], "value string")
     got = {(r.first_word, r.second_word): r["count"] for r in words.phrase_index(lines).collect()}
