@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.parse import parse_date, parse_int, parse_long
 from claimscope.functions.payments import is_invalid_payment
+from claimscope.session import stored
 
 TOPICS = 8
 TEXT_FEATURES = 1 << 16
@@ -221,7 +222,11 @@ def claim_anomaly_scores(features: DataFrame, cutoff: str, k: int = 8, seed: int
     centre than it lies to its own (0 = typical, near 1 = unusual). The score
     is a ranking for review, not a probability of fraud: the tables record
     no fraud outcomes to calibrate against.
+
+    Features are stored first: fitting, its distances and the scores all read
+    them, and each would work out the history of every policy again.
     """
+    features = stored(features, "claim-features")
     cut = F.to_date(F.lit(cutoff))
     history = features.where(F.col("claim_date") < cut)
     incoming = features.where((F.col("claim_date") >= cut) | F.col("claim_date").isNull())
@@ -244,7 +249,8 @@ def claim_anomaly_scores(features: DataFrame, cutoff: str, k: int = 8, seed: int
                                   0.5 / SCORE_STEPS)
     edges = F.array(*[F.lit(float(c)) for c in cuts])
     scored = distance(prepared(incoming))
-    below = F.size(F.filter(edges, lambda e: e < F.col("distance")))
+    # Wrapped in an array, the distance is computed once a row, not once an edge.
+    below = F.transform(F.array("distance"), lambda d: F.size(F.filter(edges, lambda e: e < d)))[0]
     return scored.select("claimid", "policyid", "claim_date", *CLAIM_FEATURES,
                          (below.cast("double") / F.lit(float(SCORE_STEPS))).alias("fraud_score"),
                          F.col("profile").cast("int").alias("profile"))

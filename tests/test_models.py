@@ -118,3 +118,13 @@ def test_claim_scores_rank_planted_anomalies_first(spark):
     median = normal[len(normal) // 2]
     for planted in ("CL-A", "CL-B", "CL-C0"):
         assert scores[planted] >= 0.9 and scores[planted] > median
+
+
+def test_claim_scores_read_stored_features(spark):
+    # Made-up claims, before and after the cut-off.
+    features = spark.range(100).selectExpr(
+        "cast(id as string) as claimid", "'P' as policyid", "date_add(date'2023-11-01', cast(id as int)) as claim_date",
+        *(f"cast(id % {i + 2} as double) as {c}" for i, c in enumerate(models.CLAIM_FEATURES)))
+    scores = models.claim_anomaly_scores(features, "2024-01-01")
+    assert scores.count() == 39
+    assert scores.inputFiles() and all("claim-features" in f for f in scores.inputFiles())
