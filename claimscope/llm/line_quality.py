@@ -22,6 +22,7 @@ from claimscope.llm.stores import stored
 from claimscope.llm.words import scrambled, slices
 
 TRAINING_ROWS = 4_000
+SLICE_BYTES = 1 << 20
 KINDS = 7
 
 
@@ -138,6 +139,18 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 150, ridge: float
     return values, links, logistic(mean_goodness(texts, values, links)[:, None], labels)
 
 
+def scored(batches: Iterator[pa.RecordBatch], model: tuple, text_col: str, score_col: str
+           ) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the probability that each text is good. Features take many
+    times the memory of their text, so little text is judged at a time."""
+    values, links, (slope, base) = model
+    for batch in slices(batches, text_col, SLICE_BYTES):
+        texts = [text or b"" for text in batch.column(text_col).cast(pa.binary()).to_pylist()]
+        found = probability(slope * mean_goodness(texts, values, links) + base)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)],
+                                         [*batch.schema.names, score_col])
+
+
 def quality(docs: DataFrame, labelled: DataFrame, text_col: str = "text", score_col: str = "score",
             rows: int = TRAINING_ROWS) -> DataFrame:
     """``docs`` with a column ``score_col``, in place of one of that name: the
@@ -157,11 +170,6 @@ def quality(docs: DataFrame, labelled: DataFrame, text_col: str = "text", score_
     docs = docs.drop(score_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, links, (slope, base) = shared.value
-        for batch in slices(batches, text_col):
-            texts = [text or b"" for text in batch.column(text_col).cast(pa.binary()).to_pylist()]
-            found = probability(slope * mean_goodness(texts, values, links) + base)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)],
-                                             [*batch.schema.names, score_col])
+        return scored(batches, shared.value, text_col, score_col)
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))

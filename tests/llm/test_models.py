@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimscope.llm import hidden_markov, line_quality, toxicity
@@ -67,6 +69,20 @@ def test_quality_on_held_out_rows(spark):
     assert held_out_accuracy(scores, rows) > 0.95 and len(scores) == 102
 
 
+def test_quality_needs_little_memory():
+    # Made-up lines, eight megabytes of them in one batch.
+    texts = ["A fine line, and another.\n" * 80] * 4_000
+    model = np.zeros(line_quality.line_features([b""])[0].shape[1]), np.zeros((2, 2)), np.zeros(2)
+    tracemalloc.start()
+    try:
+        rows = sum(b.num_rows for b in line_quality.scored(
+            iter([pa.record_batch([texts], ["text"])]), model, "text", "score"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and peak < 100e6
+
+
 def test_line_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     logits, links, lines = rng.normal(size=7), rng.normal(size=(2, 2)), np.array([4, 1, 2])
