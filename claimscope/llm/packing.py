@@ -10,13 +10,16 @@ piece in each of its sequences.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +28,21 @@ from claimscope.llm.stores import stored
 from claimscope.llm.words import id_and_bytes, slices
 
 REMEMBERED_WORDS = 500_000
+WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+#: Splits letters from the signs behind them.
+SPLITTING = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+               {"type": "Lowercase"}]
+
+
+def splits_signs(definition: dict) -> bool:
+    """Whether a tokenizer ignores case and never joins letters with the signs
+    behind them."""
+    normalizer, splitter = (definition.get(k) or {} for k in ("normalizer", "pre_tokenizer"))
+    first = splitter.get("pretokenizers", [{}])[0]
+    return (normalizer.get("normalizers") == NORMALIZERS and first.get("type") == "Split"
+            and first["pattern"] == {"Regex": SPLITTING} and first["behavior"] == "Removed"
+            and all(re.search("[^A-Za-z]+[A-Za-z]", t["content"]) for t in definition["added_tokens"]))
 
 
 class WordTokens:
@@ -41,8 +59,9 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.signs_apart = splits_signs(json.loads(definition))
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> WordTokens:
@@ -51,23 +70,50 @@ class WordTokens:
             cls.loaded = {key: cls(definition)}
         return cls.loaded[key]
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        words = set(chain.from_iterable(split))
-        new = words.difference(self.known)
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Tokens of each word. Many are laid end to end and encoded at once; the
+        place of a token tells which word it belongs to."""
+        known = {"": b""}
+        for start in range(0, len(words), 200):
+            part = words[start:start + 200]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            places = np.fromiter((place for place, _ in found.offsets), np.int64, len(found))
+            ends = 4 * np.searchsorted(places, np.cumsum([0, *(len(w) + 1 for w in part)]))
+            data, ends = np.array(found.ids, "<u4").tobytes(), ends.tolist()
+            known.update((w, data[a:b]) for w, a, b in zip(part, ends, ends[1:]))
+        return known
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the tokens of ``words``. Those of a Latin word and of the signs
+        behind it are found apart where that makes no difference, as many words
+        differ only in case and signs."""
+        if not self.signs_apart:
+            self.known.update(self.encode_words(words))
+            return
+        cuts = [(m[1].lower(), m[2]) if (m := WORD_AND_SIGNS.fullmatch(w)) else (w, "") for w in words]
+        found = self.encode_words(list(set(chain.from_iterable(cuts)).difference(self.known, [""])))
+        for word, (letters, signs) in zip(words, cuts):
+            own = found.get(letters)
+            more = found.get(signs)
+            self.known[word] = ((self.known[letters] if own is None else own)
+                                + (self.known[signs] if more is None else more))
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """Tokens of each of ``texts`` (UTF-8 bytes, none null), followed by ``end``."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.older, self.known, new = self.known, {}, words
+            self.older, self.known, new = self.known, {}, set(words)
         self.known.update((w, self.older[w]) for w in new.intersection(self.older))
-        new = list(new.difference(self.older))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part],
-                                                       add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            data = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-            ends = (4 * np.cumsum([len(i) for i in ids])).tolist()
-            self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.learn(list(new.difference(self.older)))
+        tokens = pa.array([*map(self.known.__getitem__, words), end], pa.large_binary())
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        laid = tokens.take(pa.array(np.insert(coded.indices.to_numpy(), ends, len(words))))
+        _, places, data = laid.buffers()
+        cuts = np.frombuffer(places, np.int64)[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(cuts), data])
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str,
@@ -82,13 +128,13 @@ def tokenized(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str,
         words, total = WordTokens.of(definition.value), 0
         task = TaskContext.get().partitionId()
         for batch in slices(batches):
-            ids = [x + end for x in words.encode(batch.column("text").to_pylist())]
-            counts = np.array([len(x) // 4 for x in ids], np.int64)
+            ids = words.encode(batch.column("text"), end)
+            counts = pc.binary_length(ids).to_numpy() // 4
             before = total + np.cumsum(counts) - counts
             total += int(counts.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(np.full(len(ids), task, np.int32)), pa.array(before),
-                 pa.array(counts), pa.array(ids, pa.binary())],
+                 pa.array(counts), ids.cast(pa.binary())],
                 ["id", "task", "before", "tokens", "ids"])
 
     tokens = stored(id_and_bytes(docs, id_col, text_col).mapInArrow(

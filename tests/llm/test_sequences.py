@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimscope.llm import mixing, packing, queries, quotations, top_k
@@ -29,6 +30,21 @@ def test_packing_round_trip(spark):
     assert all(n == 64 for s, n in filled.items() if s < max(filled))
 
 
+def test_words_are_tokenized_once_for_all_cases_and_signs():
+    from tokenizers import Tokenizer
+    # Made-up words; some hold special tokens, combining marks or signs that join with letters.
+    texts = ["Hello, hello! HELLO (hello) $$$ it's IT'S. 'tis Été, été É\u0301t H\u0331. İx; a\u0301, x9. <|endoftext|>, ok<|endoftext|>",
+             "", " \u3000 日本語, ΑΣ. x\u00a0y! \x1c"]
+    tokenizer = Tokenizer.from_file(queries.word_tokenizer())
+    words, asked = packing.WordTokens(tokenizer.to_str()), []
+    encode_words = words.encode_words
+    words.encode_words = lambda new: asked.extend(new) or encode_words(new)
+    got = words.encode(pa.array([text.encode() for text in texts]), b"\1\0\0\0").to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [
+        tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    assert asked.count("hello") == 1 and not {"Hello,", "hello!", "HELLO"} & set(asked)
+
+
 def test_mixture_meets_weights_and_repeats(spark):
     rows = [(i, "big" if i % 3 else None, "w " * (1 + i % 9)) for i in range(900)] + [(900, "small", "w " * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
