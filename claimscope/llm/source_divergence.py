@@ -19,7 +19,7 @@ All arithmetic is in integers, so results are exact.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,32 +41,28 @@ def count_terms(docs: DataFrame, text_col: str, lang_col: str, source_col: str)
     """(lang, source, term, n, docs): occurrences of each term and the documents
     that hold it. Each source also has a row without a term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict = {}
+        found: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for (lang, source), terms in found.items():
+            for (lang, source), (times, documents) in found.items():
+                rows = len(times) + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
-                     pa.array(terms, pa.binary()).cast(pa.string()),
-                     pa.array([n for n, _ in terms.values()], pa.int64()),
-                     pa.array([d for _, d in terms.values()], pa.int64())],
+                    [pa.array([lang] * rows, pa.string()), pa.array([source] * rows, pa.string()),
+                     pa.array([None, *times], pa.binary()).cast(pa.string()),
+                     pa.array([0, *times.values()], pa.int64()),
+                     pa.array([0, *map(documents.__getitem__, times)], pa.int64())],
                     ["lang", "source", "term", "n", "docs"])
             found.clear()
 
         for batch in slices(batches):
             for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
-                held = found.setdefault((lang, source), {None: [0, 0]})
-                own: dict = defaultdict(int)
-                for term in text.translate(LETTERS).split():
-                    own[term] += 1
-                for term, n in own.items():
-                    total = held.get(term)
-                    if total is None:
-                        held[term] = [n, 1]
-                    else:
-                        total[0] += n
-                        total[1] += 1
-            if sum(map(len, found.values())) > HELD_COUNTS:
+                if (lang, source) not in found:
+                    found[lang, source] = Counter(), Counter()
+                times, documents = found[lang, source]
+                terms = text.translate(LETTERS).split()
+                times.update(terms)
+                documents.update(set(terms))
+            if sum(len(times) for times, _ in found.values()) > HELD_COUNTS:
                 yield from flush()
         yield from flush()
 
