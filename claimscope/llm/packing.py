@@ -59,6 +59,8 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         self.signs_apart = splits_signs(json.loads(definition))
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
